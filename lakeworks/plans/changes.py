@@ -6,10 +6,9 @@ are inserted, and a stored order is replaced only by a row with a later
 merged day, or merging days in another order, leaves the table unchanged, and
 several pending days can be merged in one step with the same result.
 
-Plain Parquet has no in-place update, so each merge step writes the new
-table as a fresh version folder and then records it, together with the last
-merged load day, in a small state file.  A stop between the two leaves an
-unused folder and the old state; the restart merges the same days again.
+The table is a :class:`~lakeworks.operators.upsert.KeyedTable`: each merge
+rewrites only the hash buckets of ``order_id`` that the day's rows touch, and
+commits them together with the last merged load day.
 """
 
 from __future__ import annotations
@@ -20,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.operators.dedup import latest_per_key
+from lakeworks.operators.upsert import KeyedTable
 from lakeworks.plans.quality import ORDER_COLUMNS
 from lakeworks.session import fresh_folder
-from lakeworks.sources import storage
 from lakeworks.sources.tables import read_table
 
-STATE_FILE = "_merge_state.json"
+# Hash buckets of the current-orders table; an upsert rewrites only the buckets it touches.
+DEFAULT_BUCKETS = 16
 
 
 def merge_by_key(current: DataFrame | None, changes: DataFrame, key: str = "order_id",
@@ -41,25 +41,22 @@ def load_days(orders: DataFrame) -> list[dt.date]:
     return [r.d for r in rows]
 
 
-def read_current(spark: SparkSession, table_root: str) -> DataFrame | None:
-    state = storage.read_json(storage.join(table_root, STATE_FILE))
-    if not state:
-        return None
-    return spark.read.parquet(storage.join(table_root, state["version_dir"]))
+def current_orders_table(spark: SparkSession, table_root: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+    return KeyedTable(spark, table_root, ["order_id"], "loaded_at", buckets)
 
 
-def merge_load_days(spark: SparkSession, orders: DataFrame, table_root: str, days_per_step: int = 1) -> dict:
-    """Merge every load day after the recorded one into the table at ``table_root``.
+def merge_load_days(spark: SparkSession, orders: DataFrame, table_root: str, days_per_step: int = 1,
+                    buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+    """Merge every load day after the recorded one into the current-orders table at ``table_root``.
 
-    Days are taken in ascending order, ``days_per_step`` at a time; the state
-    file is written after each step, so a restart resumes after the last
-    merged day and a merged day is never applied twice.
+    Days are taken in ascending order, ``days_per_step`` at a time; each step
+    commits the table together with its last day, so a restart resumes after
+    the last merged day and a merged day is never applied twice.
     """
-    state_path = storage.join(table_root, STATE_FILE)
-    state = storage.read_json(state_path, default={}) or {}
-    last = dt.date.fromisoformat(state["last_day"]) if state.get("last_day") else None
-    pending = [d for d in load_days(orders) if last is None or d > last]
-    made_here: list[str] = []
+    table = current_orders_table(spark, table_root, buckets)
+    last = table.marks().get("last_day")
+    last_day = dt.date.fromisoformat(last) if last else None
+    pending = [d for d in load_days(orders) if last_day is None or d > last_day]
     for i in range(0, len(pending), days_per_step):
         step = pending[i:i + days_per_step]
         lo, hi = step[0], step[-1] + dt.timedelta(days=1)
@@ -67,21 +64,12 @@ def merge_load_days(spark: SparkSession, orders: DataFrame, table_root: str, day
             (F.col("loaded_at") >= F.lit(dt.datetime.combine(lo, dt.time())).cast("timestamp_ntz"))
             & (F.col("loaded_at") < F.lit(dt.datetime.combine(hi, dt.time())).cast("timestamp_ntz"))
         ).select(*ORDER_COLUMNS)
-        current = read_current(spark, table_root)
-        number = int(state.get("version", 0)) + 1
-        version_dir = f"version={number:06d}"
-        merge_by_key(current, changes).write.mode("overwrite").parquet(storage.join(table_root, version_dir))
-        previous = state.get("version_dir")
-        state = {"last_day": step[-1].isoformat(), "version": number, "version_dir": version_dir}
-        storage.write_json(state_path, state)
-        if previous in made_here:
-            storage.remove_tree(storage.join(table_root, previous))
-        made_here.append(version_dir)
-    return state
+        table.upsert(changes, {"last_day": step[-1].isoformat()})
+    return table
 
 
 def run_merge_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole feed, two weeks of load days per step, into a new current-orders table."""
-    root = fresh_folder(spark, "current-orders")
-    merge_load_days(spark, read_table(spark, data_dir, "shop_orders"), root, days_per_step=14)
-    return read_current(spark, root)
+    """Merge the whole feed, a week of load days per step, into a new current-orders table."""
+    table = merge_load_days(spark, read_table(spark, data_dir, "shop_orders"), fresh_folder(spark, "current-orders"),
+                            days_per_step=7)
+    return table.read()

@@ -41,6 +41,8 @@ MANIFEST_COLUMNS = ["request_id", "run_ts", "source_type", "source_id", "input_u
                     "checksum", "status", "note"]
 RESPONSE_SCHEMA = "url string, status_code int, body binary"
 FETCH_TIMEOUT_SECONDS = 30
+# Folder below the landing root recording, per run, the files it wrote.
+RUNS_DIR = "_runs"
 
 
 class IngestFailed(RuntimeError):
@@ -146,7 +148,7 @@ class IngestRun:
 
 
 def ingest(spark: SparkSession, requests: DataFrame, responses: DataFrame, landed: DataFrame, root: str,
-           manifest: str, run_ts, raise_on_failure: bool = True) -> IngestRun:
+           manifest: str, run_ts, raise_on_failure: bool = True, run_id: str | None = None) -> IngestRun:
     """Run one ingestion: land files under ``root``, append manifest rows to ``manifest``.
 
     ``landed`` lists the files already present (out_path, bytes).  The
@@ -157,9 +159,9 @@ def ingest(spark: SparkSession, requests: DataFrame, responses: DataFrame, lande
     """
     ts = parse_timestamp(run_ts)
     shared_root(spark)
-    run_id = uuid.uuid4().hex
+    run_id = run_id or uuid.uuid4().hex
     decisions = decide(requests, responses, landed).checkpoint(eager=True)
-    land_files(decisions, responses, root).write.mode("overwrite").parquet(storage.join(root, "_runs", run_id))
+    land_files(decisions, responses, root).write.mode("overwrite").parquet(storage.join(root, RUNS_DIR, run_id))
     manifest_rows(decisions, ts).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(manifest)
     rows = spark.read.parquet(manifest).where(F.col("run_id") == run_id).select(*MANIFEST_COLUMNS)
     files = decisions.where("final_ok").select("out_path", "bytes", F.col("checksum").alias("sha256"))
