@@ -67,3 +67,22 @@ def run_stream_ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
                                 read_table(spark, data_dir, "landed_files"), work, manifest,
                                 storage.join(work, "checkpoint"), clock=lambda: STREAM_RUN_TS)
     return spark.read.parquet(manifest).drop("run_id")
+
+
+# ---------------------------------------------------------------------------
+# SQL statements of the final tables (DuckDB dialect), for any batching.
+
+STREAM_ORDERS_TO_BRONZE_SQL = """
+SELECT *, CAST(order_date AS DATE) AS order_day FROM shop_orders WHERE order_date IS NOT NULL
+"""
+
+STREAM_ORDER_STATE_SQL = """
+SELECT order_id, order_date, customer_id, product_id, qty, unit_price, order_total, status, loaded_at
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) AS rn FROM shop_orders)
+WHERE rn = 1
+"""
+
+STREAM_DAILY_ORDER_COUNTS_SQL = """
+SELECT CAST(order_date AS DATE) AS order_day, count(*) AS rows, count(DISTINCT order_id) AS distinct_orders
+FROM shop_orders WHERE order_date IS NOT NULL GROUP BY 1
+"""
