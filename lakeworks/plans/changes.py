@@ -69,7 +69,7 @@ def merge_load_days(spark: SparkSession, orders: DataFrame, table_root: str, day
 
 
 def run_merge_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole feed, a week of load days per step, into a new current-orders table."""
+    """Merge the whole feed, a month of load days per step, into a new current-orders table."""
     table = merge_load_days(spark, read_table(spark, data_dir, "shop_orders"), fresh_folder(spark, "current-orders"),
-                            days_per_step=7)
+                            days_per_step=31)
     return table.read()

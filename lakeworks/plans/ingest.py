@@ -15,7 +15,9 @@ per landing path:
 These rules need only running flags over the requests of one path, so they
 are computed with window functions over request metadata; bodies are joined
 only for the file each path finally holds, and are written by executor tasks
-(temporary name, then rename).  The network is a table of responses (``url,
+(temporary name, then rename).  A file name longer than file systems allow
+is stored under a shortened, hash-suffixed name; the manifest keeps the
+requested path.  The network is a table of responses (``url,
 status_code, body``); :func:`fetch_responses` builds one with any fetch
 function, on the executors.
 """
@@ -125,7 +127,7 @@ def _lander(root: str):
         for pdf in batches:
             written = []
             for path, body in zip(pdf["out_path"], pdf["body"]):
-                storage.write_bytes_atomic(storage.join(root, path), bytes(body))
+                storage.write_bytes_atomic(storage.join(root, storage.stored_path(path)), bytes(body))
                 written.append(len(body))
             yield pd.DataFrame({"out_path": pdf["out_path"], "bytes": pd.Series(written, dtype="int64")})
 

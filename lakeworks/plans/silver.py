@@ -10,6 +10,8 @@ explicit path and registered in the catalog, replacing earlier versions.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,14 +64,21 @@ def save_table(df: DataFrame, name: str, path: str, partition_by: list[str] | No
 
 
 def build_silver(spark: SparkSession, lake: Lake) -> dict[str, int]:
-    """Rebuild the view, both dimensions and the fact from all of bronze; returns each table's rows."""
+    """Rebuild the view, both dimensions and the fact from all of bronze; returns each table's rows.
+
+    The three tables are independent, so their jobs are submitted together
+    and share the cluster instead of running one after another.
+    """
     bronze = create_bronze_view(spark, lake)
-    return {
-        "dim_customer": save_table(dim_customer(bronze), "dim_customer", lake.silver_table("dim_customer")),
-        "dim_product": save_table(dim_product(bronze), "dim_product", lake.silver_table("dim_product")),
-        "fact_orders": save_table(fact_orders(bronze).hint("rebalance", "order_date"), "fact_orders",
-                                  lake.silver_table("fact_orders"), ["order_date"]),
+    jobs = {
+        "dim_customer": lambda: save_table(dim_customer(bronze), "dim_customer", lake.silver_table("dim_customer")),
+        "dim_product": lambda: save_table(dim_product(bronze), "dim_product", lake.silver_table("dim_product")),
+        "fact_orders": lambda: save_table(fact_orders(bronze).hint("rebalance", "order_date"), "fact_orders",
+                                          lake.silver_table("fact_orders"), ["order_date"]),
     }
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: future.result() for name, future in futures.items()}
 
 
 def read_fact(spark: SparkSession, lake: Lake) -> DataFrame:
