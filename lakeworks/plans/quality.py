@@ -230,8 +230,9 @@ WHERE rn = 1
 
 LATE_ORDERS_BY_DAY_SQL = """
 WITH firsts AS (
-  SELECT order_id, min(loaded_at) AS first_loaded, arg_min(order_date, loaded_at) AS order_date
-  FROM shop_orders GROUP BY order_id),
+  SELECT order_id, loaded_at AS first_loaded, order_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY loaded_at) AS rn FROM shop_orders)
+  WHERE rn = 1),
 d AS (SELECT CAST(order_date AS DATE) AS order_day,
              CAST(first_loaded AS DATE) - CAST(order_date AS DATE) AS delay
       FROM firsts WHERE order_date IS NOT NULL)

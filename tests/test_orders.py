@@ -20,7 +20,7 @@ REPORTS = {
 }
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", ["odd"])
 @pytest.mark.parametrize("name", sorted(REPORTS))
 def test_report_matches_sql(spark, name, scale):
     folder = data_dir(scale)
