@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import parse_day, partition_dir
+from lakeworks.operators.observe import observed
 from lakeworks.plans.lake import BRONZE_COLUMNS, CSV_READ_OPTIONS, RAW_ORDERS_SCHEMA, Lake
 from lakeworks.plans.partitions import PARTITION_COLUMNS, file_inventory, with_int_parts
 from lakeworks.sources import storage
@@ -54,8 +55,14 @@ def load_bronze_days(spark: SparkSession, lake: Lake, days) -> dict[dt.date, int
     (counted.withColumns(parts).drop("_day")
      .hint("rebalance", *PARTITION_COLUMNS)
      .write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staging))
-    metrics = obs.get
-    rows = {d: int(metrics[d.isoformat()]) for d in wanted}
+    metrics = observed(obs, [d.isoformat() for d in wanted])
+    if metrics is None:
+        metrics = {d.isoformat(): 0 for d in wanted}
+        if any(n.startswith("year=") for n in storage.list_names(staging)):
+            staged = with_int_parts(spark.read.parquet(staging))
+            for r in staged.groupBy(*PARTITION_COLUMNS).count().collect():
+                metrics[dt.date(r.year, r.month, r.day).isoformat()] = int(r["count"])
+    rows = {d: metrics[d.isoformat()] for d in wanted}
     for d in wanted:
         part = storage.join(staging, partition_dir(d))
         if rows[d] == 0 or not storage.exists(part):

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.operators.observe import observed
 from lakeworks.sources import storage
 
 WHOLE_NUMBER = r"^\s*[+-]?[0-9]+\s*$"
@@ -57,4 +58,5 @@ def csv_to_parquet(spark: SparkSession, src: str, dst: str, fallback: DataFrame
         raise FileNotFoundError(src)
     obs = Observation("converted")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(dst)
-    return int(obs.get["rows"])
+    metrics = observed(obs, ["rows"])
+    return metrics["rows"] if metrics is not None else spark.read.parquet(dst).count()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import on_day, parse_day
 from lakeworks.operators.joins import maybe_broadcast
+from lakeworks.operators.observe import observed
 from lakeworks.plans.lake import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, RAW_ORDERS_SCHEMA, Lake
 from lakeworks.sources import storage
 
@@ -74,8 +75,10 @@ def land_raw_days(spark: SparkSession, extracted: DataFrame, lake: Lake, days) -
     keyed = extracted.withColumn(DAY_COLUMN, F.date_format("order_date", "yyyy-MM-dd"))
     counted = keyed.observe(obs, *[F.count_if(F.col(DAY_COLUMN) == d.isoformat()).alias(d.isoformat()) for d in wanted])
     write_csv(counted.hint("rebalance", DAY_COLUMN), staging, [DAY_COLUMN])
-    metrics = obs.get
-    rows = {d: int(metrics[d.isoformat()]) for d in wanted}
+    metrics = observed(obs, [d.isoformat() for d in wanted])
+    if metrics is None:
+        metrics = _count_staged(spark, staging, wanted)
+    rows = {d: metrics[d.isoformat()] for d in wanted}
     for d in wanted:
         part = storage.join(staging, f"{DAY_COLUMN}={d.isoformat()}")
         if rows[d] == 0 or not storage.exists(part):
@@ -85,6 +88,16 @@ def land_raw_days(spark: SparkSession, extracted: DataFrame, lake: Lake, days) -
     return rows
 
 
+def _count_staged(spark: SparkSession, staging: str, days: list[dt.date]) -> dict[str, int]:
+    counts = {d.isoformat(): 0 for d in days}
+    if any(n.startswith(f"{DAY_COLUMN}=") for n in storage.list_names(staging)):
+        staged = (spark.read.schema(RAW_ORDERS_SCHEMA).options(**CSV_READ_OPTIONS)
+                  .option("basePath", staging).csv(staging))
+        for r in staged.groupBy(F.col(DAY_COLUMN).cast("string").alias("d")).count().collect():
+            counts[r.d] = int(r["count"])
+    return counts
+
+
 def extract_days(spark: SparkSession, orders: DataFrame, customers: DataFrame, products: DataFrame,
                  lake: Lake, days) -> dict[dt.date, int]:
     """Extract and land ``days``; a malformed day argument is rejected before any write."""

@@ -37,6 +37,7 @@ RAW_ORDERS_SCHEMA = T.StructType([
 EXTRACT_COLUMNS = [f.name for f in RAW_ORDERS_SCHEMA.fields]
 BRONZE_COLUMNS = EXTRACT_COLUMNS + ["year", "month", "day"]
 FACT_COLUMNS = ["order_id", "order_date", "customer_id", "product_id", "qty", "unit_price", "order_total", "status"]
+FACT_SCHEMA = T.StructType([RAW_ORDERS_SCHEMA[c] for c in FACT_COLUMNS])
 SILVER_TABLES = ("dim_customer", "dim_product", "fact_orders")
 
 # CSV options that keep text intact both ways: quotes doubled, outer spaces

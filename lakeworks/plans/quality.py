@@ -15,6 +15,7 @@ from lakeworks.functions.dates import calendar, parse_day, parse_timestamp
 from lakeworks.functions.text import normalize_email
 from lakeworks.operators.dedup import exact_copies, latest_per_key
 from lakeworks.operators.joins import flag_matching
+from lakeworks.operators.observe import observed
 from lakeworks.session import fresh_folder
 from lakeworks.sources.tables import SOURCE_TABLES, read_shop, read_table
 
@@ -54,11 +55,16 @@ def write_validated(checked: DataFrame, out_root: str) -> dict[str, int]:
     Returns the counts of valid and quarantined rows, observed during the write.
     """
     obs = Observation("validation")
-    observed = checked.observe(
+    watched = checked.observe(
         obs, F.count_if(F.col("valid")).alias("valid"), F.count_if(~F.col("valid")).alias("quarantined")
     )
-    observed.write.mode("overwrite").partitionBy("valid").parquet(out_root)
-    return dict(obs.get)
+    watched.write.mode("overwrite").partitionBy("valid").parquet(out_root)
+    metrics = observed(obs, ["valid", "quarantined"])
+    if metrics is None:
+        written = checked.sparkSession.read.parquet(out_root)
+        metrics = {"valid": written.where(F.col("valid").cast("boolean")).count(),
+                   "quarantined": written.where(~F.col("valid").cast("boolean")).count()}
+    return metrics
 
 
 def read_valid(spark: SparkSession, out_root: str) -> DataFrame:

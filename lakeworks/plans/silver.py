@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import parse_day
-from lakeworks.plans.lake import FACT_COLUMNS, Lake
+from lakeworks.operators.observe import observed
+from lakeworks.plans.lake import FACT_COLUMNS, FACT_SCHEMA, Lake
 
 BRONZE_VIEW = "bronze_orders"
 
@@ -60,7 +61,8 @@ def save_table(df: DataFrame, name: str, path: str, partition_by: list[str] | No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(name)
-    return int(obs.get["rows"])
+    metrics = observed(obs, ["rows"])
+    return metrics["rows"] if metrics is not None else df.sparkSession.read.parquet(path).count()
 
 
 def build_silver(spark: SparkSession, lake: Lake) -> dict[str, int]:
@@ -82,12 +84,14 @@ def build_silver(spark: SparkSession, lake: Lake) -> dict[str, int]:
 
 
 def read_fact(spark: SparkSession, lake: Lake) -> DataFrame:
-    return spark.read.parquet(lake.silver_table("fact_orders")).select(*FACT_COLUMNS)
+    """The fact table; its schema is declared, so a table without rows (and files) reads as empty."""
+    return spark.read.schema(FACT_SCHEMA).parquet(lake.silver_table("fact_orders")).select(*FACT_COLUMNS)
 
 
 def read_silver(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
-    df = spark.read.parquet(lake.silver_table(name))
-    return df.select(*FACT_COLUMNS) if name == "fact_orders" else df
+    if name == "fact_orders":
+        return read_fact(spark, lake)
+    return spark.read.parquet(lake.silver_table(name))
 
 
 def silver_counts(counts: dict[str, int], spark: SparkSession) -> DataFrame:
