@@ -107,12 +107,15 @@ def replace_dir(src: str, dst: str) -> None:
 
 
 def write_bytes_atomic(uri: str, data: bytes) -> None:
-    """Write a whole file under a temporary name, then rename it: readers never see half a file."""
+    """Write a whole file under a temporary name, then rename it: readers never see half a file.
+
+    Bytes are stored unchanged; no compression is applied whatever the file name's extension.
+    """
     fs, path = _split(uri)
     parent = path.rsplit("/", 1)[0]
     fs.create_dir(parent, recursive=True)
     tmp = f"{parent}/.tmp-{uuid.uuid4().hex}"
-    with fs.open_output_stream(tmp) as out:
+    with fs.open_output_stream(tmp, compression=None) as out:
         out.write(data)
     if fs.get_file_info(path).type == pafs.FileType.File:
         fs.delete_file(path)
@@ -121,7 +124,7 @@ def write_bytes_atomic(uri: str, data: bytes) -> None:
 
 def read_bytes(uri: str) -> bytes:
     fs, path = _split(uri)
-    with fs.open_input_stream(path) as src:
+    with fs.open_input_stream(path, compression=None) as src:
         return src.read()
 
 
