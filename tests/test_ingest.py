@@ -186,3 +186,17 @@ def test_collisions_list_distinct_urls(spark):
     assert [(r.out_path, r.url_count, r.request_count, list(r.urls)) for r in rows] == [
         ("raw/files/s/2025-08-01/f.csv", 2, 3, ["https://h/a/f.csv", "https://h/b/f.csv"])]
     assert M.url_target_collisions(requests.where(F.col("request_id") != 2)).count() == 0
+
+
+def test_fetch_responses_runs_the_fetcher_on_executors(spark):
+    # A made-up fetcher standing in for the network: one URL fails to connect.
+    def fetch(url):
+        if url.endswith("down"):
+            raise ConnectionError(url)
+        return (404, b"") if url.endswith("missing") else (200, url.encode())
+
+    from lakeworks.plans.ingest import fetch_responses
+
+    urls = spark.createDataFrame([("https://h/a",), ("https://h/a",), ("https://h/missing",), ("https://h/down",)], "url string")
+    got = {r.url: (r.status_code, bytes(r.body)) for r in fetch_responses(urls, fetch, partitions=2).collect()}
+    assert got == {"https://h/a": (200, b"https://h/a"), "https://h/missing": (404, b"")}
