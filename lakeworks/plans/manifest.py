@@ -80,6 +80,16 @@ def landed_file_inventory(landed: DataFrame) -> DataFrame:
     )
 
 
+def ingest_retry_candidates(history: DataFrame) -> DataFrame:
+    """Paths whose latest manifest row is a failure: what to request again, with how often it failed."""
+    distinct = history.distinct()
+    failures = (distinct.where(F.col("status") == "FAIL").groupBy("out_path")
+                .agg(F.count(F.lit(1)).alias("fail_rows")))
+    latest = _latest_per_path(distinct).where(F.col("status") == "FAIL")
+    return latest.join(failures, "out_path").select(
+        "out_path", "source_id", "input_url", F.col("run_ts").alias("last_run_ts"), "note", "fail_rows")
+
+
 def url_target_collisions(requests: DataFrame) -> DataFrame:
     """Landing paths reached by two or more distinct URLs, with the URLs (sorted by code point)."""
     targets = with_targets(requests).groupBy("out_path", "url").agg(F.count(F.lit(1)).alias("_n"))
@@ -144,6 +154,10 @@ def run_ingest_outcomes_by_source_day(spark: SparkSession, data_dir: str) -> Dat
     return ingest_outcomes_by_source_day(read_table(spark, data_dir, "ingest_history"))
 
 
+def run_ingest_retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest_retry_candidates(read_table(spark, data_dir, "ingest_history"))
+
+
 def run_landed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_file_inventory(read_table(spark, data_dir, "landed_files"))
 
@@ -243,3 +257,11 @@ SELECT split_part(out_path, '/', 3) AS source_id, CAST(split_part(out_path, '/',
        count(*) FILTER (WHERE starts_with(regexp_extract(out_path, '[^/]*$'), '_')) AS marker_files
 FROM landed_files GROUP BY 1, 2
 """
+
+INGEST_RETRY_CANDIDATES_SQL = """
+WITH latest AS (""" + _LATEST_SQL.format(where="") + """),
+failures AS (SELECT out_path, count(*) AS fail_rows FROM (SELECT DISTINCT * FROM ingest_history)
+             WHERE status = 'FAIL' GROUP BY out_path)
+SELECT out_path, source_id, input_url, run_ts AS last_run_ts, note, fail_rows
+FROM latest JOIN failures USING (out_path) WHERE status = 'FAIL'
+"""

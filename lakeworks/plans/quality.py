@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import calendar, parse_day, parse_timestamp
-from lakeworks.functions.text import normalize_email
+from lakeworks.functions.text import clean_status, normalize_email
 from lakeworks.operators.dedup import exact_copies, latest_per_key
 from lakeworks.operators.joins import flag_matching
 from lakeworks.operators.observe import observed
@@ -141,6 +141,20 @@ def shared_customer_emails(customers: DataFrame) -> DataFrame:
             .where(F.col("customers") >= 2))
 
 
+def order_status_transitions(orders: DataFrame) -> DataFrame:
+    """How many orders moved from each first status to each current status (cleaned spelling).
+
+    First and current status are the versions with the smallest and largest
+    ``loaded_at``; orders never changed count under equal statuses.
+    """
+    status = clean_status("status")
+    per_order = orders.groupBy("order_id").agg(
+        F.min_by(status, "loaded_at").alias("from_status"),
+        F.max_by(status, "loaded_at").alias("to_status"),
+    )
+    return per_order.groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("orders"))
+
+
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     counts = [df.select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")) for name, df in tables.items()]
     out = counts[0]
@@ -191,6 +205,10 @@ def run_shared_customer_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_customer_emails(read_table(spark, data_dir, "shop_customers"))
 
 
+def run_order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return order_status_transitions(read_table(spark, data_dir, "shop_orders"))
+
+
 def run_table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_row_counts({name: read_table(spark, data_dir, name) for name in SOURCE_TABLES})
 
@@ -270,3 +288,15 @@ GROUP BY email HAVING count(*) >= 2
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS rows FROM {name}" for name in SOURCE_TABLES
 )
+
+ORDER_STATUS_TRANSITIONS_SQL = """
+WITH ranked AS (
+  SELECT order_id, lower(trim(status)) AS s,
+         row_number() OVER (PARTITION BY order_id ORDER BY loaded_at) AS first_rank,
+         row_number() OVER (PARTITION BY order_id ORDER BY loaded_at DESC) AS last_rank
+  FROM shop_orders)
+SELECT f.s AS from_status, l.s AS to_status, count(*) AS orders
+FROM (SELECT order_id, s FROM ranked WHERE first_rank = 1) f
+JOIN (SELECT order_id, s FROM ranked WHERE last_rank = 1) l USING (order_id)
+GROUP BY 1, 2
+"""

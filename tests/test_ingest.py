@@ -165,6 +165,7 @@ MANIFEST_REPORTS = {
     "manifest_landed_reconciliation": M.MANIFEST_LANDED_RECONCILIATION_SQL,
     "ingest_outcomes_by_source_day": M.INGEST_OUTCOMES_BY_SOURCE_DAY_SQL,
     "landed_file_inventory": M.LANDED_FILE_INVENTORY_SQL,
+    "ingest_retry_candidates": M.INGEST_RETRY_CANDIDATES_SQL,
 }
 
 

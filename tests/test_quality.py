@@ -18,6 +18,7 @@ CHECKS = {
     "missing_order_days": q.MISSING_ORDER_DAYS_SQL,
     "shared_customer_emails": q.SHARED_CUSTOMER_EMAILS_SQL,
     "table_row_counts": q.TABLE_ROW_COUNTS_SQL,
+    "order_status_transitions": q.ORDER_STATUS_TRANSITIONS_SQL,
 }
 
 
