@@ -10,8 +10,10 @@ These operators instead cut the global order into contiguous buckets:
    points, evaluated in generated code; no join and no extra pass.
 3. One range shuffle on the bucket groups the rows; the per-bucket window then
    runs on that partitioning with no further exchange.
-4. Only the few rows at bucket edges are combined globally (a bounded set:
-   a handful per bucket), and the result is joined back by broadcast.
+4. What crosses buckets (bucket sizes, the few rows at bucket edges) is
+   computed from the unshuffled rows by partial aggregation or per-task
+   top-n, combined globally (a bounded set: a handful of rows per bucket),
+   and joined back by broadcast.
 
 Ascending order, nulls last, is used for every sort column.
 """
@@ -74,37 +76,45 @@ def _bucket_expr(key: Column, splits: list, schema_fields) -> Column:
 
 
 def with_order_buckets(df: DataFrame, order_cols: list[str], buckets: int | None = None) -> tuple[DataFrame, int]:
-    """Add ``_bucket``: contiguous ranges of the global order, range-partitioned by bucket."""
+    """Add ``_bucket``: contiguous ranges of the global order (rows are not moved yet)."""
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     splits = _split_points(df, order_cols, n)
     fields = df.select(_key(order_cols).alias("k")).schema["k"].dataType.fields
-    bucketed = df.withColumn(BUCKET, _bucket_expr(_key(order_cols), splits, fields))
-    parts = max(1, len(splits) + 1)
-    return bucketed.repartitionByRange(parts, BUCKET), parts
+    return df.withColumn(BUCKET, _bucket_expr(_key(order_cols), splits, fields)), max(1, len(splits) + 1)
 
 
 def _ordered(order_cols: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in order_cols]
 
 
+def _reversed(order_cols: list[str]) -> list[Column]:
+    return [F.col(c).desc_nulls_first() for c in order_cols]
+
+
+def _bucket_sizes(bucketed: DataFrame) -> DataFrame:
+    """Rows per bucket: a partial aggregation of the unshuffled rows (one small row per bucket and task)."""
+    return bucketed.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_size"))
+
+
 def ordinals(df: DataFrame, order_cols: list[str], name: str = "ordinal", buckets: int | None = None) -> DataFrame:
     """Number rows 1..n without gaps in the given order (ties numbered consecutively).
 
-    Per bucket: a row number and the bucket size; the sizes are prefix-summed
-    over the (bounded) list of buckets and broadcast back as offsets.
+    Per bucket: a row number after one range shuffle.  Bucket sizes come from
+    a partial aggregation of the unshuffled rows; their prefix sums (one row
+    per bucket) are broadcast back as offsets.
     """
-    bucketed, _ = with_order_buckets(df, order_cols, buckets)
-    w = Window.partitionBy(BUCKET).orderBy(*_ordered(order_cols))
-    numbered = bucketed.withColumn(POS, F.row_number().over(w))
-    sizes = numbered.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
+    bucketed, parts = with_order_buckets(df, order_cols, buckets)
+    offsets = _bucket_sizes(bucketed).select(
         BUCKET,
-        (F.sum("_size").over(Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+        F.coalesce(F.sum("_size").over(Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
     )
+    w = Window.partitionBy(BUCKET).orderBy(*_ordered(order_cols))
+    numbered = bucketed.repartitionByRange(parts, BUCKET).withColumn(POS, F.row_number().over(w))
     return (
         numbered.join(F.broadcast(offsets), BUCKET)
-        .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col(POS)).cast("bigint"))
+        .withColumn(name, (F.col("_offset") + F.col(POS)).cast("bigint"))
         .drop(BUCKET, POS, "_offset")
     )
 
@@ -114,20 +124,30 @@ def trailing_sum(df: DataFrame, order_cols: list[str], value: Column, out: str,
     """Sum of ``value`` over each row and the ``rows - 1`` rows before it in the global order.
 
     Nulls are ignored; the sum is null when every value in the frame is null.
-    The first ``rows - 1`` rows of each bucket are recomputed from the edge
-    rows of all buckets, which are at most ``2 * (rows - 1)`` per bucket.
+    Rows tied on the order columns are further ordered by the value, so tied
+    rows are interchangeable.  The first ``rows - 1`` rows of each bucket are
+    recomputed from the edge rows of all buckets: the first and last
+    ``rows - 1`` rows of each, found by per-bucket top-n queries that Spark
+    limits inside each task before their small shuffle.
     """
     back = rows - 1
-    bucketed, _ = with_order_buckets(df.withColumn("_v", value), order_cols, buckets)
-    w = Window.partitionBy(BUCKET).orderBy(*_ordered(order_cols))
+    order = [*order_cols, "_v"]
+    bucketed, parts = with_order_buckets(df.withColumn("_v", value), order_cols, buckets)
+    w = Window.partitionBy(BUCKET).orderBy(*_ordered(order))
     local = (
-        bucketed.withColumn(POS, F.row_number().over(w))
+        bucketed.repartitionByRange(parts, BUCKET)
+        .withColumn(POS, F.row_number().over(w))
         .withColumn("_local", F.sum("_v").over(w.rowsBetween(-back, 0)))
-        .withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(BUCKET)))
     )
     if back == 0:
-        return local.withColumn(out, F.col("_local")).drop("_v", BUCKET, POS, "_local", "_size")
-    edges = local.where((F.col(POS) <= back) | (F.col(POS) > F.col("_size") - back)).select(BUCKET, POS, "_v")
+        return local.withColumn(out, F.col("_local")).drop("_v", BUCKET, POS, "_local")
+    first = (bucketed.withColumn(POS, F.row_number().over(w)).where(F.col(POS) <= back)
+             .select(BUCKET, POS, "_v"))
+    from_end = Window.partitionBy(BUCKET).orderBy(*_reversed(order))
+    last = (bucketed.withColumn("_back", F.row_number().over(from_end)).where(F.col("_back") <= back)
+            .join(F.broadcast(_bucket_sizes(bucketed)), BUCKET)
+            .select(BUCKET, (F.col("_size") - F.col("_back") + 1).cast("int").alias(POS), "_v"))
+    edges = first.unionByName(last).dropDuplicates([BUCKET, POS])
     fixed = (
         edges.withColumn("_fixed", F.sum("_v").over(Window.orderBy(BUCKET, POS).rowsBetween(-back, 0)))
         .where(F.col(POS) <= back)
@@ -136,5 +156,5 @@ def trailing_sum(df: DataFrame, order_cols: list[str], value: Column, out: str,
     return (
         local.join(F.broadcast(fixed), [BUCKET, POS], "left")
         .withColumn(out, F.when(F.col(POS) <= back, F.col("_fixed")).otherwise(F.col("_local")))
-        .drop("_v", BUCKET, POS, "_local", "_size", "_fixed")
+        .drop("_v", BUCKET, POS, "_local", "_fixed")
     )
