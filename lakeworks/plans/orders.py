@@ -203,13 +203,23 @@ def customer_order_concentration(orders: DataFrame, k: int = 10) -> DataFrame:
 
 
 def store_sales_totals(store_daily: DataFrame) -> DataFrame:
-    """Per store: distinct entries and dates, total sales and revenue; re-sent copies count once."""
-    entries = store_daily.dropDuplicates(["entry_id"])
-    return entries.groupBy("store_code").agg(
+    """Per store: distinct entries and dates, total sales and revenue; re-sent copies count once.
+
+    Re-sent rows are exact copies, so they collapse with a hash ``distinct``;
+    totals are then built per (store, date) and rolled up per store, each
+    step partially aggregated before its shuffle.
+    """
+    entries = store_daily.select("store_code", "entry_id", "date", "sales", "revenue").distinct()
+    per_day = entries.groupBy("store_code", "date").agg(
         F.count(F.lit(1)).alias("entries"),
-        F.countDistinct("date").alias("days"),
-        money_sum("sales").alias("sales"),
-        money_sum("revenue").alias("revenue"),
+        F.sum(as_money("sales")).alias("sales"),
+        F.sum(as_money("revenue")).alias("revenue"),
+    )
+    return per_day.groupBy("store_code").agg(
+        F.sum("entries").cast("bigint").alias("entries"),
+        F.count("date").alias("days"),
+        F.sum("sales").cast("double").alias("sales"),
+        F.sum("revenue").cast("double").alias("revenue"),
     )
 
 
