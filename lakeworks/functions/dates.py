@@ -49,6 +49,11 @@ def calendar(spark: SparkSession, start, end, name: str = "day") -> DataFrame:
     )
 
 
+def ntz_literal(ts) -> Column:
+    """A timestamp-without-time-zone literal, independent of the session and machine time zones."""
+    return F.lit(parse_timestamp(ts).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def on_day(ts: Column | str, day) -> Column:
     """True when a timestamp falls on a day (00:00:00 through 23:59:59.999999).
 
@@ -58,7 +63,7 @@ def on_day(ts: Column | str, day) -> Column:
     d = parse_day(day)
     c = F.col(ts) if isinstance(ts, str) else ts
     start = dt.datetime.combine(d, dt.time())
-    return (c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(start + dt.timedelta(days=1)).cast("timestamp_ntz"))
+    return (c >= ntz_literal(start)) & (c < ntz_literal(start + dt.timedelta(days=1)))
 
 
 def date_parts(date_col: Column | str) -> dict[str, Column]:

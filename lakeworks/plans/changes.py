@@ -18,6 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeworks.functions.dates import ntz_literal
 from lakeworks.operators.dedup import latest_per_key
 from lakeworks.operators.upsert import KeyedTable
 from lakeworks.plans.quality import ORDER_COLUMNS
@@ -61,8 +62,8 @@ def merge_load_days(spark: SparkSession, orders: DataFrame, table_root: str, day
         step = pending[i:i + days_per_step]
         lo, hi = step[0], step[-1] + dt.timedelta(days=1)
         changes = orders.where(
-            (F.col("loaded_at") >= F.lit(dt.datetime.combine(lo, dt.time())).cast("timestamp_ntz"))
-            & (F.col("loaded_at") < F.lit(dt.datetime.combine(hi, dt.time())).cast("timestamp_ntz"))
+            (F.col("loaded_at") >= ntz_literal(dt.datetime.combine(lo, dt.time())))
+            & (F.col("loaded_at") < ntz_literal(dt.datetime.combine(hi, dt.time())))
         ).select(*ORDER_COLUMNS)
         table.upsert(changes, {"last_day": step[-1].isoformat()})
     return table

@@ -103,21 +103,24 @@ def _load_days(spark: SparkSession, sources: Sources, lake: Lake, days: list[dt.
     return counts, errors
 
 
-def backfill(spark: SparkSession, sources: Sources, lake: Lake, start, end, batch_days: int = 31) -> DataFrame:
+def backfill(spark: SparkSession, sources: Sources, lake: Lake, start, end, batch_days: int | None = None) -> DataFrame:
     """Load every day of [start, end] through extract and bronze, build silver once, gate every day.
 
     Days already in bronze are not redone, so a stopped backfill resumes.
     Pending days are processed ``batch_days`` at a time (one extract job and
-    one bronze job per batch).  Returns (run_day, extract_rows, fact_rows,
-    status); raises :class:`PipelineFailed` listing failed days after all ran.
+    one bronze job per batch; by default all pending days in one pass, and a
+    smaller batch bounds the work lost to a stop).  Returns (run_day,
+    extract_rows, fact_rows, status); raises :class:`PipelineFailed` listing
+    failed days after all ran.
     """
     days = days_between(start, end)
     done = loaded_days(lake)
     pending = [d for d in days if d not in done]
     errors: dict[dt.date, str] = {}
     counts = storage.read_json(_state_file(lake), default={}) or {}
-    for i in range(0, len(pending), batch_days):
-        counts, failed = _load_days(spark, sources, lake, pending[i:i + batch_days])
+    step = batch_days or max(1, len(pending))
+    for i in range(0, len(pending), step):
+        counts, failed = _load_days(spark, sources, lake, pending[i:i + step])
         errors.update(failed)
     build_silver(spark, lake)
     report = gate_days(spark, lake, days, counts)

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.functions.dates import on_day, parse_day
+from lakeworks.functions.dates import ntz_literal, on_day, parse_day
 from lakeworks.operators.joins import maybe_broadcast
 from lakeworks.operators.observe import observed
 from lakeworks.plans.lake import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, RAW_ORDERS_SCHEMA, Lake
@@ -28,7 +28,7 @@ def _day_filter(days: list[dt.date]):
     """Rows whose order_date falls on one of ``days``; a range test on the raw column is pushed to the scan."""
     lo = dt.datetime.combine(min(days), dt.time())
     hi = dt.datetime.combine(max(days) + dt.timedelta(days=1), dt.time())
-    in_range = (F.col("order_date") >= F.lit(lo).cast("timestamp_ntz")) & (F.col("order_date") < F.lit(hi).cast("timestamp_ntz"))
+    in_range = (F.col("order_date") >= ntz_literal(lo)) & (F.col("order_date") < ntz_literal(hi))
     if len(days) == 1:
         return on_day("order_date", days[0])
     if (max(days) - min(days)).days + 1 == len(days):

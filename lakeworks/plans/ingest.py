@@ -32,7 +32,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeworks.functions.dates import parse_timestamp
+from lakeworks.functions.dates import ntz_literal, parse_timestamp
 from lakeworks.functions.text import escapes_root, landing_path
 from lakeworks.operators.joins import maybe_broadcast
 from lakeworks.session import shared_root
@@ -109,7 +109,7 @@ def decide(requests: DataFrame, responses: DataFrame, landed: DataFrame) -> Data
 def manifest_rows(decisions: DataFrame, run_ts: dt.datetime) -> DataFrame:
     return decisions.select(
         "request_id",
-        F.lit(run_ts).cast("timestamp_ntz").alias("run_ts"),
+        ntz_literal(run_ts).alias("run_ts"),
         F.lit(SOURCE_TYPE).alias("source_type"),
         "source_id",
         F.col("url").alias("input_url"),

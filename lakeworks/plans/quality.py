@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.functions.dates import calendar, parse_day, parse_timestamp
+from lakeworks.functions.dates import calendar, ntz_literal, parse_day, parse_timestamp
 from lakeworks.functions.text import clean_status, normalize_email
 from lakeworks.operators.dedup import exact_copies, latest_per_key
 from lakeworks.operators.joins import flag_matching
@@ -112,7 +112,7 @@ def days_to_reprocess(orders: DataFrame, since) -> DataFrame:
     """Order days with rows loaded at or after ``since``, and how many."""
     cutoff = parse_timestamp(since)
     return (
-        orders.where((F.col("loaded_at") >= F.lit(cutoff).cast("timestamp_ntz")) & F.col("order_date").isNotNull())
+        orders.where((F.col("loaded_at") >= ntz_literal(cutoff)) & F.col("order_date").isNotNull())
         .groupBy(F.to_date("order_date").alias("order_day"))
         .agg(F.count(F.lit(1)).alias("changed_rows"))
     )

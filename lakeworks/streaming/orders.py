@@ -17,7 +17,7 @@ and stop, which is how a scheduled job consumes the feed.
   per day stay exact however late rows arrive.
 * :func:`daily_revenue_watermarked` sums paid revenue per order day with a
   lateness bound; a day is emitted once, when the watermark passes it, and
-  rows later than the bound are dropped.
+  rows arriving after that are dropped.
 """
 
 from __future__ import annotations
@@ -143,16 +143,19 @@ def read_daily_order_counts(table: KeyedTable) -> DataFrame:
 
 
 def daily_revenue_watermarked(feed: DataFrame, lateness: str = "2 days") -> DataFrame:
-    """Paid revenue per order day, finalised once the watermark on order_date passes the day.
+    """Paid revenue per order day, finalised once the watermark passes the day.
 
-    Emitted in append mode: one row per day, when no more rows for it are accepted.
+    The event time is the order day itself (as a timestamp), so days follow
+    the calendar date of ``order_date`` in any session time zone.  Emitted in
+    append mode: one row per day, once the latest order day seen is more than
+    ``lateness`` after it; rows for a day already finalised are dropped.
     """
     paid = (feed.where(F.col("order_date").isNotNull() & (clean_status("status") == "paid"))
-            .withColumn("event_time", F.col("order_date").cast("timestamp")))
-    return (paid.withWatermark("event_time", lateness)
-            .groupBy(F.window("event_time", "1 day"))
+            .withColumn("event_day", F.to_date("order_date").cast("timestamp")))
+    return (paid.withWatermark("event_day", lateness)
+            .groupBy("event_day")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum(as_money("order_total")).alias("revenue"))
-            .select(F.to_date(F.col("window.start")).alias("order_day"), "orders",
+            .select(F.to_date("event_day").alias("order_day"), "orders",
                     F.col("revenue").cast("double").alias("revenue")))
 
 
