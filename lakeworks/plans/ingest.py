@@ -135,9 +135,13 @@ def _lander(root: str):
 
 
 def land_files(decisions: DataFrame, responses: DataFrame, root: str) -> DataFrame:
-    """Write the final body of every path that got an OK; returns (out_path, bytes) of written files."""
-    finals = decisions.where("final_ok").select("out_path", "url")
-    bodies = finals.join(responses.select("url", "body"), "url").select("out_path", "body")
+    """Write the final body of every path that got an OK; returns (out_path, bytes) of written files.
+
+    The (path, url) pairs to land are broadcast when their count is proven
+    small, so response bodies are read where they lie and never shuffled.
+    """
+    finals = maybe_broadcast(decisions.where("final_ok").select("out_path", "url"))
+    bodies = responses.select("url", "body").join(finals, "url").select("out_path", "body")
     return bodies.mapInPandas(_lander(root), "out_path string, bytes bigint")
 
 
