@@ -13,7 +13,9 @@ per landing path:
   code (or no answer) is ``FAIL`` and lands nothing.
 
 These rules need only running flags over the requests of one path, so they
-are computed with window functions over request metadata; bodies are joined
+are computed with window functions over request metadata (frames that grow
+row by row or cover the whole path, each linear in the path's requests);
+bodies are joined
 only for the file each path finally holds, and are written by executor tasks
 (temporary name, then rename).  A file name longer than file systems allow
 is stored under a shortened, hash-suffixed name; the manifest keeps the
@@ -79,7 +81,8 @@ def decide(requests: DataFrame, responses: DataFrame, landed: DataFrame) -> Data
     joined = reqs.join(facts, "url", "left").join(maybe_broadcast(existing), "out_path", "left")
     w = Window.partitionBy("out_path").orderBy("requested_at", "request_id")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
+    whole = Window.partitionBy("out_path")
+    position = F.struct("requested_at", "request_id")
     got_200 = F.coalesce(F.col("status_code") == 200, F.lit(False)) & ~F.col("bad_path")
     exists_before = F.coalesce(F.col("pre_exists"), F.lit(False)) | F.coalesce(F.max(got_200).over(before), F.lit(False))
     staged = (
@@ -102,7 +105,7 @@ def decide(requests: DataFrame, responses: DataFrame, landed: DataFrame) -> Data
         F.when(status == "SKIP", size_before).when(status == "OK", F.col("body_bytes")).cast("bigint").alias("bytes"),
         F.when(status == "OK", F.col("sha256")).alias("checksum"),
         note.cast("string").alias("note"),
-        (F.col("ok") & ~F.coalesce(F.max(F.col("ok")).over(after), F.lit(False))).alias("final_ok"),
+        (F.col("ok") & (position == F.max(F.when(F.col("ok"), position)).over(whole))).alias("final_ok"),
     )
 
 
