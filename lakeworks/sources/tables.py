@@ -41,3 +41,10 @@ def read_tables(spark: SparkSession, data_dir: str, names=SOURCE_TABLES) -> dict
 def read_shop(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(shop_orders, shop_customers, products)."""
     return tuple(read_table(spark, data_dir, name) for name in SHOP_TABLES)
+
+
+def register_views(spark: SparkSession, data_dir: str, names=SOURCE_TABLES) -> list[str]:
+    """Expose source tables to SQL as temporary views named after them; returns the names."""
+    for name in names:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    return list(names)

@@ -28,7 +28,6 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": os.path.join(scratch, "shared"),
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

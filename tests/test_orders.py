@@ -26,3 +26,14 @@ def test_report_matches_sql(spark, name, scale):
     folder = data_dir(scale)
     df = getattr(o, f"run_{name}")(spark, folder)
     assert_same_rows(df, REPORTS[name], folder)
+
+
+def test_sql_over_registered_views_equals_the_job(spark):
+    from lakeworks.sources.tables import register_views
+
+    folder = data_dir("odd")
+    register_views(spark, folder)
+    by_sql = spark.sql("SELECT status AS value, count(*) AS rows FROM shop_orders GROUP BY status")
+    from lakeworks.plans.explore import run_value_counts
+
+    assert sorted(by_sql.collect()) == sorted(run_value_counts(spark, folder).collect())
