@@ -23,13 +23,6 @@ def latest_per_key(df: DataFrame, key: str | list[str], version: str) -> DataFra
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def first_per_key(df: DataFrame, key: str | list[str], version: str) -> DataFrame:
-    """One row per key: the row with the smallest version (first arrival)."""
-    keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(F.col(version).asc_nulls_last())
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
-
-
 def exact_copies(df: DataFrame, id_cols: list[str]) -> DataFrame:
     """Rows occurring two or more times with all columns equal (nulls equal), with their count.
 

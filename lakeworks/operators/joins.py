@@ -52,13 +52,6 @@ def keep_matching(df: DataFrame, ref: DataFrame, key: str, ref_key: str | None =
     return df.join(maybe_broadcast(keys, max_rows), key, "left_semi")
 
 
-def drop_matching(df: DataFrame, ref: DataFrame, key: str, ref_key: str | None = None,
-                  max_rows: int | None = None) -> DataFrame:
-    """Rows of ``df`` whose ``key`` is null or absent from ``ref``."""
-    keys = ref.select(F.col(ref_key or key).alias(key)).where(F.col(key).isNotNull())
-    return df.join(maybe_broadcast(keys, max_rows), key, "left_anti")
-
-
 def flag_matching(df: DataFrame, ref: DataFrame, key: str, flag: str, ref_key: str | None = None,
                   max_rows: int | None = None) -> DataFrame:
     """Add boolean ``flag``: whether ``key`` exists in ``ref`` (false for null keys).

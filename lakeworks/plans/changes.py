@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import ntz_literal
-from lakeworks.operators.dedup import latest_per_key
 from lakeworks.operators.upsert import KeyedTable
 from lakeworks.plans.quality import ORDER_COLUMNS
 from lakeworks.session import fresh_folder
@@ -29,13 +28,6 @@ from lakeworks.sources.tables import read_table
 DEFAULT_BUCKETS = 16
 
 
-def merge_by_key(current: DataFrame | None, changes: DataFrame, key: str = "order_id",
-                 version: str = "loaded_at") -> DataFrame:
-    """Upsert ``changes`` into ``current``: per key, the row with the latest version wins."""
-    both = changes if current is None else current.unionByName(changes)
-    return latest_per_key(both, key, version)
-
-
 def load_days(orders: DataFrame) -> list[dt.date]:
     """Distinct calendar days of ``loaded_at``, ascending (one value per day, bounded by the calendar)."""
     rows = orders.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()

@@ -17,16 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import calendar, days_between, parse_day, parse_timestamp
-from lakeworks.plans.bronze import load_bronze_days, loaded_days, read_bronze, read_bronze_day
+from lakeworks.plans.bronze import load_bronze_days, loaded_days
 from lakeworks.plans.extract import extract_days
 from lakeworks.plans.lake import Lake
 from lakeworks.plans.quality import days_to_reprocess
 from lakeworks.plans.silver import HealthCheckFailed, build_silver, check_day, read_fact
 from lakeworks.sources import storage
 
-STEPS = ("extract", "bronze", "silver", "health")
-
-
 @dataclass
 class Sources:
     """The three shop tables the pipeline reads."""
@@ -164,8 +161,3 @@ def reload_changed_days(spark: SparkSession, sources: Sources, lake: Lake, since
     build_silver(spark, lake)
     return days
 
-
-__all__ = [
-    "Sources", "PipelineFailed", "run_daily", "backfill", "gate_days", "reload_changed_days",
-    "read_bronze", "read_bronze_day",
-]

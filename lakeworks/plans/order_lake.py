@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeworks.plans.bronze import bronze_partition_counts, load_bronze_days, read_bronze, read_bronze_day
+from lakeworks.plans.bronze import bronze_partition_counts, load_bronze_days, read_bronze_day
 from lakeworks.plans.daily import PipelineFailed, Sources, backfill, run_daily
 from lakeworks.plans.extract import extract_days, read_raw_day
 from lakeworks.plans.lake import Lake
@@ -122,10 +122,6 @@ def run_bronze_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return bronze_partition_counts(spark, full_lake(spark, data_dir))
 
 
-def run_full_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_bronze(spark, full_lake(spark, data_dir))
-
-
 # ---------------------------------------------------------------------------
 # SQL statements of the same results (DuckDB dialect).
 

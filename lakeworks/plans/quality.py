@@ -36,14 +36,14 @@ def with_key_flags(orders: DataFrame, customers: DataFrame, products: DataFrame)
 def validate_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every order row with ``valid`` and the list of ``reasons`` it fails."""
     flagged = with_key_flags(orders, customers, products)
-    checks = [
-        (F.col("order_date").isNull(), "null_order_date"),
-        (~F.col("known_customer"), "unknown_customer"),
-        (~F.col("known_product"), "unknown_product"),
-        (F.col("qty") <= 0, "non_positive_qty"),
-        (F.col("unit_price").isNull(), "null_price"),
-    ]
-    reasons = F.array_compact(F.array(*[F.when(cond, F.lit(name)) for cond, name in checks]))
+    failing = {
+        "null_order_date": F.col("order_date").isNull(),
+        "unknown_customer": ~F.col("known_customer"),
+        "unknown_product": ~F.col("known_product"),
+        "non_positive_qty": F.col("qty") <= 0,
+        "null_price": F.col("unit_price").isNull(),
+    }
+    reasons = F.array_compact(F.array(*[F.when(failing[name], F.lit(name)) for name in REASONS]))
     return (flagged.withColumn("reasons", reasons)
             .withColumn("valid", F.size("reasons") == 0)
             .select(*ORDER_COLUMNS, "valid", "reasons"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import parse_day
 from lakeworks.operators.observe import observed
-from lakeworks.plans.lake import FACT_COLUMNS, FACT_SCHEMA, Lake
+from lakeworks.plans.lake import FACT_COLUMNS, FACT_SCHEMA, SILVER_TABLES, Lake
 
 BRONZE_VIEW = "bronze_orders"
 
@@ -94,14 +94,10 @@ def read_silver(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
     return spark.read.parquet(lake.silver_table(name))
 
 
-def silver_counts(counts: dict[str, int], spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(sorted(counts.items()), "table_name string, rows bigint")
-
-
 def silver_table_counts(spark: SparkSession, lake: Lake) -> DataFrame:
     """Row count of each silver table, counted by Spark from the written tables."""
     counts = [read_silver(spark, lake, t).select(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows"))
-              for t in ("dim_customer", "dim_product", "fact_orders")]
+              for t in SILVER_TABLES]
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 

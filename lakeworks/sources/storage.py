@@ -74,11 +74,6 @@ def list_names(uri: str) -> list[str]:
     return sorted(i.base_name for i in infos)
 
 
-def make_dirs(uri: str) -> None:
-    fs, path = _split(uri)
-    fs.create_dir(path, recursive=True)
-
-
 def remove_tree(uri: str) -> None:
     """Delete a folder this library created earlier in the same run (staging output)."""
     fs, path = _split(uri)

@@ -34,10 +34,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, names=SOURCE_TABLES) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in names}
-
-
 def read_shop(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(shop_orders, shop_customers, products)."""
     return tuple(read_table(spark, data_dir, name) for name in SHOP_TABLES)
