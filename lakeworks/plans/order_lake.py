@@ -38,7 +38,8 @@ def sources_from_dir(spark: SparkSession, data_dir: str) -> Sources:
 
 def save_sources_to_catalog(spark: SparkSession, sources: Sources, root: str, database: str = SHOP_DATABASE) -> Sources:
     """Save the shop tables as catalog tables (dropping earlier ones) and return them read by name."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    location = storage.join(root, f"{database}.db").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
     frames = dict(zip(SHOP_TABLES, (sources.orders, sources.customers, sources.products)))
     for name, df in frames.items():
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
