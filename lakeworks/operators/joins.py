@@ -56,7 +56,7 @@ def flag_matching(df: DataFrame, ref: DataFrame, key: str, flag: str, ref_key: s
                   max_rows: int | None = None) -> DataFrame:
     """Add boolean ``flag``: whether ``key`` exists in ``ref`` (false for null keys).
 
-    The reference keys are made distinct first so the left join cannot multiply rows.
+    The keys of ``ref`` are made distinct first so the left join cannot multiply rows.
     """
     keys = (ref.select(F.col(ref_key or key).alias(key)).where(F.col(key).isNotNull())
             .distinct().withColumn(flag, F.lit(True)))
