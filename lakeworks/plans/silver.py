@@ -29,9 +29,8 @@ class HealthCheckFailed(RuntimeError):
 def create_bronze_view(spark: SparkSession, lake: Lake, name: str = BRONZE_VIEW) -> DataFrame:
     """Create or replace the view over every bronze partition, with integer partition columns."""
     path = lake.bronze_orders.replace("`", "``")
-    spark.sql(f"DROP VIEW IF EXISTS {name}")
     spark.sql(
-        f"""CREATE VIEW {name} AS
+        f"""CREATE OR REPLACE VIEW {name} AS
         SELECT order_id, order_date, customer_id, customer_name, customer_email, product_id, product_name,
                category, qty, unit_price, order_total, status,
                CAST(year AS INT) AS year, CAST(month AS INT) AS month, CAST(day AS INT) AS day
