@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeworks.functions.dates import days_between
 from lakeworks.plans.bronze import bronze_partition_counts, load_bronze_days, read_bronze_day
 from lakeworks.plans.daily import PipelineFailed, Sources, backfill, run_daily
 from lakeworks.plans.extract import extract_days, read_raw_day
@@ -57,6 +58,16 @@ def full_lake(spark: SparkSession, data_dir: str) -> Lake:
     return lake
 
 
+def bronze_lake(spark: SparkSession, data_dir: str) -> Lake:
+    """A lake whose bronze holds every day of the order span (extract and load only, no silver)."""
+    lake = new_lake(spark)
+    src = sources_from_dir(spark, data_dir)
+    days = days_between(SPAN_START, SPAN_END)
+    extract_days(spark, src.orders, src.customers, src.products, lake, days)
+    load_bronze_days(spark, lake, days)
+    return lake
+
+
 def run_extract_orders_day(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark)
     src = sources_from_dir(spark, data_dir)
@@ -80,7 +91,7 @@ def run_load_bronze_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_bronze_orders_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    lake = full_lake(spark, data_dir)
+    lake = bronze_lake(spark, data_dir)
     create_bronze_view(spark, lake)
     return spark.table(BRONZE_VIEW)
 
@@ -120,7 +131,7 @@ def run_backfill_orders_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_bronze_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bronze_partition_counts(spark, full_lake(spark, data_dir))
+    return bronze_partition_counts(spark, bronze_lake(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------
