@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 BUCKET = "_bucket"
 POS = "_pos"
 SAMPLES_PER_BUCKET = 64
+# Most buckets the comparison tree is built for; its size grows with the bucket count.
+MAX_BUCKETS = 256
 
 
 def _key(order_cols: list[str]) -> Column:
@@ -78,7 +80,7 @@ def _bucket_expr(key: Column, splits: list, schema_fields) -> Column:
 def with_order_buckets(df: DataFrame, order_cols: list[str], buckets: int | None = None) -> tuple[DataFrame, int]:
     """Add ``_bucket``: contiguous ranges of the global order (rows are not moved yet)."""
     spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = min(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
     splits = _split_points(df, order_cols, n)
     fields = df.select(_key(order_cols).alias("k")).schema["k"].dataType.fields
     return df.withColumn(BUCKET, _bucket_expr(_key(order_cols), splits, fields)), max(1, len(splits) + 1)
