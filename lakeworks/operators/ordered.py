@@ -1,19 +1,22 @@
 """Whole-table ordered operators without a single-partition window.
 
 A window ``ORDER BY`` with no ``PARTITION BY`` moves every row into one task.
-These operators instead cut the global order into contiguous buckets:
-
-1. A small sample of the sort key fixes ``n - 1`` split points (ties on the
-   leading column are split by the following ones, so one hot date does not
-   make one hot bucket).
-2. Each row gets its bucket from a balanced comparison tree over the split
-   points, evaluated in generated code; no join and no extra pass.
-3. One range shuffle on the bucket groups the rows; the per-bucket window then
-   runs on that partitioning with no further exchange.
-4. What crosses buckets (bucket sizes, the few rows at bucket edges) is
-   computed from the unshuffled rows by partial aggregation or per-task
-   top-n, combined globally (a bounded set: a handful of rows per bucket),
-   and joined back by broadcast.
+These operators instead use Spark's range partitioning:
+
+1. ``repartitionByRange`` cuts the global order into contiguous ranges (Spark
+   samples the key and finds each row's range by binary search, so any
+   number of ranges is cheap; ties on the leading column are split by the
+   following ones, so one hot date does not make one hot range), and
+   ``sortWithinPartitions`` orders each range.
+2. ``monotonically_increasing_id`` then records, for every row, its range
+   and its position inside it, in generated code and without a window.
+3. The numbered rows are checkpointed once to the shared checkpoint folder,
+   so the range sizes and the final rows come from the same materialised
+   data; the sizes are prefix-summed over the bounded list of ranges and
+   broadcast back, turning positions into gap-free ordinals.
+4. A trailing sum over ``rows`` rows needs no window at all: every row sends
+   its value to its own ordinal and the ``rows - 1`` ordinals after it, and
+   one aggregation per ordinal adds them up.
 
 Ascending order, nulls last, is used for every sort column.
 """
@@ -23,140 +26,64 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET = "_bucket"
-POS = "_pos"
-SAMPLES_PER_BUCKET = 64
-# Most buckets the comparison tree is built for; its size grows with the bucket count.
-MAX_BUCKETS = 256
-
-
-def _key(order_cols: list[str]) -> Column:
-    """Sort key as a struct that compares lexicographically, nulls last per column."""
-    fields = []
-    for i, c in enumerate(order_cols):
-        fields += [F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}")]
-    return F.struct(*fields)
-
-
-def _split_points(df: DataFrame, order_cols: list[str], buckets: int) -> list:
-    """``buckets - 1`` sorted, distinct sample keys (possibly fewer for small inputs)."""
-    if buckets <= 1:
-        return []
-    total = df.count()
-    if total == 0:
-        return []
-    wanted = buckets * SAMPLES_PER_BUCKET
-    fraction = min(1.0, wanted / total)
-    keyed = df.select(_key(order_cols).alias("k"))
-    sample = (keyed.sample(fraction=fraction, seed=17) if fraction < 1.0 else keyed).orderBy("k").collect()
-    keys = [r.k for r in sample]
-    if not keys:
-        return []
-    step = len(keys) / buckets
-    picks = []
-    for i in range(1, buckets):
-        k = keys[min(len(keys) - 1, int(i * step))]
-        if not picks or k != picks[-1]:
-            picks.append(k)
-    return picks
-
-
-def _literal_key(row, schema_fields) -> Column:
-    return F.struct(*[F.lit(row[f.name]).cast(f.dataType).alias(f.name) for f in schema_fields])
-
-
-def _bucket_expr(key: Column, splits: list, schema_fields) -> Column:
-    lits = [_literal_key(s, schema_fields) for s in splits]
-
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key >= lits[mid - 1], tree(mid, hi)).otherwise(tree(lo, mid - 1))
-
-    return tree(0, len(splits))
+from lakeworks.session import shared_root
 
-
-def with_order_buckets(df: DataFrame, order_cols: list[str], buckets: int | None = None) -> tuple[DataFrame, int]:
-    """Add ``_bucket``: contiguous ranges of the global order (rows are not moved yet)."""
-    spark = df.sparkSession
-    n = min(buckets or int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
-    splits = _split_points(df, order_cols, n)
-    fields = df.select(_key(order_cols).alias("k")).schema["k"].dataType.fields
-    return df.withColumn(BUCKET, _bucket_expr(_key(order_cols), splits, fields)), max(1, len(splits) + 1)
+# monotonically_increasing_id() keeps the partition index above bit 33.
+POSITION_BITS = 33
 
 
 def _ordered(order_cols: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in order_cols]
 
 
-def _reversed(order_cols: list[str]) -> list[Column]:
-    return [F.col(c).desc_nulls_first() for c in order_cols]
-
-
-def _bucket_sizes(bucketed: DataFrame) -> DataFrame:
-    """Rows per bucket: a partial aggregation of the unshuffled rows (one small row per bucket and task)."""
-    return bucketed.groupBy(BUCKET).agg(F.count(F.lit(1)).alias("_size"))
-
-
-def ordinals(df: DataFrame, order_cols: list[str], name: str = "ordinal", buckets: int | None = None) -> DataFrame:
-    """Number rows 1..n without gaps in the given order (ties numbered consecutively).
-
-    Per bucket: a row number after one range shuffle.  Bucket sizes come from
-    a partial aggregation of the unshuffled rows; their prefix sums (one row
-    per bucket) are broadcast back as offsets.
-    """
-    bucketed, parts = with_order_buckets(df, order_cols, buckets)
-    offsets = _bucket_sizes(bucketed).select(
-        BUCKET,
-        F.coalesce(F.sum("_size").over(Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
+def ordinals(df: DataFrame, order_cols: list[str], name: str = "ordinal", ranges: int | None = None) -> DataFrame:
+    """Number rows 1..n without gaps in the given order (ties numbered consecutively)."""
+    spark = df.sparkSession
+    shared_root(spark)
+    parts = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tagged = (df.repartitionByRange(parts, *_ordered(order_cols))
+              .sortWithinPartitions(*_ordered(order_cols))
+              .withColumn("_id", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    part = F.shiftright("_id", POSITION_BITS)
+    position = F.col("_id").bitwiseAND(F.lit((1 << POSITION_BITS) - 1))
+    sizes = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
     )
-    w = Window.partitionBy(BUCKET).orderBy(*_ordered(order_cols))
-    numbered = bucketed.repartitionByRange(parts, BUCKET).withColumn(POS, F.row_number().over(w))
     return (
-        numbered.join(F.broadcast(offsets), BUCKET)
-        .withColumn(name, (F.col("_offset") + F.col(POS)).cast("bigint"))
-        .drop(BUCKET, POS, "_offset")
+        tagged.withColumn("_part", part)
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.col("_offset") + position + 1).cast("bigint"))
+        .drop("_part", "_offset", "_id")
     )
 
 
 def trailing_sum(df: DataFrame, order_cols: list[str], value: Column, out: str, rows: int = 3,
-                 buckets: int | None = None) -> DataFrame:
+                 ranges: int | None = None) -> DataFrame:
     """Sum of ``value`` over each row and the ``rows - 1`` rows before it in the global order.
 
     Nulls are ignored; the sum is null when every value in the frame is null.
     Rows tied on the order columns are further ordered by the value, so tied
-    rows are interchangeable.  The first ``rows - 1`` rows of each bucket are
-    recomputed from the edge rows of all buckets: the first and last
-    ``rows - 1`` rows of each, found by per-bucket top-n queries that Spark
-    limits inside each task before their small shuffle.
+    rows are interchangeable.  Each row contributes its value to its own
+    ordinal and the ``rows - 1`` following ones; the row's other columns
+    travel only with its own ordinal, so the aggregation moves each row once.
     """
-    back = rows - 1
-    order = [*order_cols, "_v"]
-    bucketed, parts = with_order_buckets(df.withColumn("_v", value), order_cols, buckets)
-    w = Window.partitionBy(BUCKET).orderBy(*_ordered(order))
-    local = (
-        bucketed.repartitionByRange(parts, BUCKET)
-        .withColumn(POS, F.row_number().over(w))
-        .withColumn("_local", F.sum("_v").over(w.rowsBetween(-back, 0)))
+    numbered = ordinals(df.withColumn("_v", value), [*order_cols, "_v"], "_n", ranges)
+    carried = list(df.columns)
+    spread = numbered.select(
+        F.explode(F.sequence(F.lit(0), F.lit(rows - 1))).alias("_k"), "_n", "_v", *carried
+    ).select(
+        (F.col("_n") + F.col("_k")).alias("_target"),
+        "_v",
+        (F.col("_k") == 0).cast("int").alias("_self"),
+        *[F.when(F.col("_k") == 0, F.col(c)).alias(c) for c in carried],
     )
-    if back == 0:
-        return local.withColumn(out, F.col("_local")).drop("_v", BUCKET, POS, "_local")
-    first = (bucketed.withColumn(POS, F.row_number().over(w)).where(F.col(POS) <= back)
-             .select(BUCKET, POS, "_v"))
-    from_end = Window.partitionBy(BUCKET).orderBy(*_reversed(order))
-    last = (bucketed.withColumn("_back", F.row_number().over(from_end)).where(F.col("_back") <= back)
-            .join(F.broadcast(_bucket_sizes(bucketed)), BUCKET)
-            .select(BUCKET, (F.col("_size") - F.col("_back") + 1).cast("int").alias(POS), "_v"))
-    edges = first.unionByName(last).dropDuplicates([BUCKET, POS])
-    fixed = (
-        edges.withColumn("_fixed", F.sum("_v").over(Window.orderBy(BUCKET, POS).rowsBetween(-back, 0)))
-        .where(F.col(POS) <= back)
-        .select(BUCKET, POS, "_fixed")
-    )
-    return (
-        local.join(F.broadcast(fixed), [BUCKET, POS], "left")
-        .withColumn(out, F.when(F.col(POS) <= back, F.col("_fixed")).otherwise(F.col("_local")))
-        .drop("_v", BUCKET, POS, "_local", "_fixed")
+    summed = spread.groupBy("_target").agg(
+        F.max("_self").alias("_has_self"),
+        F.sum("_v").alias(out),
+        *[F.first(c, ignorenulls=True).alias(c) for c in carried],
     )
+    return summed.where(F.col("_has_self") == 1).select(*carried, out)

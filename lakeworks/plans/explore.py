@@ -113,7 +113,7 @@ def moving_sum(df: DataFrame, order: str | None = None, metric: str | None = Non
 
     With a limit, only the first ``limit`` rows are needed, and since the
     frame only looks back they are taken first (a top-n) and windowed alone.
-    Without a limit the sum runs over every row via bucketed windows.
+    Without a limit the sum runs over every row from range-partitioned ordinals.
     """
     roles = table_roles(df)
     order = order or actual_name(df.columns, roles.order)
@@ -126,7 +126,9 @@ def moving_sum(df: DataFrame, order: str | None = None, metric: str | None = Non
     if limit is not None:
         source = preview(source, order_cols, limit).coalesce(1)
     summed = trailing_sum(source, order_cols, _accumulable(metric, exact_scale), out, rows,
-                          buckets=1 if limit is not None else None)
+                          ranges=1 if limit is not None else None)
+    if limit is not None:
+        summed = summed.orderBy(*[F.col(c).asc_nulls_last() for c in order_cols], F.col(out).asc_nulls_last())
     return summed.select(*carry, F.col(order).alias("t"), _metric(metric).alias("metric"),
                          F.col(out).cast("double").alias(out))
 

@@ -65,9 +65,9 @@ def test_profile_lowercases_names(spark):
     assert (row.key_column, row.metric_column, row.order_column) == ("day", "revenue", "day")
 
 
-@pytest.mark.parametrize("buckets", [1, 3, 7])
-def test_moving_sum_same_for_any_bucketing(spark, buckets):
-    rng = random.Random(buckets)
+@pytest.mark.parametrize("ranges", [1, 3, 7])
+def test_moving_sum_same_for_any_range_count(spark, ranges):
+    rng = random.Random(ranges)
     rows = []
     ids = list(range(400))
     rng.shuffle(ids)
@@ -78,7 +78,7 @@ def test_moving_sum_same_for_any_bucketing(spark, buckets):
     df = spark.createDataFrame(rows, "entry_id bigint, date date, sales double").repartition(5)
     from lakeworks.operators.ordered import trailing_sum
 
-    got = (trailing_sum(df, ["date", "entry_id"], F.col("sales").cast("decimal(38,10)"), "ma", 3, buckets=buckets)
+    got = (trailing_sum(df, ["date", "entry_id"], F.col("sales").cast("decimal(38,10)"), "ma", 3, ranges=ranges)
            .select("entry_id", "date", "sales", F.col("ma").cast("double").alias("ma")).toPandas())
     pdf = pd.DataFrame(rows, columns=["entry_id", "date", "sales"])
     pdf["nulls"] = pdf["date"].isna()

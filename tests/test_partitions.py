@@ -78,12 +78,12 @@ def test_ensure_date_casts_text_and_rejects_nulls(spark):
         p.ensure_date_column(nulls, ["id"]).collect()
 
 
-@pytest.mark.parametrize("buckets", [1, 4, 9])
-def test_ordinals_gap_free_for_any_bucketing(spark, buckets):
-    rng = random.Random(buckets)
+@pytest.mark.parametrize("ranges", [1, 4, 9])
+def test_ordinals_gap_free_for_any_range_count(spark, ranges):
+    rng = random.Random(ranges)
     rows = [(rng.choice([None, 1, 2, 3]), rng.randrange(50), f"r{i}") for i in range(300)]
     df = spark.createDataFrame(rows, "k int, j bigint, label string").repartition(7)
-    got = ordinals(df, ["k", "j", "label"], buckets=buckets).orderBy("ordinal").collect()
+    got = ordinals(df, ["k", "j", "label"], ranges=ranges).orderBy("ordinal").collect()
     assert [r.ordinal for r in got] == list(range(1, len(rows) + 1))
     want = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0, r[1], r[2]))
     assert [(r.k, r.j, r.label) for r in got] == want

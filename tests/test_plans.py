@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from lakeworks.operators.ordered import ordinals
 from lakeworks.plans import explore, order_lake as L, orders
 from lakeworks.plans.extract import extract_orders
@@ -30,21 +32,32 @@ def test_latest_version_is_limited_before_the_shuffle(spark):
     assert "SinglePartition" not in plan
 
 
-def test_global_order_has_one_full_shuffle_and_no_single_partition_window_over_rows(spark):
+def test_global_order_uses_no_window_over_rows(spark):
     df = spark.read.parquet(f"{data_dir('sf0.01')}/shop_orders.parquet")
-    plan = executed(ordinals(df, ["order_date", "order_id", "loaded_at"], buckets=4))
-    full_shuffles = [line for line in plan.splitlines() if "Exchange rangepartitioning" in line]
-    assert len(full_shuffles) == 1
-    # The only single-partition exchange carries one row per bucket (after an aggregation).
-    for i, line in enumerate(plan.splitlines()):
+    plan = executed(ordinals(df, ["order_date", "order_id", "loaded_at"], ranges=4))
+    # The only window runs over one row per range (prefix sums of range sizes),
+    # and the only single-partition exchange carries those per-range counts.
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and all("_part" in line and "_size" in line for line in windows)
+    lines = plan.splitlines()
+    for i, line in enumerate(lines):
         if "SinglePartition" in line:
-            assert "HashAggregate" in plan.splitlines()[i + 1]
+            assert "HashAggregate" in lines[i + 1]
 
 
-def test_moving_sum_full_window_is_partitioned_by_bucket(spark):
+def test_moving_sum_full_has_no_window_over_rows(spark):
     plan = executed(explore.run_moving_sum_full(spark, data_dir("sf0.01")))
-    windows = [line for line in plan.splitlines() if "Window [" in line and "row_number" in line]
-    assert windows and all("_bucket" in line for line in windows)
+    assert all("_part" in line for line in plan.splitlines() if "Window [" in line)
+
+
+def test_many_ranges_stay_cheap(spark):
+    import time
+
+    df = spark.read.parquet(f"{data_dir('sf0.01')}/shop_orders.parquet")
+    start = time.time()
+    got = ordinals(df, ["order_date", "order_id", "loaded_at"], ranges=1024).agg(F.max("ordinal"), F.count("*")).first()
+    assert tuple(got) == (df.count(), df.count())
+    assert time.time() - start < 120
 
 
 def test_health_check_reads_only_its_day(spark):
