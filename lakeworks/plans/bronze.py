@@ -68,7 +68,7 @@ def load_bronze_days(spark: SparkSession, lake: Lake, days) -> dict[dt.date, int
             part = storage.join(staging, partition_dir(d))
             if rows[d] == 0 or not storage.exists(part):
                 spark.createDataFrame([], RAW_ORDERS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(part)
-            storage.replace_dir(part, lake.bronze_day(d))
+            storage.replace_dir(part, lake.bronze_day(d), storage.join(lake.replaced, "bronze"))
     finally:
         storage.remove_tree(staging)
     return rows

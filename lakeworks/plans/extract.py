@@ -84,7 +84,7 @@ def land_raw_days(spark: SparkSession, extracted: DataFrame, lake: Lake, days) -
             part = storage.join(staging, f"{DAY_COLUMN}={d.isoformat()}")
             if rows[d] == 0 or not storage.exists(part):
                 write_csv(spark.createDataFrame([], RAW_ORDERS_SCHEMA).coalesce(1), part)
-            storage.replace_dir(part, lake.raw_day(d))
+            storage.replace_dir(part, lake.raw_day(d), storage.join(lake.replaced, "raw"))
     finally:
         storage.remove_tree(staging)
     return rows

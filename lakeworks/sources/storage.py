@@ -75,36 +75,39 @@ def list_names(uri: str) -> list[str]:
 
 
 def remove_tree(uri: str) -> None:
-    """Delete a folder this library created earlier in the same run (staging output)."""
+    """Delete a folder created earlier in the same run (staging output); callers pass only such folders."""
     fs, path = _split(uri)
     if fs.get_file_info(path).type == pafs.FileType.Directory:
         fs.delete_dir(path)
 
 
-def replace_dir(src: str, dst: str) -> None:
-    """Move the finished folder ``src`` to ``dst``, replacing what ``dst`` held.
+def replace_dir(src: str, dst: str, aside: str) -> str | None:
+    """Move the finished folder ``src`` to ``dst``; an existing ``dst`` is first moved below ``aside``.
 
-    ``dst`` is a folder the caller owns by path (one day of a dataset): its old
-    content is moved aside first and deleted only after the new folder is in
-    place.
+    Nothing is deleted: the previous content of ``dst`` (written by an
+    earlier run) is kept under ``aside`` with a unique name, which is
+    returned, so a replacement can be inspected or undone and old copies are
+    purged by whoever owns the storage.
     """
     fs, src_path = _split(src)
     _, dst_path = _split(dst)
-    parent = dst_path.rsplit("/", 1)[0]
-    fs.create_dir(parent, recursive=True)
+    _, aside_path = _split(aside)
+    fs.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
     old = None
     if fs.get_file_info(dst_path).type != pafs.FileType.NotFound:
-        old = f"{parent}/.replaced-{uuid.uuid4().hex[:12]}"
+        fs.create_dir(aside_path, recursive=True)
+        old = f"{aside_path}/{dst_path.rsplit('/', 1)[-1]}-{uuid.uuid4().hex[:12]}"
         fs.move(dst_path, old)
     fs.move(src_path, dst_path)
-    if old is not None:
-        fs.delete_dir(old)
+    return old
 
 
 def write_bytes_atomic(uri: str, data: bytes) -> None:
-    """Write a whole file under a temporary name, then rename it: readers never see half a file.
+    """Write a whole file under a temporary name, then rename it over the target.
 
-    Bytes are stored unchanged; no compression is applied whatever the file name's extension.
+    Readers never see half a file; the rename replaces an existing file in one
+    step.  Bytes are stored unchanged; no compression is applied whatever the
+    file name's extension.
     """
     fs, path = _split(uri)
     parent = path.rsplit("/", 1)[0]
@@ -112,8 +115,6 @@ def write_bytes_atomic(uri: str, data: bytes) -> None:
     tmp = f"{parent}/.tmp-{uuid.uuid4().hex}"
     with fs.open_output_stream(tmp, compression=None) as out:
         out.write(data)
-    if fs.get_file_info(path).type == pafs.FileType.File:
-        fs.delete_file(path)
     fs.move(tmp, path)
 
 
