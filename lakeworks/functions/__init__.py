@@ -1,0 +1 @@
+"""Column expressions: days and calendars, text rules, exact money sums."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over the order feed and the request stream."""
