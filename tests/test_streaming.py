@@ -104,3 +104,15 @@ def test_ingest_stream_matches_one_run(spark, tmp_path):
     assert got == want
     assert rows_of(spark.read.parquet(manifest).select("run_id").distinct().toPandas()) == \
         [("batch-000000000000",), ("batch-000000000001",), ("batch-000000000002",)]
+
+
+def test_table_folder_jobs_match_batch(spark):
+    from lakeworks.streaming import jobs
+
+    folder = data_dir("sf0.001")
+    assert_same_rows(jobs.run_stream_orders_to_bronze(spark, folder), jobs.STREAM_ORDERS_TO_BRONZE_SQL, folder)
+    assert_same_rows(jobs.run_stream_order_state(spark, folder), jobs.STREAM_ORDER_STATE_SQL, folder)
+    assert_same_rows(jobs.run_stream_daily_order_counts(spark, folder), jobs.STREAM_DAILY_ORDER_COUNTS_SQL, folder)
+    assert jobs.run_stream_daily_revenue_watermarked(spark, folder).count() > 0
+    assert jobs.run_stream_ingest_requests(spark, folder).count() == \
+        spark.read.parquet(f"{folder}/ingest_requests.parquet").count()
