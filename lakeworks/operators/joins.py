@@ -31,13 +31,26 @@ def broadcast_row_limit(df: DataFrame) -> int:
     return max(1, MAX_BROADCAST_BYTES // row_width(df.schema))
 
 
+# Size checks already made in this process, keyed by the plan and the exact files it reads.
+_CHECKED: dict[tuple, bool] = {}
+
+
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows (by default from the byte budget).
 
-    The count stops after ``max_rows + 1`` rows, so a large side is not read in full.
+    The count stops after ``max_rows + 1`` rows, so a large side is not read in
+    full.  The answer is remembered for the same plan over the same files (a
+    rewritten table has new file names, so it is counted again).
     """
     limit = max_rows or broadcast_row_limit(df)
-    return df.limit(limit + 1).count() <= limit
+    files = tuple(sorted(df.inputFiles()))
+    key = (df.semanticHash(), files, limit) if files else None
+    if key is not None and key in _CHECKED:
+        return _CHECKED[key]
+    fits = df.limit(limit + 1).count() <= limit
+    if key is not None:
+        _CHECKED[key] = fits
+    return fits
 
 
 def maybe_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
