@@ -13,7 +13,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SEGMENT_BYTES = 1 << 18
+SEGMENT_BYTES = 1 << 15  # what a processor core keeps close by
 
 _byte = np.arange(256)
 # Words of anything but white space.
@@ -26,15 +26,19 @@ _codes = np.random.Generator(np.random.PCG64(20240607)).integers(1, 1 << 63, 256
 _codes[65:91] = _codes[97:123]
 
 
-@lru_cache(1)
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least ``size`` powers of the base, and their inverses, modulo 2^64."""
+    return _powers(1 << max(15, size.bit_length()))
+
+
+@lru_cache(4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The base's powers and their inverses modulo 2^64."""
-    def powers(base: int) -> np.ndarray:
+    def of(base: int) -> np.ndarray:
         out = np.full(size, base, np.uint64)
         out[0] = 1
         return np.multiply.accumulate(out)
 
-    return powers(_BASE), powers(pow(_BASE, -1, 1 << 64))
+    return of(_BASE), of(pow(_BASE, -1, 1 << 64))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -83,8 +87,7 @@ def words_of(texts: pa.Array, table: np.ndarray = ALPHANUMERIC) -> Words:
         joined[apart] = False
         first = np.flatnonzero(inside & ~joined[:-1])
         last = np.flatnonzero(inside & ~joined[1:]) + 1
-        size = 1 << max(18, (len(part) - 1).bit_length())
-        up, down = _powers(size)
+        up, down = powers(len(part))
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(_codes[part] * up[:len(part)], out=sums[1:])
         hashes.append(mix((sums[last] - sums[first]) * down[first]))
