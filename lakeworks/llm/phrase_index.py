@@ -212,7 +212,7 @@ def find_passages(index: DataFrame, items: DataFrame, window: int = WINDOW) -> D
                     if found:
                         yield pa.RecordBatch.from_pylist(found, _match_schema(batch.schema.field("doc_ids").type.value_type))
 
-        matches = index.repartition(max(index.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)).mapInArrow(search, schema)
+        matches = index.mapInArrow(search, schema)
         out = matches if out is None else out.union(matches)
     return out
 
