@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 
 from lakeworks.plans.daily import PipelineFailed, Sources, backfill, reload_changed_days, run_daily
 from lakeworks.plans.explore import explore
-from lakeworks.plans.ingest import IngestFailed, ingest
+from lakeworks.plans.ingest import IngestFailed, ingest, ingest_over_http
 from lakeworks.plans.lake import Lake
 from lakeworks.sources.tables import read_shop, read_table
 
@@ -44,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     ing.add_argument("--root", required=True)
     ing.add_argument("--manifest", required=True)
     ing.add_argument("--run-ts", required=True)
+    ing.add_argument("--responses", help="stored responses (url, status_code, body) to use instead of HTTP")
     exp = sub.add_parser("explore", help="profile a Parquet table and export its top keys")
     exp.add_argument("--table", required=True)
     exp.add_argument("--export", required=True)
@@ -64,10 +65,12 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
                 days = reload_changed_days(spark, sources, lake, args.since)
                 print("reloaded days:", ", ".join(d.isoformat() for d in days) or "none")
         elif args.command == "ingest":
-            run = ingest(spark, read_table(spark, args.tables, "ingest_requests"),
-                         read_table(spark, args.tables, "url_responses"),
-                         read_table(spark, args.tables, "landed_files").select("out_path", "bytes"),
-                         args.root, args.manifest, args.run_ts)
+            requests = read_table(spark, args.tables, "ingest_requests")
+            landed = read_table(spark, args.tables, "landed_files").select("out_path", "bytes")
+            if args.responses:
+                run = ingest(spark, requests, spark.read.parquet(args.responses), landed, args.root, args.manifest, args.run_ts)
+            else:
+                run = ingest_over_http(spark, requests, landed, args.root, args.manifest, args.run_ts)
             run.rows.groupBy("status").count().show()
         else:
             result = explore(spark.read.parquet(args.table), args.export)

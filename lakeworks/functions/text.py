@@ -38,7 +38,6 @@ def escapes_root(path: Column | str) -> Column:
         | F.array_contains(segments, "..")
         | F.array_contains(segments, ".")
         | F.array_contains(segments, "")
-        | F.contains(_col(path), F.lit("\\"))
     )
 
 

@@ -1,40 +1,41 @@
-"""Column roles of an arbitrary table, found by name.
+"""What the columns of an unknown table are for, judged by their names.
 
-The key is a day-like column, the metric a numeric measure, and the order
-column the one rows are sorted by for moving sums.  Names are compared
-lower-cased; candidates are tried in the listed order whatever the column
-order of the table.
+Three roles matter to exploration: the day-like key to group by, the metric to
+sum, and the column that puts rows in time order.  Each role has a list of
+accepted names, best first.  Case doesn't matter.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-# Day-like key columns, in order of preference.
-KEY_CANDIDATES = ("day", "date", "dt")
-# Metric columns, in order of preference.
-METRIC_CANDIDATES = ("sales", "amount", "value", "revenue", "example_metric")
-# The preferred order column; otherwise the key orders the rows.
-ORDER_PREFERRED = "date"
+# Accepted names of each role, best first.
+ROLE_NAMES = {
+    "key": ("day", "date", "dt"),
+    "metric": ("sales", "amount", "value", "revenue", "example_metric"),
+    "order": ("date", "day", "dt"),
+}
 
 
 class Roles(NamedTuple):
+    """Lower-cased column names; ``None`` for a role that no column has."""
+
     key: str | None
     metric: str | None
     order: str | None
 
 
+def _best(role: str, columns: list[str]) -> str | None:
+    rank = {name: place for place, name in enumerate(ROLE_NAMES[role])}
+    fitting = {name.lower() for name in columns} & rank.keys()
+    return min(fitting, key=rank.get, default=None)
+
+
 def detect_roles(columns: list[str]) -> Roles:
-    """Roles as lower-cased names; ``None`` where no candidate is present."""
-    lowered = [c.lower() for c in columns]
-    key = next((c for c in KEY_CANDIDATES if c in lowered), None)
-    metric = next((c for c in METRIC_CANDIDATES if c in lowered), None)
-    order = ORDER_PREFERRED if ORDER_PREFERRED in lowered else key
-    return Roles(key, metric, order)
+    return Roles(**{role: _best(role, columns) for role in Roles._fields})
 
 
 def actual_name(columns: list[str], lowered: str | None) -> str | None:
-    """The table's own spelling of a lower-cased role name."""
-    if lowered is None:
-        return None
-    return next(c for c in columns if c.lower() == lowered)
+    """How the table itself spells a role's column."""
+    spelling = {name.lower(): name for name in reversed(columns)}
+    return None if lowered is None else spelling[lowered]

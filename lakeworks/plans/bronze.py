@@ -16,11 +16,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import parse_day, partition_dir
-from lakeworks.operators.observe import observed
 from lakeworks.plans.lake import BRONZE_COLUMNS, CSV_READ_OPTIONS, RAW_ORDERS_SCHEMA, Lake
 from lakeworks.plans.partitions import PARTITION_COLUMNS, file_inventory, with_int_parts
 from lakeworks.sources import storage
@@ -33,7 +32,7 @@ def read_raw_days(spark: SparkSession, lake: Lake, days) -> DataFrame:
     paths = [lake.raw_day(d) for d in days]
     missing = [p for p in paths if not storage.exists(p)]
     if missing:
-        raise FileNotFoundError(f"raw extract missing: {missing[:5]}")
+        raise FileNotFoundError(f"raw extract missing: {', '.join(missing)}")
     raw = spark.read.schema(RAW_ORDERS_SCHEMA).options(**CSV_READ_OPTIONS).csv(paths)
     return raw.withColumn("_day", F.regexp_extract(F.col("_metadata.file_path"), DAY_FROM_PATH, 1))
 
@@ -51,19 +50,14 @@ def load_bronze_days(spark: SparkSession, lake: Lake, days) -> dict[dt.date, int
         "day": F.substring("_day", 9, 2),
     }
     try:
-        obs = Observation("bronze")
-        counted = raw.observe(obs, *[F.count_if(F.col("_day") == d.isoformat()).alias(d.isoformat()) for d in wanted])
-        (counted.withColumns(parts).drop("_day")
+        (raw.withColumns(parts).drop("_day")
          .hint("rebalance", *PARTITION_COLUMNS)
          .write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staging))
-        metrics = observed(obs, [d.isoformat() for d in wanted])
-        if metrics is None:
-            metrics = {d.isoformat(): 0 for d in wanted}
-            if any(n.startswith("year=") for n in storage.list_names(staging)):
-                staged = with_int_parts(spark.read.parquet(staging))
-                for r in staged.groupBy(*PARTITION_COLUMNS).count().collect():
-                    metrics[dt.date(r.year, r.month, r.day).isoformat()] = int(r["count"])
-        rows = {d: metrics[d.isoformat()] for d in wanted}
+        rows = dict.fromkeys(wanted, 0)
+        if any(n.startswith("year=") for n in storage.list_names(staging)):
+            staged = with_int_parts(spark.read.parquet(staging))
+            for r in staged.groupBy(*PARTITION_COLUMNS).count().collect():  # one row for each day
+                rows[dt.date(r.year, r.month, r.day)] = int(r["count"])
         for d in wanted:
             part = storage.join(staging, partition_dir(d))
             if rows[d] == 0 or not storage.exists(part):

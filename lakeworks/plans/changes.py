@@ -8,7 +8,7 @@ several pending days can be merged in one step with the same result.
 
 The table is a :class:`~lakeworks.operators.upsert.KeyedTable`: each merge
 rewrites only the hash buckets of ``order_id`` that the day's rows touch, and
-commits them together with the last merged load day.
+commits them together with the latest merged ``loaded_at``.
 """
 
 from __future__ import annotations
@@ -40,16 +40,21 @@ def current_orders_table(spark: SparkSession, table_root: str, buckets: int = DE
 
 def merge_load_days(spark: SparkSession, orders: DataFrame, table_root: str, days_per_step: int = 1,
                     buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
-    """Merge every load day after the recorded one into the current-orders table at ``table_root``.
+    """Merge every row that reached the feed since the last merge into the table at ``table_root``.
 
-    Days are taken in ascending order, ``days_per_step`` at a time; each step
-    commits the table together with its last day, so a restart resumes after
-    the last merged day and a merged day is never applied twice.
+    Load days are taken in ascending order, ``days_per_step`` at a time.  Each step
+    commits the table together with the latest ``loaded_at`` it has merged.  The next
+    run goes on from that moment, itself included if it has other rows now: rows that
+    arrive later on a day already merged are merged too, and applying a row twice
+    changes nothing.
     """
     table = current_orders_table(spark, table_root, buckets)
-    last = table.marks().get("last_day")
-    last_day = dt.date.fromisoformat(last) if last else None
-    pending = [d for d in load_days(orders) if last_day is None or d > last_day]
+    marks = table.marks()
+    if last := marks.get("last_loaded_at"):
+        moment = ntz_literal(dt.datetime.fromisoformat(last))
+        more = orders.where(F.col("loaded_at") == moment).count() != marks["rows_at_last"]
+        orders = orders.where(F.col("loaded_at") >= moment if more else F.col("loaded_at") > moment)
+    pending = load_days(orders)
     for i in range(0, len(pending), days_per_step):
         step = pending[i:i + days_per_step]
         lo, hi = step[0], step[-1] + dt.timedelta(days=1)
@@ -57,7 +62,9 @@ def merge_load_days(spark: SparkSession, orders: DataFrame, table_root: str, day
             (F.col("loaded_at") >= ntz_literal(dt.datetime.combine(lo, dt.time())))
             & (F.col("loaded_at") < ntz_literal(dt.datetime.combine(hi, dt.time())))
         ).select(*ORDER_COLUMNS)
-        table.upsert(changes, {"last_day": step[-1].isoformat()})
+        latest, rows = changes.groupBy("loaded_at").count().orderBy(F.desc("loaded_at")).first()
+        table.upsert(changes.where(F.col("loaded_at") <= ntz_literal(latest)),
+                     {"last_loaded_at": latest.isoformat(), "rows_at_last": rows})
     return table
 
 

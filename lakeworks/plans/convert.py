@@ -16,6 +16,8 @@ from lakeworks.operators.observe import observed
 from lakeworks.sources import storage
 
 WHOLE_NUMBER = r"^\s*[+-]?[0-9]+\s*$"
+# Spark's own cast also takes type suffixes, as in 12D, which are codes here.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
@@ -31,7 +33,7 @@ def infer_types(df: DataFrame) -> DataFrame:
     for i, c in enumerate(df.columns):
         v = F.col(c)
         whole = v.isNull() | (v.rlike(WHOLE_NUMBER) & F.expr(f"try_cast(`{c}` AS BIGINT)").isNotNull())
-        number = v.isNull() | F.expr(f"try_cast(`{c}` AS DOUBLE)").isNotNull()
+        number = v.isNull() | v.rlike(NUMBER) & F.expr(f"try_cast(`{c}` AS DOUBLE)").isNotNull()
         checks += [F.bool_and(whole).alias(f"w{i}"), F.bool_and(number).alias(f"n{i}"),
                    F.count(v).alias(f"c{i}")]
     facts = df.agg(*checks).first()

@@ -12,12 +12,11 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import ntz_literal, on_day, parse_day
 from lakeworks.operators.joins import maybe_broadcast
-from lakeworks.operators.observe import observed
 from lakeworks.plans.lake import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, RAW_ORDERS_SCHEMA, Lake
 from lakeworks.sources import storage
 
@@ -66,19 +65,14 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
 def land_raw_days(spark: SparkSession, extracted: DataFrame, lake: Lake, days) -> dict[dt.date, int]:
     """Write the extract of ``days`` as one CSV folder per day, replacing those days only.
 
-    Returns the rows landed per day.  Counts are observed during the write, so
-    the extract is computed once.
+    Returns the rows landed per day, counted from what was written.
     """
     wanted = sorted({parse_day(d) for d in days})
     staging = storage.join(lake.staging, f"raw-{uuid.uuid4().hex[:12]}")
     try:
-        obs = Observation("landed")
         keyed = extracted.withColumn(DAY_COLUMN, F.date_format("order_date", "yyyy-MM-dd"))
-        counted = keyed.observe(obs, *[F.count_if(F.col(DAY_COLUMN) == d.isoformat()).alias(d.isoformat()) for d in wanted])
-        write_csv(counted.hint("rebalance", DAY_COLUMN), staging, [DAY_COLUMN])
-        metrics = observed(obs, [d.isoformat() for d in wanted])
-        if metrics is None:
-            metrics = _count_staged(spark, staging, wanted)
+        write_csv(keyed.hint("rebalance", DAY_COLUMN), staging, [DAY_COLUMN])
+        metrics = _count_staged(spark, staging, wanted)
         rows = {d: metrics[d.isoformat()] for d in wanted}
         for d in wanted:
             part = storage.join(staging, f"{DAY_COLUMN}={d.isoformat()}")

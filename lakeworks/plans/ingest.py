@@ -19,9 +19,10 @@ bodies are joined
 only for the file each path finally holds, and are written by executor tasks
 (temporary name, then rename).  A file name longer than file systems allow
 is stored under a shortened, hash-suffixed name; the manifest keeps the
-requested path.  The network is a table of responses (``url,
-status_code, body``); :func:`fetch_responses` builds one with any fetch
-function, on the executors.
+requested path.  The network is a table of responses: either one row per URL
+(``url, status_code, body``), or one row per request that was fetched
+(``request_id, status_code, body``), as :func:`fetch_needed` makes it.
+:func:`ingest_over_http` works from the requests alone.
 """
 
 from __future__ import annotations
@@ -43,10 +44,12 @@ from lakeworks.sources import storage
 SOURCE_TYPE = "http-file"
 MANIFEST_COLUMNS = ["request_id", "run_ts", "source_type", "source_id", "input_url", "out_path", "rows", "bytes",
                     "checksum", "status", "note"]
-RESPONSE_SCHEMA = "url string, status_code int, body binary"
+RESPONSE_SCHEMA = "request_id bigint, status_code int, body binary"
 FETCH_TIMEOUT_SECONDS = 30
 # Folder below the landing root recording, per run, the files it wrote.
 RUNS_DIR = "_runs"
+# Folder below the landing root with each run's responses as they came.
+RESPONSES_DIR = "_responses"
 
 
 class IngestFailed(RuntimeError):
@@ -66,10 +69,14 @@ def with_targets(requests: DataFrame) -> DataFrame:
     )
 
 
+def _response_key(responses: DataFrame) -> str:
+    return "request_id" if "request_id" in responses.columns else "url"
+
+
 def response_facts(responses: DataFrame) -> DataFrame:
-    """Per URL: status code, body size and SHA-256 (64 lower-case hex digits), computed once per body."""
+    """Per response: status code, body size and SHA-256 (64 lower-case hex digits), computed once per body."""
     return responses.select(
-        "url", "status_code", F.octet_length("body").cast("bigint").alias("body_bytes"), F.sha2("body", 256).alias("sha256")
+        _response_key(responses), "status_code", F.octet_length("body").cast("bigint").alias("body_bytes"), F.sha2("body", 256).alias("sha256")
     )
 
 
@@ -78,7 +85,7 @@ def decide(requests: DataFrame, responses: DataFrame, landed: DataFrame) -> Data
     facts = response_facts(responses)
     existing = landed.select("out_path", F.col("bytes").alias("landed_bytes"), F.lit(True).alias("pre_exists"))
     reqs = with_targets(requests)
-    joined = reqs.join(facts, "url", "left").join(maybe_broadcast(existing), "out_path", "left")
+    joined = reqs.join(facts, _response_key(responses), "left").join(maybe_broadcast(existing), "out_path", "left")
     w = Window.partitionBy("out_path").orderBy("requested_at", "request_id")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("out_path")
@@ -140,11 +147,12 @@ def _lander(root: str):
 def land_files(decisions: DataFrame, responses: DataFrame, root: str) -> DataFrame:
     """Write the final body of every path that got an OK; returns (out_path, bytes) of written files.
 
-    The (path, url) pairs to land are broadcast when their count is proven
+    The (path, response) pairs to land are broadcast when their count is proven
     small, so response bodies are read where they lie and never shuffled.
     """
-    finals = maybe_broadcast(decisions.where("final_ok").select("out_path", "url"))
-    bodies = responses.select("url", "body").join(finals, "url").select("out_path", "body")
+    key = _response_key(responses)
+    finals = maybe_broadcast(decisions.where("final_ok").select("out_path", key))
+    bodies = responses.select(key, "body").join(finals, key).select("out_path", "body")
     return bodies.mapInPandas(_lander(root), "out_path string, bytes bigint")
 
 
@@ -186,30 +194,46 @@ def landed_after(landed: DataFrame, run: IngestRun) -> DataFrame:
     return old.unionByName(run.landed)
 
 
-def fetch_responses(urls: DataFrame, fetch: Callable[[str], tuple[int, bytes]] | None = None,
-                    partitions: int | None = None) -> DataFrame:
-    """A response table (url, status_code, body) made by calling ``fetch`` on the executors.
+def fetch_needed(requests: DataFrame, landed: DataFrame, fetch: Callable[[str], tuple[int, bytes]] | None = None) -> DataFrame:
+    """Responses (request_id, status_code, body) of the requests that have to be fetched, got on the executors.
 
-    ``fetch(url) -> (status_code, body)``; by default an HTTP GET with a 30 s
-    timeout.  A URL that cannot be reached gets no row.
+    The requests of a landing path act one after another: one is fetched if it is
+    forced or if its file is neither landed nor fetched successfully before it.
+    ``fetch(url) -> (status_code, body)`` is called once for each of them; by default
+    it is an HTTP GET with a 30 s timeout.  A URL that can't be reached gets a row
+    without a status code.  Evaluate the result once only: write it down.
     """
-    fn = fetch or _http_get
-
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for url in pdf["url"]:
-                try:
-                    code, body = fn(url)
-                except Exception:
-                    continue
-                out.append((url, int(code), bytes(body)))
-            yield pd.DataFrame(out, columns=["url", "status_code", "body"])
-
-    distinct = urls.select("url").distinct()
-    if partitions:
-        distinct = distinct.repartition(partitions)
-    return distinct.mapInPandas(run, RESPONSE_SCHEMA)
+    get = fetch or _http_get
+
+    def run(path: pd.DataFrame) -> pd.DataFrame:
+        exists, got = bool(path["landed"].iloc[0]), []
+        for r in path.sort_values(["requested_at", "request_id"]).itertuples():
+            if exists and not r.force:
+                continue
+            try:
+                code, body = get(r.url)
+            except Exception:  # unreachable, timed out or refused
+                code, body = None, None
+            exists = exists or code == 200
+            got.append((r.request_id, code, body))
+        return pd.DataFrame(got, columns=["request_id", "status_code", "body"]).astype({"status_code": "Int32"})
+
+    there = landed.select("out_path", F.lit(True).alias("landed")).distinct()
+    todo = with_targets(requests).where(~F.col("bad_path")).join(there, "out_path", "left").withColumn("landed", F.coalesce("landed", F.lit(False)))
+    return todo.select("out_path", "request_id", "requested_at", "url", "force", "landed").groupBy("out_path").applyInPandas(run, RESPONSE_SCHEMA)
+
+
+def ingest_over_http(spark: SparkSession, requests: DataFrame, landed: DataFrame, root: str, manifest: str, run_ts,
+                     fetch: Callable[[str], tuple[int, bytes]] | None = None, raise_on_failure: bool = True) -> IngestRun:
+    """Ingest from the requests alone: decide what to skip, fetch the rest once, land and log what came.
+
+    The responses are stored below the landing root first, so files and manifest
+    come from the same bytes even if a URL returns something else each time.
+    """
+    run_id = uuid.uuid4().hex
+    store = storage.join(root, RESPONSES_DIR, run_id)
+    fetch_needed(requests, landed, fetch).write.parquet(store)
+    return ingest(spark, requests, spark.read.parquet(store), landed, root, manifest, run_ts, raise_on_failure, run_id)
 
 
 def _http_get(url: str) -> tuple[int, bytes]:

@@ -16,7 +16,9 @@ from lakeworks.plans.bronze import bronze_partition_counts, load_bronze_days, re
 from lakeworks.plans.daily import PipelineFailed, Sources, backfill, run_daily
 from lakeworks.plans.extract import extract_days, read_raw_day
 from lakeworks.plans.lake import Lake
-from lakeworks.plans.silver import BRONZE_VIEW, create_bronze_view, day_health, read_fact, read_silver, silver_table_counts
+from lakeworks.plans.silver import (
+    BRONZE_VIEW, check_coverage, create_bronze_view, day_health, fact_dimension_coverage, read_fact, read_silver, silver_table_counts,
+)
 from lakeworks.session import fresh_folder
 from lakeworks.sources import storage
 from lakeworks.sources.tables import SHOP_TABLES, read_shop
@@ -112,6 +114,13 @@ def run_silver_table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver_table_counts(spark, full_lake(spark, data_dir))
 
 
+def run_fact_dimension_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the whole lake and check that every fact row finds its customer and product."""
+    lake = full_lake(spark, data_dir)
+    return check_coverage(fact_dimension_coverage(
+        read_fact(spark, lake), read_silver(spark, lake, "dim_customer"), read_silver(spark, lake, "dim_product")))
+
+
 def run_day_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return day_health(read_fact(spark, full_lake(spark, data_dir)), RUN_DAY)
 

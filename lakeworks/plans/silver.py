@@ -40,19 +40,47 @@ def create_bronze_view(spark: SparkSession, lake: Lake, name: str = BRONZE_VIEW)
 
 
 def dim_customer(bronze: DataFrame) -> DataFrame:
-    return bronze.groupBy("customer_id").agg(
+    seen = bronze.select("customer_id", "customer_name", "customer_email").distinct()  # few rows are left to compare
+    return seen.groupBy("customer_id").agg(
         F.min("customer_name").alias("customer_name"), F.min("customer_email").alias("customer_email")
     )
 
 
 def dim_product(bronze: DataFrame) -> DataFrame:
-    return bronze.groupBy("product_id").agg(F.min("product_name").alias("product_name"), F.min("category").alias("category"))
+    seen = bronze.select("product_id", "product_name", "category").distinct()
+    return seen.groupBy("product_id").agg(F.min("product_name").alias("product_name"), F.min("category").alias("category"))
 
 
 def fact_orders(bronze: DataFrame) -> DataFrame:
     return bronze.select("order_id", F.col("order_date").cast("date").alias("order_date"), *FACT_COLUMNS[2:])
 
 
+def fact_dimension_coverage(fact: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Per dimension: the fact rows, and those among them whose key is null or missing from it."""
+    out = None
+    for name, key, dimension in (("dim_customer", "customer_id", customers), ("dim_product", "product_id", products)):
+        known = dimension.where(F.col(key).isNotNull()).select(key, F.lit(True).alias("known")).distinct()
+        keys = fact.groupBy(key).agg(F.count("*").alias("n"))  # one row for a hot key
+        counts = keys.join(known, key, "left").agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("fact_rows"),
+            F.coalesce(F.sum(F.when(F.col("known").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("missing_rows"),
+        ).select(F.lit(name).alias("dimension"), "fact_rows", "missing_rows")
+        out = counts if out is None else out.union(counts)
+    return out
+
+
+class MissingKeys(RuntimeError):
+    """Fact rows point at keys that a dimension lacks."""
+
+
+def check_coverage(coverage: DataFrame) -> DataFrame:
+    """Raise :class:`MissingKeys` naming each dimension that lacks keys; returns the two rows otherwise."""
+    lacking = [f"{r.dimension} lacks the keys of {r.missing_rows} fact rows" for r in coverage.collect() if r.missing_rows]  # two rows
+    if lacking:
+        raise MissingKeys("; ".join(lacking))
+    return coverage
+
+
 def save_table(df: DataFrame, name: str, path: str, partition_by: list[str] | None = None) -> int:
     """Write ``df`` to ``path``, register it as catalog table ``name`` (replacing it); returns its rows."""
     obs = Observation(f"save_{name}")

@@ -17,6 +17,6 @@ def test_explore_and_ingest(spark, tmp_path):
     folder = data_dir("sf0.001")
     assert main(["explore", "--table", f"{folder}/store_daily.parquet", "--export", str(tmp_path / "top")], spark) == 0
     status = main(["ingest", "--tables", folder, "--root", str(tmp_path / "lake"), "--manifest",
-                   str(tmp_path / "manifest"), "--run-ts", "2025-09-01 06:10:00"], spark)
+                   str(tmp_path / "manifest"), "--responses", f"{folder}/url_responses.parquet", "--run-ts", "2025-09-01 06:10:00"], spark)
     assert status in (0, 1)
     assert spark.read.parquet(str(tmp_path / "manifest")).count() == spark.read.parquet(f"{folder}/ingest_requests.parquet").count()

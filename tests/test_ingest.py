@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeworks.plans import manifest as M
-from lakeworks.plans.ingest import IngestFailed, ingest, landed_after
+from lakeworks.plans.ingest import IngestFailed, ingest, ingest_over_http, landed_after
 from lakeworks.sources import storage
 from lakeworks.sources.tables import read_table
 
@@ -189,15 +189,37 @@ def test_collisions_list_distinct_urls(spark):
     assert M.url_target_collisions(requests.where(F.col("request_id") != 2)).count() == 0
 
 
-def test_fetch_responses_runs_the_fetcher_on_executors(spark):
-    # A made-up fetcher standing in for the network: one URL fails to connect.
-    def fetch(url):
-        if url.endswith("down"):
-            raise ConnectionError(url)
-        return (404, b"") if url.endswith("missing") else (200, url.encode())
-
-    from lakeworks.plans.ingest import fetch_responses
+def test_http_ingestion_fetches_only_what_it_needs_once(spark, tmp_path):
+    """A made-up server that returns another body each time and counts its calls in files."""
+    calls = tmp_path / "calls"
+    calls.mkdir()
 
-    urls = spark.createDataFrame([("https://h/a",), ("https://h/a",), ("https://h/missing",), ("https://h/down",)], "url string")
-    got = {r.url: (r.status_code, bytes(r.body)) for r in fetch_responses(urls, fetch, partitions=2).collect()}
-    assert got == {"https://h/a": (200, b"https://h/a"), "https://h/missing": (404, b"")}
+    def fetch(url):
+        import uuid
+
+        name = uuid.uuid4().hex
+        (calls / name).write_text(url)
+        if "gone" in url:
+            raise OSError("unreachable")
+        return (503 if "busy" in url else 200), name.encode()
+
+    day, at = dt.date(2025, 9, 1), lambda n: dt.datetime(2025, 9, 1, 0, n)
+    requests = [
+        (1, "s", "http://x/there.csv", day, False, at(1)),  # landed before
+        (2, "s", "http://x/new.csv", day, False, at(2)),
+        (3, "s", "http://x/new.csv", day, False, at(3)),  # landed by request 2
+        (4, "s", "http://x/new.csv", day, True, at(4)),  # forced
+        (5, "s", "http://busy/a.csv", day, False, at(5)),
+        (6, "s", "http://x/a.csv", day, False, at(6)),  # after a failure on its path
+        (7, "s", "http://gone/b.csv", day, False, at(7)),
+    ]
+    landed = spark.createDataFrame([("raw/files/s/2025-09-01/there.csv", 5)], "out_path string, bytes bigint")
+    root = str(tmp_path / "lake")
+    run = ingest_over_http(spark, spark.createDataFrame(requests, REQUEST_TYPES), landed, root, str(tmp_path / "manifest"), RUN_TS,
+                           fetch, raise_on_failure=False)
+    rows = {r.request_id: r for r in run.rows.collect()}
+    assert [rows[i].status for i in range(1, 8)] == ["SKIP", "OK", "SKIP", "OK", "FAIL", "OK", "FAIL"]
+    assert sorted(p.read_text() for p in calls.iterdir()) == sorted(requests[i - 1][2] for i in (2, 4, 5, 6, 7))
+    for i in (4, 6):
+        with open(os.path.join(root, rows[i].out_path), "rb") as f:
+            assert hashlib.sha256(f.read()).hexdigest() == rows[i].checksum

@@ -147,3 +147,14 @@ def test_merge_in_any_order_and_replay_gives_latest(spark, tmp_path):
     for day in reversed(changes.load_days(orders)):
         reverse.upsert(orders.where(F.to_date("loaded_at") == F.lit(day)).select(*q.ORDER_COLUMNS))
     assert_same_rows(reverse.read().select(*q.ORDER_COLUMNS), q.ORDER_LATEST_VERSION_SQL, folder)
+
+
+def test_rows_arriving_later_on_a_merged_day_are_merged(spark, tmp_path):
+    source = read_table(spark, data_dir(), "shop_orders")
+    day = source.where("to_date(loaded_at) = DATE'2025-07-01'")
+    morning = day.where("hour(loaded_at) < 12")
+    root = str(tmp_path / "late")
+    changes.merge_load_days(spark, morning, root, buckets=2)
+    table = changes.merge_load_days(spark, day, root, buckets=2)
+    assert morning.count() < day.count()
+    assert table.read().count() == day.select("order_id").distinct().count()
