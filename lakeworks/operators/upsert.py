@@ -1,91 +1,80 @@
 """A keyed Parquet table updated by upserts (latest version per key wins).
 
-Plain Parquet has no in-place update, so the table is split into hash
-buckets of its key and written copy-on-write: an upsert rewrites only the
-buckets its changes touch, into a new version folder, and then commits by
-rewriting a small state file that names the current folder of every bucket.
-Readers see either the old or the new state.  A stop before the commit
-leaves unused folders and the previous state, and re-running the same
-changes gives the same table because latest-wins merging is idempotent.
-
-The state file also carries caller marks (the last merged load day, the
-last streaming batch) so that a restart resumes where the last commit left.
+An upsert appends its changes as a new folder and then commits by rewriting a
+small state file that lists the table's folders; it never rewrites stored rows.
+Readers resolve the latest version of every key over the listed folders.  When
+``FANOUT`` folders of one level have piled up, they are merged into one of the
+next level, so a row is rewritten a logarithmic number of times and a reader
+opens few folders.  Merged folders stay in place for readers that already list
+them; whoever owns the storage purges what the state file no longer names.
+
+A stop before the commit leaves an unused folder and the previous state, and
+re-running the same changes gives the same table because latest-wins merging is
+idempotent.  The state file also carries caller marks (the last merged load time,
+the last streaming batch), so that a restart resumes where the last commit left.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeworks.operators.dedup import latest_per_key
 from lakeworks.sources import storage
 
 STATE_FILE = "_table_state.json"
-BUCKET = "bucket"
+FANOUT = 16  # folders of a level before they are merged
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, root: str, key: list[str], version: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, key: list[str], version: str):
         self.spark = spark
         self.root = root
         self.key = list(key)
         self.version = version
-        self.buckets = buckets
-        self._made_here: set[str] = set()
 
-    # -- state ---------------------------------------------------------------
     @property
     def state_path(self) -> str:
         return storage.join(self.root, STATE_FILE)
 
     def state(self) -> dict:
-        return storage.read_json(self.state_path, default=None) or {"commit": 0, "buckets": {}, "marks": {}, "schema": None}
+        return storage.read_json(self.state_path, default=None) or {"commit": 0, "levels": [], "marks": {}, "schema": None}
 
     def marks(self) -> dict:
-        return self.state().get("marks", {})
-
-    # -- reading -------------------------------------------------------------
-    def read(self, only: list[int] | None = None) -> DataFrame | None:
-        st = self.state()
-        if not st["schema"]:
-            return None
-        schema = T.StructType.fromJson(json.loads(st["schema"]))
-        folders = [f for b, f in st["buckets"].items() if only is None or int(b) in only]
-        if not folders:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[storage.join(self.root, f) for f in folders])
-
-    # -- writing -------------------------------------------------------------
-    def bucket_of(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.key]), F.lit(self.buckets)).cast("int")
+        return self.state()["marks"]
+
+    def read(self) -> DataFrame | None:
+        """The latest version of every key; None before the first upsert."""
+        state = self.state()
+        folders = [f for level in state["levels"] for f in level]
+        return self._latest(folders, state["schema"]) if folders else None
 
     def upsert(self, changes: DataFrame, marks: dict | None = None) -> dict:
         """Merge ``changes`` (same columns as the table) and commit; returns the new state."""
-        st = self.state()
-        keyed = changes.withColumn(BUCKET, self.bucket_of())
-        touched = sorted(r[BUCKET] for r in keyed.select(BUCKET).distinct().collect())
-        commit = int(st["commit"]) + 1
-        if touched:
-            current = self.read(only=touched)
-            both = keyed if current is None else current.withColumn(BUCKET, self.bucket_of()).unionByName(keyed)
-            folder = f"v={commit:06d}"
-            (latest_per_key(both, self.key, self.version)
-             .write.mode("overwrite").partitionBy(BUCKET).parquet(storage.join(self.root, folder)))
-            replaced = {b: st["buckets"].get(str(b)) for b in touched}
-            for b in touched:
-                st["buckets"][str(b)] = f"{folder}/{BUCKET}={b}"
-            self._made_here.update(st["buckets"][str(b)] for b in touched)
-        else:
-            replaced = {}
-        st["commit"] = commit
-        st["schema"] = changes.schema.json()
-        st["marks"] = {**st.get("marks", {}), **(marks or {})}
-        storage.write_json(self.state_path, st)
-        for old in replaced.values():
-            if old and old in self._made_here:
-                storage.remove_tree(storage.join(self.root, old))
-                self._made_here.discard(old)
-        return st
+        state = self.state()
+        state["schema"] = changes.schema.json()
+        new, levels = self._write(latest_per_key(changes, self.key, self.version)), state["levels"]
+        for at in range(len(levels) + 1):
+            if at == len(levels):
+                levels.append([])
+            levels[at].append(new)
+            if len(levels[at]) < FANOUT:
+                break
+            new, levels[at] = self._write(self._latest(levels[at], state["schema"])), []
+        state["commit"] += 1
+        state["marks"] |= marks or {}
+        storage.write_json(self.state_path, state)
+        return state
+
+    def _latest(self, folders: list[str], schema: str) -> DataFrame:
+        stored = self.spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(
+            *[storage.join(self.root, f) for f in folders])
+        return latest_per_key(stored, self.key, self.version)
+
+    def _write(self, rows: DataFrame) -> str:
+        folder = f"part-{uuid.uuid4().hex}"
+        rows.write.parquet(storage.join(self.root, folder))
+        return folder

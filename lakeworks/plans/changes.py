@@ -3,12 +3,11 @@
 Each load day's rows are merged into the table by ``order_id``: new orders
 are inserted, and a stored order is replaced only by a row with a later
 ``loaded_at``.  Latest-wins is commutative and idempotent, so re-applying a
-merged day, or merging days in another order, leaves the table unchanged, and
-several pending days can be merged in one step with the same result.
+merged day, or merging days in another order, leaves the table unchanged.
 
 The table is a :class:`~lakeworks.operators.upsert.KeyedTable`: each merge
-rewrites only the hash buckets of ``order_id`` that the day's rows touch, and
-commits them together with the latest merged ``loaded_at``.
+writes only the day's own rows, and commits them together with the latest
+merged ``loaded_at``.
 """
 
 from __future__ import annotations
@@ -24,52 +23,41 @@ from lakeworks.plans.quality import ORDER_COLUMNS
 from lakeworks.session import fresh_folder
 from lakeworks.sources.tables import read_table
 
-# Hash buckets of the current-orders table; an upsert rewrites only the buckets it touches.
-DEFAULT_BUCKETS = 16
 
+def current_orders_table(spark: SparkSession, table_root: str) -> KeyedTable:
+    return KeyedTable(spark, table_root, ["order_id"], "loaded_at")
 
-def load_days(orders: DataFrame) -> list[dt.date]:
-    """Distinct calendar days of ``loaded_at``, ascending (one value per day, bounded by the calendar)."""
-    rows = orders.select(F.to_date("loaded_at").alias("d")).distinct().orderBy("d").collect()
-    return [r.d for r in rows]
 
+def load_days(orders: DataFrame) -> list[tuple[dt.date, dt.datetime, int]]:
+    """Per calendar day of ``loaded_at``, ascending: the day, its latest ``loaded_at`` and the rows of that moment."""
+    moments = orders.groupBy("loaded_at").count()
+    last = F.max(F.struct("loaded_at", "count"))
+    rows = moments.groupBy(F.to_date("loaded_at").alias("day")).agg(last.alias("last")).orderBy("day").collect()  # one row a day
+    return [(r["day"], r["last"]["loaded_at"], r["last"]["count"]) for r in rows]
 
-def current_orders_table(spark: SparkSession, table_root: str, buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
-    return KeyedTable(spark, table_root, ["order_id"], "loaded_at", buckets)
 
-
-def merge_load_days(spark: SparkSession, orders: DataFrame, table_root: str, days_per_step: int = 1,
-                    buckets: int = DEFAULT_BUCKETS) -> KeyedTable:
+def merge_load_days(spark: SparkSession, orders: DataFrame, table_root: str) -> KeyedTable:
     """Merge every row that reached the feed since the last merge into the table at ``table_root``.
 
-    Load days are taken in ascending order, ``days_per_step`` at a time.  Each step
-    commits the table together with the latest ``loaded_at`` it has merged.  The next
-    run goes on from that moment, itself included if it has other rows now: rows that
-    arrive later on a day already merged are merged too, and applying a row twice
-    changes nothing.
+    Load days are merged one by one, in ascending order.  Each merge commits the
+    table together with the latest ``loaded_at`` it has seen.  The next run goes on
+    from that moment, itself included if it has other rows now: rows that arrive
+    later on a day already merged are merged too, and applying a row twice changes
+    nothing.
     """
-    table = current_orders_table(spark, table_root, buckets)
+    table = current_orders_table(spark, table_root)
     marks = table.marks()
     if last := marks.get("last_loaded_at"):
         moment = ntz_literal(dt.datetime.fromisoformat(last))
         more = orders.where(F.col("loaded_at") == moment).count() != marks["rows_at_last"]
         orders = orders.where(F.col("loaded_at") >= moment if more else F.col("loaded_at") > moment)
-    pending = load_days(orders)
-    for i in range(0, len(pending), days_per_step):
-        step = pending[i:i + days_per_step]
-        lo, hi = step[0], step[-1] + dt.timedelta(days=1)
+    for day, latest, rows in load_days(orders):
         changes = orders.where(
-            (F.col("loaded_at") >= ntz_literal(dt.datetime.combine(lo, dt.time())))
-            & (F.col("loaded_at") < ntz_literal(dt.datetime.combine(hi, dt.time())))
-        ).select(*ORDER_COLUMNS)
-        latest, rows = changes.groupBy("loaded_at").count().orderBy(F.desc("loaded_at")).first()
-        table.upsert(changes.where(F.col("loaded_at") <= ntz_literal(latest)),
-                     {"last_loaded_at": latest.isoformat(), "rows_at_last": rows})
+            (F.col("loaded_at") >= ntz_literal(dt.datetime.combine(day, dt.time()))) & (F.col("loaded_at") <= ntz_literal(latest)))
+        table.upsert(changes.select(*ORDER_COLUMNS), {"last_loaded_at": latest.isoformat(), "rows_at_last": rows})
     return table
 
 
 def run_merge_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole feed, a month of load days per step, into a new current-orders table."""
-    table = merge_load_days(spark, read_table(spark, data_dir, "shop_orders"), fresh_folder(spark, "current-orders"),
-                            days_per_step=31)
-    return table.read()
+    """Merge the whole feed, load day by load day, into a new current-orders table."""
+    return merge_load_days(spark, read_table(spark, data_dir, "shop_orders"), fresh_folder(spark, "current-orders")).read()

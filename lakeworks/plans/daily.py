@@ -96,7 +96,7 @@ def _load_days(spark: SparkSession, sources: Sources, lake: Lake, days: list[dt.
                 counts = _record_extract_rows(lake, landed)
                 load_bronze_days(spark, lake, [d])
             except Exception as exc:
-                errors[d] = str(exc).splitlines()[0][:300]
+                errors[d] = str(exc)
     return counts, errors
 
 
@@ -123,7 +123,8 @@ def backfill(spark: SparkSession, sources: Sources, lake: Lake, start, end, batc
     report = gate_days(spark, lake, days, counts)
     failed_days = sorted(set(errors) | {r.run_day for r in report.where(F.col("status") == "FAIL").select("run_day").collect()})
     if failed_days:
-        raise PipelineFailed("days failed: " + ", ".join(d.isoformat() for d in failed_days), report)
+        why = "".join(f"\n{d.isoformat()}: {error}" for d, error in sorted(errors.items()))
+        raise PipelineFailed("days failed: " + ", ".join(d.isoformat() for d in failed_days) + why, report)
     return report
 
 
@@ -157,7 +158,7 @@ def reload_changed_days(spark: SparkSession, sources: Sources, lake: Lake, since
     if days:
         _, errors = _load_days(spark, sources, lake, days)
         if errors:
-            raise RuntimeError(f"reload failed for {sorted(errors)}")
+            raise RuntimeError("reload failed" + "".join(f"\n{d.isoformat()}: {error}" for d, error in sorted(errors.items())))
     build_silver(spark, lake)
     return days
 

@@ -44,6 +44,9 @@ from lakeworks.sources import storage
 SOURCE_TYPE = "http-file"
 MANIFEST_COLUMNS = ["request_id", "run_ts", "source_type", "source_id", "input_url", "out_path", "rows", "bytes",
                     "checksum", "status", "note"]
+MANIFEST_SCHEMA = ("request_id bigint, run_ts timestamp_ntz, source_type string, source_id string, input_url string, "
+                   "out_path string, rows bigint, bytes bigint, checksum string, status string, note string, run_id string")
+LANDED_SCHEMA = "out_path string, bytes bigint"
 RESPONSE_SCHEMA = "request_id bigint, status_code int, body binary"
 FETCH_TIMEOUT_SECONDS = 30
 # Folder below the landing root recording, per run, the files it wrote.
@@ -153,7 +156,13 @@ def land_files(decisions: DataFrame, responses: DataFrame, root: str) -> DataFra
     key = _response_key(responses)
     finals = maybe_broadcast(decisions.where("final_ok").select("out_path", key))
     bodies = responses.select(key, "body").join(finals, key).select("out_path", "body")
-    return bodies.mapInPandas(_lander(root), "out_path string, bytes bigint")
+    return bodies.mapInPandas(_lander(root), LANDED_SCHEMA)
+
+
+def read_manifest(spark: SparkSession, manifest: str, run_id: str) -> DataFrame:
+    """The manifest rows of one run; only that run's files are read."""
+    rows = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest)
+    return rows.where(F.col("run_id") == run_id).select(*MANIFEST_COLUMNS)
 
 
 class IngestRun:
@@ -176,11 +185,11 @@ def ingest(spark: SparkSession, requests: DataFrame, responses: DataFrame, lande
     """
     ts = parse_timestamp(run_ts)
     shared_root(spark)
-    run_id = run_id or uuid.uuid4().hex
+    run_id = run_id or f"run-{uuid.uuid4().hex}"
     decisions = decide(requests, responses, landed).checkpoint(eager=True)
     land_files(decisions, responses, root).write.mode("overwrite").parquet(storage.join(root, RUNS_DIR, run_id))
-    manifest_rows(decisions, ts).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(manifest)
-    rows = spark.read.parquet(manifest).where(F.col("run_id") == run_id).select(*MANIFEST_COLUMNS)
+    manifest_rows(decisions, ts).withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(manifest)
+    rows = read_manifest(spark, manifest, run_id)
     files = decisions.where("final_ok").select("out_path", "bytes", F.col("checksum").alias("sha256"))
     if raise_on_failure and rows.where(F.col("status") == "FAIL").limit(1).count():
         raise IngestFailed("some requests failed; see the manifest", rows)
@@ -230,7 +239,7 @@ def ingest_over_http(spark: SparkSession, requests: DataFrame, landed: DataFrame
     The responses are stored below the landing root first, so files and manifest
     come from the same bytes even if a URL returns something else each time.
     """
-    run_id = uuid.uuid4().hex
+    run_id = f"run-{uuid.uuid4().hex}"
     store = storage.join(root, RESPONSES_DIR, run_id)
     fetch_needed(requests, landed, fetch).write.parquet(store)
     return ingest(spark, requests, spark.read.parquet(store), landed, root, manifest, run_ts, raise_on_failure, run_id)

@@ -116,7 +116,7 @@ def revenue_trailing_days(live: DataFrame, start, end, days: int = 7) -> DataFra
             F.sum("revenue").alias("revenue_window"),
         )
     )
-    zero = F.lit(0).cast("decimal(28,2)")
+    zero = F.lit(0).cast("decimal(28,4)")
     return (
         calendar(spark, first, last, "order_day")
         .join(spread, "order_day", "left")
@@ -135,7 +135,7 @@ def product_moving_revenue(live: DataFrame, rows: int = 3) -> DataFrame:
     so a popular product adds days, not orders, to its window partition.
     """
     daily = live.groupBy("product_id", "order_day").agg(
-        F.coalesce(F.sum(as_money("order_total")), F.lit(0).cast("decimal(28,2)")).alias("revenue")
+        F.coalesce(F.sum(as_money("order_total")), F.lit(0).cast("decimal(28,4)")).alias("revenue")
     )
     w = Window.partitionBy("product_id").orderBy("order_day").rowsBetween(-(rows - 1), 0)
     return daily.select(

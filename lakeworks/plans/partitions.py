@@ -32,7 +32,7 @@ def with_int_parts(df: DataFrame) -> DataFrame:
     return df.withColumns({c: F.col(c).cast("int") for c in PARTITION_COLUMNS})
 
 
-def write_by_date(df: DataFrame, root: str, date_col: str = "date", quarantine: str | None = None) -> dict:
+def write_by_date(df: DataFrame, root: str, quarantine: str, date_col: str = "date") -> dict:
     """Replace the dataset at ``root`` with ``df`` partitioned by its date; null dates go to ``quarantine``.
 
     The ``rebalance`` hint lets adaptive execution split a day that holds a
@@ -44,12 +44,8 @@ def write_by_date(df: DataFrame, root: str, date_col: str = "date", quarantine:
     (dated.withColumns(padded_parts(date_col))
      .hint("rebalance", *PARTITION_COLUMNS)
      .write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(root))
-    quarantined = 0
-    if quarantine is not None:
-        bad = df.where(F.col(date_col).isNull())
-        bad.write.mode("overwrite").parquet(quarantine)
-        quarantined = df.sparkSession.read.parquet(quarantine).count()
-    return {"quarantined": quarantined}
+    df.where(F.col(date_col).isNull()).write.mode("overwrite").parquet(quarantine)
+    return {"quarantined": df.sparkSession.read.schema(df.schema).parquet(quarantine).count()}
 
 
 def read_dataset(spark: SparkSession, root: str) -> DataFrame:
@@ -111,7 +107,7 @@ def ensure_date_column(df: DataFrame, order_cols: list[str], date_col: str = "da
 
 def _written_store_daily(spark: SparkSession, data_dir: str) -> str:
     root = fresh_folder(spark, "store-daily-by-date")
-    write_by_date(read_table(spark, data_dir, "store_daily"), f"{root}/dataset", "date", f"{root}/quarantine")
+    write_by_date(read_table(spark, data_dir, "store_daily"), f"{root}/dataset", f"{root}/quarantine")
     return f"{root}/dataset"
 
 

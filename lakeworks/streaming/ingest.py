@@ -5,7 +5,8 @@ Each micro-batch of requests is ingested as one run (see
 appended.  A batch sees the landing area as the earlier batches left it:
 the files listed at the start plus every file a previous batch wrote (each
 run records what it wrote under ``_runs/batch-<id>``).  A replayed batch
-whose manifest rows already exist is skipped.
+whose manifest rows already exist is skipped; one that stopped before that is
+done again from the start, as if it had landed nothing.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakeworks.operators.dedup import latest_per_key
-from lakeworks.plans.ingest import RUNS_DIR, ingest
+from lakeworks.plans.ingest import LANDED_SCHEMA, RUNS_DIR, ingest, read_manifest
 from lakeworks.sources import storage
 
 
@@ -26,13 +27,13 @@ def _run_name(batch_id: int) -> str:
     return f"batch-{batch_id:012d}"
 
 
-def landing_area(spark: SparkSession, initial: DataFrame, root: str) -> DataFrame:
-    """Files present now: the initial listing, replaced by the latest write of each path by earlier batches."""
+def landing_area(spark: SparkSession, initial: DataFrame, root: str, batch_id: int) -> DataFrame:
+    """Files present before a batch: the initial listing, replaced by the latest write of each path by earlier batches."""
     runs = storage.join(root, RUNS_DIR)
-    names = [n for n in storage.list_names(runs) if n.startswith("batch-")]
+    names = [n for n in storage.list_names(runs) if n.startswith("batch-") and n < _run_name(batch_id)]
     if not names:
         return initial.select("out_path", "bytes")
-    written = (spark.read.parquet(*[storage.join(runs, n) for n in names])
+    written = (spark.read.schema(LANDED_SCHEMA).parquet(*[storage.join(runs, n) for n in names])
                .withColumn("_run", F.regexp_extract(F.col("_metadata.file_path"), r"/(batch-\d+)/", 1)))
     latest = latest_per_key(written, "out_path", "_run").select("out_path", "bytes")
     return initial.join(latest.select("out_path"), "out_path", "left_anti").select("out_path", "bytes").unionByName(latest)
@@ -45,13 +46,11 @@ def ingest_stream(requests: DataFrame, responses: DataFrame, initial_landed: Dat
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         run_id = _run_name(batch_id)
-        if storage.exists(manifest) and (
-            spark.read.parquet(manifest).where(F.col("run_id") == run_id).limit(1).count()
-        ):
+        if storage.exists(manifest) and not read_manifest(spark, manifest, run_id).isEmpty():
             return
         batch = batch.persist()
         try:
-            ingest(spark, batch, responses, landing_area(spark, initial_landed, root), root, manifest, clock(),
+            ingest(spark, batch, responses, landing_area(spark, initial_landed, root, batch_id), root, manifest, clock(),
                    raise_on_failure=False, run_id=run_id)
         finally:
             batch.unpersist()

@@ -9,7 +9,7 @@ and stop, which is how a scheduled job consumes the feed.
   order day through the file sink, whose commit log makes each row appear
   exactly once across restarts; rows without an order date go to a
   quarantine sink.
-* :func:`order_state` upserts each micro-batch into a bucketed
+* :func:`order_state` upserts each micro-batch into a
   current-orders table; the batch id is committed with the table, so a
   replayed batch is skipped.
 * :func:`daily_order_counts` keeps per (order day, order) row counts in the
@@ -32,9 +32,6 @@ from lakeworks.operators.upsert import KeyedTable
 from lakeworks.plans.quality import ORDER_COLUMNS
 from lakeworks.sources import storage
 
-# Hash buckets of the tables the streaming upserts maintain.
-STATE_BUCKETS = 16
-
 
 def order_feed(spark: SparkSession, folder: str, pattern: str = "*.parquet", files_per_batch: int | None = None,
                schema=None) -> DataFrame:
@@ -103,7 +100,7 @@ def order_state(feed: DataFrame, table: KeyedTable, checkpoint: str, once: bool
 
 
 def order_state_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, ["order_id"], "loaded_at", STATE_BUCKETS)
+    return KeyedTable(spark, root, ["order_id"], "loaded_at")
 
 
 def daily_order_counts(feed: DataFrame, table: KeyedTable, checkpoint: str, once: bool = True) -> StreamingQuery:
@@ -131,7 +128,7 @@ def daily_order_counts(feed: DataFrame, table: KeyedTable, checkpoint: str, once
 
 
 def order_counts_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, ["order_day", "order_id"], "batch_id", STATE_BUCKETS)
+    return KeyedTable(spark, root, ["order_day", "order_id"], "batch_id")
 
 
 def read_daily_order_counts(table: KeyedTable) -> DataFrame:
@@ -149,10 +146,13 @@ def daily_revenue_watermarked(feed: DataFrame, lateness: str = "2 days") -> Data
     the calendar date of ``order_date`` in any session time zone.  Emitted in
     append mode: one row per day, once the latest order day seen is more than
     ``lateness`` after it; rows for a day already finalised are dropped.
+    An order counts once, however often its row is delivered; the ids seen are
+    kept as long as their day is open.
     """
     paid = (feed.where(F.col("order_date").isNotNull() & (clean_status("status") == "paid"))
             .withColumn("event_day", F.to_date("order_date").cast("timestamp")))
     return (paid.withWatermark("event_day", lateness)
+            .dropDuplicates(["event_day", "order_id"])
             .groupBy("event_day")
             .agg(F.count(F.lit(1)).alias("orders"), F.sum(as_money("order_total")).alias("revenue"))
             .select(F.to_date("event_day").alias("order_day"), "orders",

@@ -31,10 +31,10 @@ def test_dataset_jobs_match_sql(spark, name):
 def test_write_by_date_replaces_dataset_and_quarantines(spark, tmp_path):
     df = read_table(spark, data_dir("odd"), "store_daily")
     root, quarantine = str(tmp_path / "ds"), str(tmp_path / "q")
-    first = p.write_by_date(df, root, "date", quarantine)
+    first = p.write_by_date(df, root, quarantine)
     assert first["quarantined"] == df.where(F.col("date").isNull()).count() > 0
     assert os.path.isdir(tmp_path / "ds" / "year=2025" / "month=06" / "day=02")
-    p.write_by_date(df, root, "date", quarantine)
+    p.write_by_date(df, root, quarantine)
     assert p.read_dataset(spark, root).count() == df.where(F.col("date").isNotNull()).count()
     assert dict(p.read_dataset(spark, root).dtypes)["day"] == "int"
 
@@ -42,7 +42,7 @@ def test_write_by_date_replaces_dataset_and_quarantines(spark, tmp_path):
 def test_existing_day_column_is_overwritten(spark, tmp_path):
     # Made-up table whose own 'day' column disagrees with its date.
     df = spark.createDataFrame([(1, dt.date(2024, 3, 9), 99)], "id bigint, date date, day bigint")
-    p.write_by_date(df, str(tmp_path / "ds"))
+    p.write_by_date(df, str(tmp_path / "ds"), str(tmp_path / "q"))
     row = p.read_dataset(spark, str(tmp_path / "ds")).first()
     assert (row.year, row.month, row.day) == (2024, 3, 9)
 
@@ -50,7 +50,7 @@ def test_existing_day_column_is_overwritten(spark, tmp_path):
 def test_file_inventory_lists_one_partition_per_date(spark, tmp_path):
     df = read_table(spark, data_dir("odd"), "store_daily")
     root = str(tmp_path / "ds")
-    p.write_by_date(df, root)
+    p.write_by_date(df, root, str(tmp_path / "q"))
     inv = p.file_inventory(spark, root)
     parts = {r.partition for r in inv.select("partition").distinct().collect()}
     dates = {d for (d,) in df.where(F.col("date").isNotNull()).select("date").distinct().collect()}
@@ -62,7 +62,7 @@ def test_file_inventory_lists_one_partition_per_date(spark, tmp_path):
 def test_recursive_scan_ignores_other_files_and_folder_columns(spark, tmp_path):
     df = read_table(spark, data_dir("odd"), "store_daily")
     root = str(tmp_path / "ds")
-    p.write_by_date(df, root)
+    p.write_by_date(df, root, str(tmp_path / "q"))
     storage.write_bytes_atomic(os.path.join(root, "year=2025", "notes.txt"), b"not parquet")
     got = p.recursive_parquet_scan(spark, root)
     assert got.columns == df.columns

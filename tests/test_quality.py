@@ -136,15 +136,15 @@ def test_heavy_hitters_meet_bounds(spark):
 def test_merge_in_any_order_and_replay_gives_latest(spark, tmp_path):
     folder = data_dir("sf0.001")
     orders = read_table(spark, folder, "shop_orders")
-    table = changes.merge_load_days(spark, orders, str(tmp_path / "a"), days_per_step=5, buckets=4)
+    table = changes.merge_load_days(spark, orders, str(tmp_path / "a"))
     assert_same_rows(table.read().select(*q.ORDER_COLUMNS), q.ORDER_LATEST_VERSION_SQL, folder)
     state = table.state()
     # Replaying an already merged day is a no-op: the committed state does not move.
-    again = changes.merge_load_days(spark, orders, str(tmp_path / "a"), days_per_step=5, buckets=4)
+    again = changes.merge_load_days(spark, orders, str(tmp_path / "a"))
     assert again.state()["commit"] == state["commit"]
     # Merging the days newest first gives the same table.
-    reverse = changes.current_orders_table(spark, str(tmp_path / "b"), buckets=4)
-    for day in reversed(changes.load_days(orders)):
+    reverse = changes.current_orders_table(spark, str(tmp_path / "b"))
+    for day, _, _ in reversed(changes.load_days(orders)):
         reverse.upsert(orders.where(F.to_date("loaded_at") == F.lit(day)).select(*q.ORDER_COLUMNS))
     assert_same_rows(reverse.read().select(*q.ORDER_COLUMNS), q.ORDER_LATEST_VERSION_SQL, folder)
 
@@ -154,7 +154,7 @@ def test_rows_arriving_later_on_a_merged_day_are_merged(spark, tmp_path):
     day = source.where("to_date(loaded_at) = DATE'2025-07-01'")
     morning = day.where("hour(loaded_at) < 12")
     root = str(tmp_path / "late")
-    changes.merge_load_days(spark, morning, root, buckets=2)
-    table = changes.merge_load_days(spark, day, root, buckets=2)
+    changes.merge_load_days(spark, morning, root)
+    table = changes.merge_load_days(spark, day, root)
     assert morning.count() < day.count()
     assert table.read().count() == day.select("order_id").distinct().count()

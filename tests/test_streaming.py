@@ -1,9 +1,11 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from lakeworks.plans import ingest as ingest_plan
 from lakeworks.plans.quality import ORDER_COLUMNS, ORDER_LATEST_VERSION_SQL
 from lakeworks.sources.tables import read_table
 from lakeworks.streaming import ingest as si
@@ -79,8 +81,9 @@ def test_watermarked_revenue_emits_each_day_once(spark, tmp_path):
                        out, str(tmp_path / "cp"))
     got = {r.order_day: (r.orders, round(r.revenue, 2)) for r in spark.read.parquet(out).collect()}
     want = {d: (n, round(v, 2)) for d, n, v in duck(folder).execute(
-        "SELECT CAST(order_date AS DATE), count(*), sum(CAST(order_total AS DECIMAL(18,2))) FROM shop_orders "
-        "WHERE order_date IS NOT NULL AND lower(trim(status)) = 'paid' GROUP BY 1").fetchall()}
+        "SELECT day, count(*), sum(total) FROM (SELECT DISTINCT CAST(order_date AS DATE) AS day, order_id, "
+        "CAST(order_total AS DECIMAL(18,2)) AS total FROM shop_orders "
+        "WHERE order_date IS NOT NULL AND lower(trim(status)) = 'paid') GROUP BY 1").fetchall()}
     last = max(want)
     assert got and all(d <= last - dt.timedelta(days=2) for d in got)
     for d, value in got.items():
@@ -116,3 +119,31 @@ def test_table_folder_jobs_match_batch(spark):
     assert jobs.run_stream_daily_revenue_watermarked(spark, folder).count() > 0
     assert jobs.run_stream_ingest_requests(spark, folder).count() == \
         spark.read.parquet(f"{folder}/ingest_requests.parquet").count()
+
+
+@pytest.mark.parametrize("step", ["land_files", "manifest_rows"])
+def test_ingest_stream_stopped_part_way_ends_like_an_unbroken_run(spark, tmp_path, monkeypatch, step):
+    folder = data_dir("odd")
+    requests = read_table(spark, folder, "ingest_requests")
+    responses = read_table(spark, folder, "url_responses")
+    landed = read_table(spark, folder, "landed_files").select("out_path", "bytes")
+    feed = feed_dir(tmp_path)
+    move_in(split_feed(spark, requests, "requested_at", str(tmp_path / "staged"), 2), feed)
+    root, manifest = str(tmp_path / "lake"), str(tmp_path / "manifest")
+
+    def run():
+        si.ingest_stream(so.order_feed(spark, feed, files_per_batch=1, schema=requests.schema), responses, landed, root,
+                         manifest, str(tmp_path / "cp"), clock=lambda: dt.datetime(2025, 9, 1))
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(ingest_plan, step, stop)
+        with pytest.raises(Exception, match="stopped"):
+            run()
+    run()
+    got = {r.request_id: (r.out_path, r.status, r.bytes, r.checksum, r.note) for r in spark.read.parquet(manifest).collect()}
+    want, _ = simulate([r.asDict() for r in requests.collect()], [r.asDict() for r in responses.collect()],
+                       {r.out_path: (r.bytes, None) for r in landed.collect()})
+    assert got == want
