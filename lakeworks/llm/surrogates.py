@@ -3,7 +3,8 @@
 E-mail addresses, phone, card and account numbers, IP addresses, access tokens and
 people's names are found by pattern.  Each gets a surrogate of its own type: the
 same length and punctuation, valid check digits where the original has them,
-names of the same gender and script.  Surrogates follow from the value and a
+names of the same gender and script.  A surname that stands alone is replaced where its
+text also has the full name.  Surrogates follow from the value and a
 secret key alone, by a keyed permutation.  So one value has one surrogate in the
 whole corpus, two values never share one, and no table of values is kept or sent.
 """
@@ -53,6 +54,7 @@ _MARKED = re.compile("|".join(f"(?P<{kind}>{p.replace(chr(92) + '1', '(?P=gap)')
 _NAMED = re.compile(
     rf"\b(?:(?P<given>{'|'.join(_GROUP)})(?P<last>(?: {_CAPITAL}){{1,2}})\b"
     rf"|(?:{'|'.join(TITLES)})\.? (?P<known>{'|'.join(_GROUP)}\b)?(?P<surname> ?{_CAPITAL}(?:[ -]{_CAPITAL})?)\b)")
+_CAPITALISED = re.compile(rf"\b{_CAPITAL}\b")
 _NAME_HINTS = (*_GROUP, *TITLES)
 _SECRET_HINTS = ("key", "token", "secret", "passw")
 _NUMBER_HINT = re.compile(r"[@\d]")
@@ -130,6 +132,29 @@ def _rename(m: re.Match, key: bytes) -> str:
     return "".join(out) + m.string[at:m.end()]
 
 
+def _replace_names(text: str, key: bytes) -> tuple[str, int]:
+    """Full names, and their surnames where these stand alone in the same text; with the number of places."""
+    names = list(_NAMED.finditer(text))
+    if not names:
+        return text, 0
+    families = {part for m in names for part in re.split(r"[ -]", m["last"] or m["surname"]) if part}
+    families -= {word.capitalize() for word in re.findall(r"\b[^\W\d_]+\b", text) if word.islower()}  # ordinary words
+    n = len(names)
+
+    def alone(m: re.Match) -> str:
+        nonlocal n
+        if m[0] not in families:
+            return m[0]
+        n += 1
+        return surrogate("family", m[0], key)
+
+    out, at = [], 0
+    for m in names:
+        out += [_CAPITALISED.sub(alone, text[at:m.start()]), _rename(m, key)]
+        at = m.end()
+    return "".join(out) + _CAPITALISED.sub(alone, text[at:]), n
+
+
 def replace_text(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     """The text with surrogates, and how many values of each kind were replaced."""
     found: dict[str, int] = {}
@@ -143,16 +168,14 @@ def replace_text(text: str, key: bytes) -> tuple[str, dict[str, int]]:
         found[kind] = found.get(kind, 0) + 1
         return m[0][:len(m[0]) - len(value)] + new
 
-    def named(m: re.Match) -> str:
-        found["name"] = found.get("name", 0) + 1
-        return _rename(m, key)
-
     # plain searches first: few texts need the patterns
     lower = text.lower()
     if _NUMBER_HINT.search(text) or any(hint in lower for hint in _SECRET_HINTS):
         text = _MARKED.sub(marked, text)
     if any(hint in text for hint in _NAME_HINTS):
-        text = _NAMED.sub(named, text)
+        text, n = _replace_names(text, key)
+        if n:
+            found["name"] = n
     return text, found
 
 

@@ -145,6 +145,14 @@ def test_surrogates_keep_type_and_distinctness():
     assert surrogates.replace_text(clean, key) == (clean, {})
 
 
+def test_surname_alone_follows_the_full_name():
+    # Made-up sentences.
+    new, found = surrogates.replace_text("Anna Weber met John May. Later Weber left, as one may. May stayed. Weberian.", b"k")
+    full, alone = re.match(r"\w+ (\w+) met \w+ \w+\. Later (\w+) left, as one may\. May stayed\. Weberian\.$", new).groups()
+    assert full == alone != "Weber" and found == {"name": 3}
+    assert surrogates.replace_text("Weber left.", b"k") == ("Weber left.", {})
+
+
 def test_surrogates_in_a_table(docs):
     out = surrogates.replace_private(docs, counts="private").collect()
     assert sorted((r.doc_id, r.text, r.source, r.word) for r in out) == sorted(made_up(), key=lambda r: r[0]) and not any(r.private for r in out)
