@@ -1,77 +1,26 @@
-"""Joins against dimension tables with a checked broadcast.
+"""Joins against reference tables.
 
-A dimension is broadcast only after a bounded count proves it small; beyond
-the bound the join shuffles on the key, and adaptive execution splits the
-partitions of hot keys (one customer can hold a large share of all orders).
-The bound is in bytes: the row limit is the byte budget divided by an
-estimate of the row width from the schema, so a key list may hold millions
-of rows while a wide dimension holds fewer.
+No side is marked for broadcast here: Spark broadcasts one whose size, by file
+statistics or as measured while the query runs, is below its threshold, and
+otherwise shuffles both and splits the partitions of hot keys (one customer can
+hold a large share of all orders).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Largest side, in estimated bytes, that is shipped whole to every task.
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-# Assumed width of values without a fixed size (text, binary, nested).
-VARIABLE_WIDTH = 32
 
-
-def row_width(schema: T.StructType) -> int:
-    """Estimated bytes per row: fixed-size types at their size, others at ``VARIABLE_WIDTH``."""
-    sizes = {T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8, T.TimestampNTZType: 8, T.IntegerType: 4,
-             T.DateType: 4, T.FloatType: 4, T.ShortType: 2, T.ByteType: 1, T.BooleanType: 1, T.DecimalType: 16}
-    return max(1, sum(sizes.get(type(f.dataType), VARIABLE_WIDTH) for f in schema.fields))
-
-
-def broadcast_row_limit(df: DataFrame) -> int:
-    return max(1, MAX_BROADCAST_BYTES // row_width(df.schema))
-
-
-# Size checks already made in this process, keyed by the plan and the exact files it reads.
-_CHECKED: dict[tuple, bool] = {}
-
-
-def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (by default from the byte budget).
-
-    The count stops after ``max_rows + 1`` rows, so a large side is not read in
-    full.  The answer is remembered for the same plan over the same files (a
-    rewritten table has new file names, so it is counted again).
-    """
-    limit = max_rows or broadcast_row_limit(df)
-    files = tuple(sorted(df.inputFiles()))
-    key = (df.semanticHash(), files, limit) if files else None
-    if key is not None and key in _CHECKED:
-        return _CHECKED[key]
-    fits = df.limit(limit + 1).count() <= limit
-    if key is not None:
-        _CHECKED[key] = fits
-    return fits
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``df`` with a broadcast hint when its size is proven under the bound, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
-
-
-def keep_matching(df: DataFrame, ref: DataFrame, key: str, ref_key: str | None = None,
-                  max_rows: int | None = None) -> DataFrame:
+def keep_matching(df: DataFrame, ref: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` exists in ``ref``; null keys never match."""
-    keys = ref.select(F.col(ref_key or key).alias(key)).where(F.col(key).isNotNull())
-    return df.join(maybe_broadcast(keys, max_rows), key, "left_semi")
+    return df.join(ref.select(key), key, "left_semi")
 
 
-def flag_matching(df: DataFrame, ref: DataFrame, key: str, flag: str, ref_key: str | None = None,
-                  max_rows: int | None = None) -> DataFrame:
+def flag_matching(df: DataFrame, ref: DataFrame, key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``key`` exists in ``ref`` (false for null keys).
 
     The keys of ``ref`` are made distinct first so the left join cannot multiply rows.
     """
-    keys = (ref.select(F.col(ref_key or key).alias(key)).where(F.col(key).isNotNull())
-            .distinct().withColumn(flag, F.lit(True)))
-    return (df.join(maybe_broadcast(keys, max_rows), key, "left")
-            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+    keys = ref.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
+    return df.join(keys, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.operators.joins import maybe_broadcast
 from lakeworks.operators.sketches import distinct_estimate, quantiles
 from lakeworks.plans.orders import live_orders
 from lakeworks.sources.tables import read_shop, read_table
@@ -25,7 +24,7 @@ def approx_distinct_customers_by_day(orders: DataFrame) -> DataFrame:
 
 
 def approx_order_total_quantiles(live: DataFrame, products: DataFrame) -> DataFrame:
-    categories = maybe_broadcast(products.select("product_id", "category"))
+    categories = products.select("product_id", "category")
     q = quantiles("order_total", [0.5, 0.9, 0.99])
     return (
         live.where(F.col("order_total").isNotNull())

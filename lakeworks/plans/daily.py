@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import calendar, days_between, parse_day, parse_timestamp
 from lakeworks.plans.bronze import load_bronze_days, loaded_days
-from lakeworks.plans.extract import extract_days
+from lakeworks.plans.extract import describe_orders, extract_days
 from lakeworks.plans.lake import Lake
 from lakeworks.plans.quality import days_to_reprocess
 from lakeworks.plans.silver import HealthCheckFailed, build_silver, check_day, read_fact
@@ -162,3 +162,15 @@ def reload_changed_days(spark: SparkSession, sources: Sources, lake: Lake, since
     build_silver(spark, lake)
     return days
 
+
+def day_drift(sources: Sources, bronze: DataFrame) -> DataFrame:
+    """Per order day: rows in ``bronze``, rows an extract would give now, and the difference.
+
+    A day with a drift has to be reloaded.  Rows without a known customer or product
+    are never extracted, so they are no drift.
+    """
+    dated = sources.orders.where(F.col("order_date").isNotNull())
+    now = describe_orders(dated, sources.customers, sources.products)
+    count = lambda df, name: df.groupBy(F.col("order_date").alias("order_day")).agg(F.count("*").alias(name))
+    counts = count(bronze, "bronze_rows").join(count(now, "source_rows"), "order_day", "full").na.fill(0)
+    return counts.withColumn("drift", F.col("source_rows") - F.col("bronze_rows"))

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import ntz_literal, on_day, parse_day
-from lakeworks.operators.joins import maybe_broadcast
 from lakeworks.plans.lake import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, RAW_ORDERS_SCHEMA, Lake
 from lakeworks.sources import storage
 
@@ -42,12 +41,16 @@ def extract_orders(orders: DataFrame, customers: DataFrame, products: DataFrame,
     repeats and status versions are kept, text is passed through unchanged.
     """
     wanted = sorted({parse_day(d) for d in days})
-    picked = orders.where(_day_filter(wanted))
+    return describe_orders(orders.where(_day_filter(wanted)), customers, products)
+
+
+def describe_orders(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """``orders`` with the columns of their customer and product; without either, an order is left out."""
     cust = customers.select("customer_id", F.col("name").alias("customer_name"), F.col("email").alias("customer_email"))
     prod = products.select("product_id", "product_name", "category")
     return (
-        picked.join(maybe_broadcast(prod), "product_id")
-        .join(maybe_broadcast(cust), "customer_id")
+        orders.join(prod, "product_id")
+        .join(cust, "customer_id")
         .select(
             "order_id", F.to_date("order_date").alias("order_date"), "customer_id", "customer_name", "customer_email",
             "product_id", "product_name", "category", "qty", "unit_price", "order_total", "status",

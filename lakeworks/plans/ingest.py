@@ -37,7 +37,6 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import ntz_literal, parse_timestamp
 from lakeworks.functions.text import escapes_root, landing_path
-from lakeworks.operators.joins import maybe_broadcast
 from lakeworks.session import shared_root
 from lakeworks.sources import storage
 
@@ -88,7 +87,7 @@ def decide(requests: DataFrame, responses: DataFrame, landed: DataFrame) -> Data
     facts = response_facts(responses)
     existing = landed.select("out_path", F.col("bytes").alias("landed_bytes"), F.lit(True).alias("pre_exists"))
     reqs = with_targets(requests)
-    joined = reqs.join(facts, _response_key(responses), "left").join(maybe_broadcast(existing), "out_path", "left")
+    joined = reqs.join(facts, _response_key(responses), "left").join(existing, "out_path", "left")
     w = Window.partitionBy("out_path").orderBy("requested_at", "request_id")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("out_path")
@@ -150,11 +149,10 @@ def _lander(root: str):
 def land_files(decisions: DataFrame, responses: DataFrame, root: str) -> DataFrame:
     """Write the final body of every path that got an OK; returns (out_path, bytes) of written files.
 
-    The (path, response) pairs to land are broadcast when their count is proven
-    small, so response bodies are read where they lie and never shuffled.
+    Only responses that a path ends up with are joined; tasks write their own bodies.
     """
     key = _response_key(responses)
-    finals = maybe_broadcast(decisions.where("final_ok").select("out_path", key))
+    finals = decisions.where("final_ok").select("out_path", key)
     bodies = responses.select(key, "body").join(finals, key).select("out_path", "body")
     return bodies.mapInPandas(_lander(root), LANDED_SCHEMA)
 

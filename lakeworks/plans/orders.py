@@ -18,7 +18,7 @@ from lakeworks.functions.dates import calendar, parse_day
 from lakeworks.functions.money import as_money, money_mean, money_sum, money_sum_or_zero
 from lakeworks.functions.text import clean_status
 from lakeworks.operators.dedup import latest_per_key
-from lakeworks.operators.joins import keep_matching, maybe_broadcast
+from lakeworks.operators.joins import keep_matching
 from lakeworks.sources.tables import read_shop, read_table
 
 # Status values of an order, after trimming and lower-casing.
@@ -49,7 +49,7 @@ def daily_revenue(live: DataFrame) -> DataFrame:
 
 
 def daily_revenue_by_category(live: DataFrame, products: DataFrame) -> DataFrame:
-    categories = maybe_broadcast(products.select("product_id", "category"))
+    categories = products.select("product_id", "category")
     return (
         live.join(categories, "product_id")
         .groupBy("order_day", "category")
@@ -172,7 +172,7 @@ def new_customers_by_day(live: DataFrame) -> DataFrame:
 
 
 def price_deviation_orders(live: DataFrame, products: DataFrame) -> DataFrame:
-    prices = maybe_broadcast(products.select("product_id", F.col("price").alias("list_price")))
+    prices = products.select("product_id", F.col("price").alias("list_price"))
     return (
         live.join(prices, "product_id")
         .where(F.col("unit_price").isNotNull() & (F.col("unit_price") != F.col("list_price")))

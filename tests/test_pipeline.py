@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from lakeworks.plans import order_lake as L
 from lakeworks.plans.bronze import bronze_partition_counts, load_bronze_days, loaded_days, read_bronze, read_bronze_day
-from lakeworks.plans.daily import PipelineFailed, Sources, backfill, reload_changed_days, run_daily
-from lakeworks.plans.extract import extract_days, read_raw_day, write_csv
+from lakeworks.plans.daily import day_drift, PipelineFailed, Sources, backfill, reload_changed_days, run_daily
+from lakeworks.plans.extract import extract_orders, extract_days, read_raw_day, write_csv
 from lakeworks.plans.lake import RAW_ORDERS_SCHEMA, Lake
 from lakeworks.plans.silver import HealthCheckFailed, build_silver, check_day, day_health, read_fact, read_silver
 from lakeworks.sources import storage
@@ -236,3 +236,11 @@ def test_catalog_extract_replaces_tables(spark, tmp_path):
     lake = Lake(str(tmp_path / "lake"))
     extract_days(spark, second.orders, second.customers, second.products, lake, [DAY])
     assert_same_rows(read_raw_day(spark, lake, DAY), L.EXTRACT_ORDERS_DAY_SQL, folder)
+
+
+def test_day_drift_counts_only_rows_an_extract_gives(spark):
+    src = made_up_shop(spark)
+    now = extract_orders(src.orders, src.customers, src.products, L.days_between(L.SPAN_START, L.SPAN_END))
+    assert now.count() and not day_drift(src, now).where("drift <> 0 OR bronze_rows <> source_rows").count()
+    gone = {r.order_day: (r.bronze_rows, r.drift) for r in day_drift(src, now.limit(0)).collect()}
+    assert gone == {r.order_date: (0, r["count"]) for r in now.groupBy("order_date").count().collect()}

@@ -67,14 +67,12 @@ def test_health_check_reads_only_its_day(spark):
     assert "PartitionFilters: [isnotnull(order_date" in scan and "2025-08-01" in scan
 
 
-def test_broadcast_bound_follows_row_width(spark):
-    from lakeworks.operators import joins
-
-    keys = spark.createDataFrame([(1,)], "id bigint")
-    wide = spark.createDataFrame([(1, "a", "b")], "id bigint, name string, email string")
-    assert joins.broadcast_row_limit(keys) > joins.broadcast_row_limit(wide)
-    assert joins.fits_broadcast(keys) and not joins.fits_broadcast(spark.range(10), max_rows=5)
-    rejected = joins.maybe_broadcast(spark.range(1000), max_rows=10)
-    accepted = joins.maybe_broadcast(spark.range(10), max_rows=10)
-    assert "ResolvedHint" not in rejected._jdf.queryExecution().logical().toString()
-    assert "broadcast" in accepted._jdf.queryExecution().logical().toString().lower()
+def test_building_a_report_starts_no_job(spark):
+    spark.sparkContext.setJobGroup("building", "no rows are read")
+    try:
+        orders.run_daily_revenue_by_category(spark, data_dir("sf0.001"))
+        started = spark.sparkContext.statusTracker().getJobIdsForGroup("building")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # reading the tables' schemas takes a job for each of them
+    assert len(started) <= 3
