@@ -2,9 +2,10 @@
 
 Every document is measured by simple text rules.  Rule failures are summed per
 host, each host's failure rate is shrunk towards the corpus by a beta prior that
-is estimated from the hosts themselves, and the verdict on the host comes back to
-its documents: where most of a host fails, a document must pass every rule, not
-only the base rules.  Only built-in column expressions are used.
+is estimated from the hosts themselves, and the host's rate comes back to its
+documents: it shifts the limits of the finer rules, stricter on hosts that fail more
+often than the corpus, more lenient on those that fail less.  The base rules are the
+same for all.  Only built-in column expressions are used.
 """
 
 from __future__ import annotations
@@ -21,8 +22,10 @@ MIN_WORDS = 20
 MAX_REPEATED = 0.30  # of the words
 MAX_SYMBOLS = 0.10  # per word character
 MAX_COPIED_LINES = 0.30  # of the lines with a word
+FEW_LINES = 2  # uncopied ones added to each text: one refrain in three lines says little
 WORD_CHARS = (2.0, 12.0)  # mean word length of ordinary text
-HOST_FAILURES = 0.5  # shrunk failure rate from which a host is strict
+MAX_SHIFT = 10.0  # by which a host's odds may divide or multiply those of a limit; no rule is ever off
+LENGTH_SHIFT = 0.125  # power of the same shift for word lengths, which vary little between texts
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -75,19 +78,29 @@ def base_failed(c: Column) -> Column:
     return (c["n_words"] < MIN_WORDS) | (100 * c["n_repeat_words"] > round(100 * MAX_REPEATED) * c["n_words"])
 
 
-def any_failed(c: Column) -> Column:
-    """Fails a base rule or one of the finer ones."""
+def any_failed(c: Column, shift: Column | None = None) -> Column:
+    """Fails a base rule or one of the finer ones.
+
+    ``shift``: the odds of a failure on the document's host against those in the corpus.
+    The odds of each limit are divided by it.
+    """
+    shift = F.lit(1.0) if shift is None else shift
     mean = c["word_chars"] / F.greatest(c["n_words"], F.lit(1))
+    narrower = F.pow(shift, F.lit(LENGTH_SHIFT))
+
+    def above(part: Column, whole: Column, limit: float) -> Column:
+        return part * (1 - limit) * shift > limit * (whole - part)  # part / (whole - part) > odds of the limit / shift
+
     return (
         base_failed(c)
-        | (c["n_symbols"] > MAX_SYMBOLS * c["word_chars"])
-        | (c["n_dup_lines"] > MAX_COPIED_LINES * c["n_lines"])
-        | ~mean.between(*WORD_CHARS)
+        | above(c["n_symbols"], c["word_chars"], MAX_SYMBOLS)
+        | above(c["n_dup_lines"], c["n_lines"] + FEW_LINES, MAX_COPIED_LINES)
+        | (mean < WORD_CHARS[0] * narrower) | (mean * narrower > WORD_CHARS[1])
     )
 
 
 def host_rates(measured: DataFrame) -> DataFrame:
-    """Per host: documents, failures and the failure rate under an empirical beta prior.
+    """Per host: documents, failures, the failure rate under an empirical beta prior, and the shift of its limits.
 
     The prior has the mean and variance of the hosts' own rates (by the method of
     moments); documents without a host belong to none.  ``measured``: host, failed.
@@ -104,10 +117,12 @@ def host_rates(measured: DataFrame) -> DataFrame:
         # variance between hosts beyond that of drawing few documents
         F.greatest(F.col("variance") - F.col("mean") * (1 - F.col("mean")) * F.col("noise"), F.lit(1e-4)).alias("between"),
     ).select("mean", F.greatest(F.col("mean") * (1 - F.col("mean")) / F.col("between") - 1, F.lit(1.0)).alias("weight"))
+    shrunk, mean = F.col("host_rate"), F.col("mean")
+    odds = (shrunk * (1 - mean) + 1e-9) / (mean * (1 - shrunk) + 1e-9)  # 1 where all or none fail
     return hosts.join(F.broadcast(spread)).select(  # one row
-        "host", "n_docs", "n_failed",
+        "host", "n_docs", "n_failed", "mean",
         ((F.col("n_failed") + F.col("mean") * F.col("weight")) / (F.col("n_docs") + F.col("weight"))).alias("host_rate"),
-    )
+    ).select("host", "n_docs", "n_failed", "host_rate", F.least(F.greatest(odds, F.lit(1 / MAX_SHIFT)), F.lit(MAX_SHIFT)).alias("shift"))
 
 
 def judge(documents: DataFrame, keep_rows: bool = True) -> DataFrame:
@@ -116,17 +131,16 @@ def judge(documents: DataFrame, keep_rows: bool = True) -> DataFrame:
     Returns ``row`` (the whole input row as a struct, or only its doc_id with
     ``keep_rows=False``), ``c`` (the counts), ``base_failed``, ``host_rate`` and
     ``kept``.  Rows are judged one by one, so repeated rows and ids are all kept
-    apart.  Null or empty text fails; a null source has no host to answer for.
+    apart.  Null or empty text fails; with a null source the limits hold unshifted.
     """
     row = F.struct(*documents.columns) if keep_rows else F.struct("doc_id")
     measured = stored(
         documents.select(row.alias("row"), F.col("source").alias("host"), rule_counts(F.col("text")).alias("c"))
         .select("row", "host", "c", base_failed(F.col("c")).alias("base_failed"), any_failed(F.col("c")).alias("failed")),
         "host-rules")
-    strict = stored(host_rates(measured).where(F.col("host_rate") > HOST_FAILURES).select("host", "host_rate"), "strict-hosts")
-    return measured.join(small_side(strict), "host", "left").select(
-        "row", "c", "base_failed", "host_rate",
-        (~F.col("base_failed") & ~(F.col("failed") & F.col("host_rate").isNotNull())).alias("kept"))
+    hosts = stored(host_rates(measured).select("host", "host_rate", "shift"), "host-rates")
+    return measured.join(small_side(hosts), "host", "left").select(
+        "row", "c", "base_failed", "host_rate", (~any_failed(F.col("c"), F.coalesce("shift", F.lit(1.0)))).alias("kept"))
 
 
 def keep_good(documents: DataFrame) -> DataFrame:

@@ -71,6 +71,15 @@ def test_strict_host_needs_every_rule(spark):
     assert kept == {100, 101, *range(200, 240)}
 
 
+def test_symbols_fail_on_ordinary_hosts_too(spark):
+    rng = random.Random(4)
+    plain = lambda: " ".join(sentence(rng, 12) for _ in range(4))
+    noisy = lambda: plain().replace(" ", " ### ")
+    rows = [(i, noisy() if i % 8 == 0 else plain(), f"host{i % 5}" if i % 3 else None, "") for i in range(160)]
+    kept = {r.doc_id for r in host_rules.keep_good(spark.createDataFrame(rows, DOCS)).collect()}
+    assert kept == {i for i in range(160) if i % 8}
+
+
 @pytest.mark.parametrize("similarity, k", [(85, 4), (80, 5), (50, 2)])
 def test_similar_classes_equal_all_pairs(docs, similarity, k):
     sets = {}
