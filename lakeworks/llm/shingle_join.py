@@ -128,8 +128,9 @@ class SetIndex:
     def search(self, query: np.ndarray, similarity: int, skip) -> Iterator[int]:
         """Sets with the needed overlap.  ``skip(i)``: i isn't wanted any more."""
         at = np.searchsorted(self.terms, query)
+        query_terms = query[at < len(self.terms)]
         at = at[at < len(self.terms)]
-        at = at[np.isin(self.terms[at], query)]
+        at = at[self.terms[at] == query_terms]  # a missing one's place is that of the next larger term
         least = needed(len(query), -(-similarity * len(query) // 100), similarity)
         if len(at) < least:
             return

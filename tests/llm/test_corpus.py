@@ -114,6 +114,28 @@ def test_large_cluster_is_searched_in_blocks(spark, monkeypatch):
     assert {r.component_id for r in got} == {0}
 
 
+def test_block_search_keeps_sets_just_below_the_threshold_apart(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK", 4)
+    rng = random.Random(6)
+    common = [f"all{i}" for i in range(80)]
+    rows, sets = [], []
+    for i in range(30):  # with 80 of 94 words in common two are linked (85 %), with 80 of 95 they aren't
+        own = [f"own{i}x{j}" for j in range(7 + i % 2)]
+        sets.append({*common, *own})
+        rows.append((i, " ".join(rng.sample(common + own, len(common + own))), "", ""))
+    linked = lambda a, b: 100 * len(a & b) >= 85 * len(a | b)
+    assert not linked(sets[0], sets[1]) and linked(sets[0], sets[2])
+    want = {i: min(j for j in range(30) if j == i or linked(sets[i], sets[j])) for i in range(30)}
+    assert set(want.values()) == {0, *range(1, 30, 2)}
+    got = shingle_join.similar_classes(spark.createDataFrame(rows, DOCS), 85, 1).collect()
+    assert {r.doc_id: r.component_id for r in got} == want
+
+
+def test_index_counts_only_terms_of_the_query():
+    index = shingle_join.SetIndex([shingle_join.np.array([5])])
+    assert list(index.search(shingle_join.np.array([3, 5]), 85, lambda i: False)) == []
+
+
 def test_phrases_found_like_plain_search(spark, docs):
     texts = {i: t for i, t, _, _ in made_up()}
     items = [("a", " ".join(texts[5].split()[:14])), ("b", texts[84]), ("c", "one two"), ("d", None), ("e", "!"), ("f", "nowhere at all"), ("a", "one")]
