@@ -40,10 +40,12 @@ _GROUP = {name: names for names in GIVEN_NAMES.values() for name in names}
 # Forms of address before a surname.
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Господин", "Госпожа")
 
+SECRET_BLOCK = 64  # characters of a secret disguised together; keeps the cost linear in its length
+
 _CAPITAL = r"[A-ZÀ-ÖØ-ÞА-ЯΑ-Ω][a-zß-öø-ÿа-яά-ώ]+"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8}",
-    "secret": r"(?i:\b(?:api[_-]?key|access[_-]?key|token|secret|password|passwd)\b\s{0,3}[:=]\s{0,3}[\"']?)(?P<secret_value>[\w+/=.~-]{8,512})",
+    "secret": r"(?i:\b(?:api[_-]?key|access[_-]?key|token|secret|password|passwd)\b\s{0,3}[:=]\s{0,3}[\"']?)(?P<secret_value>[\w+/=.~-]{8,}+)",
     "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": r"(?<![\w.])(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}|\d{13,19})(?![\w])",
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
@@ -74,6 +76,14 @@ def _ip(value: str) -> bool:
     return all(part == str(int(part)) and int(part) < 256 for part in value.split("."))
 
 
+def secret_surrogate(value: str, key: bytes) -> str:
+    """The surrogate of a secret of any length, in blocks that are each keyed by their position."""
+    plain = next((h for h in HEX if h.keys() >= set(value)), None)
+    classes = {"classes": plain} if plain else {}
+    return "".join(disguise(value[at:at + SECRET_BLOCK], Keyed(key, f"secret {at}" if at else "secret"), **classes)
+                   for at in range(0, len(value), SECRET_BLOCK))
+
+
 @lru_cache(1 << 16)
 def surrogate(kind: str, value: str, key: bytes) -> str | None:
     """The surrogate of one value; None if it only looks like the kind."""
@@ -81,9 +91,6 @@ def surrogate(kind: str, value: str, key: bytes) -> str | None:
     if kind == "email":
         name, _, top = value.lower().rpartition(".")
         return disguise(name, keyed) + "." + top  # letters in any case are one address
-    if kind == "secret":
-        plain = next((h for h in HEX if h.keys() >= set(value)), None)
-        return disguise(value, keyed, classes=plain) if plain else disguise(value, keyed)
     if kind == "account":
         body = lambda s: value[:2] + s
         return body(disguise(value[2:], keyed, lambda s: iban(body(s)))) if iban(value) else None
@@ -162,7 +169,7 @@ def replace_text(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     def marked(m: re.Match) -> str:
         kind = m.lastgroup if m.lastgroup in PATTERNS else next(k for k in PATTERNS if m[k] is not None)
         value = m["secret_value"] if kind == "secret" else m[0]
-        new = surrogate(kind, value, key)
+        new = secret_surrogate(value, key) if kind == "secret" else surrogate(kind, value, key)
         if new is None:
             return m[0]
         found[kind] = found.get(kind, 0) + 1

@@ -176,6 +176,16 @@ def test_surrogates_keep_type_and_distinctness():
     assert surrogates.replace_text(clean, key) == (clean, {})
 
 
+def test_long_secrets_are_replaced_to_their_end():
+    rng = random.Random(7)
+    value = "".join(rng.choice("abcdefghkmnprstuvwxyzABCDEFGH0123456789") for _ in range(3000))  # a made-up token
+    new, found = surrogates.replace_text(f"token={value} end", b"k")
+    made = re.fullmatch(r"token=(\w{3000}) end", new)[1]
+    assert found == {"secret": 1} and not any(value[i:i + 12] in made for i in range(len(value) - 11))
+    other = value[:-1] + ("1" if value[-1] != "1" else "2")
+    assert surrogates.replace_text(f"token={other} end", b"k")[0] != new
+
+
 def test_surname_alone_follows_the_full_name():
     # Made-up sentences.
     new, found = surrogates.replace_text("Anna Weber met John May. Later Weber left, as one may. May stayed. Weberian.", b"k")
