@@ -2,23 +2,21 @@
 
 URLs that a rule decides teach two Markov models over characters, one of allowed and
 one of blocked URLs.  A model mixes contexts of several lengths: the longer one's
-counts, smoothed with what the shorter one says.  Any other URL is judged by the
+counts, smoothed with what the shorter one says.  The counts are exact and lie in a
+table that grows with the URLs.  Any other URL is judged by the
 difference of its log-likelihoods per character, against a limit that is set on
 URLs the models haven't seen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeworks.llm import words
-from lakeworks.llm.tables import read_table
+from lakeworks.llm.tables import let, read_table, small_side, stored
 
 # Host suffix and start of the path, with the verdict.
 RULES = {
@@ -29,7 +27,6 @@ RULES = {
     ("net", "/fr/"): "block",
 }
 ORDER = 5  # characters of the longest context
-SLOTS = 1 << 17  # of hashed contexts and characters; bounds the model
 SMOOTHING = 4.0
 HELD_OUT = 5  # one URL in so many sets the limit instead of teaching
 BINS = 4000  # of the score, from -10 to 10
@@ -52,82 +49,48 @@ def rule_for(host: Column, path: Column, rules: dict[tuple[str, str], str] = RUL
     return out
 
 
-def _grams(urls: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
-    """Slots of every character with its contexts of 0 to ``ORDER`` characters (then of the contexts alone), and the rows' offsets."""
-    data, offsets = words.text_bytes(urls)
-    n = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))  # characters before, in the URL
-    context = np.zeros(len(data), np.uint64)
-    found = []
+def _grams(url: Column) -> Column:
+    """Every character with up to ``ORDER`` before it; shorter strings only stand at the start."""
+    return let(F.split(url, ""), lambda chars: F.transform(chars, lambda c, i: F.concat(
+        *[F.coalesce(F.get(chars, i - k), F.lit("")) for k in range(ORDER, 0, -1)], c)))
+
+
+def character_models(urls: DataFrame) -> DataFrame:
+    """gram and ratio: the log-likelihood ratio of allowed to blocked for each gram's last character.
+
+    ``urls``: url, n (its rows), blocked, teaches.  All grams of ``urls`` get a ratio; those with ``teaches`` count.
+    """
+    taught = lambda blocked: F.when(F.col("teaches") & (F.col("blocked") == blocked), F.col("n")).otherwise(0)
+    grams = stored(
+        urls.select(F.explode(_grams(F.col("url"))).alias("gram"), taught(False).alias("allowed"), taught(True).alias("blocked"))
+        .groupBy("gram").agg(F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked")), "url-grams")
+    same_context = Window.partitionBy(F.expr("left(gram, length(gram) - 1)"))  # a row for each next character
+    shorter = None
     for k in range(ORDER + 1):
-        if k:
-            before = np.concatenate([np.zeros(min(k, len(data)), np.uint8), data[:-k]]).astype(np.uint64)
-            context = words.mix(context + np.where(n >= k, before, 0).astype(np.uint64) + np.uint64(257 * k))
-        found.append((words.mix(context + data + np.uint64(1 << 20)) % SLOTS).astype(np.int64))
-        found.append((words.mix(context + np.uint64(1 << 40)) % SLOTS).astype(np.int64))
-    return found, offsets
-
-
-class CharacterModels:
-    """Counts of allowed (0) and blocked (1) URLs by context length and slot."""
-
-    def __init__(self, counts: np.ndarray):
-        self.counts = counts
-
-    def score(self, urls: pa.Array) -> np.ndarray:
-        """Mean log-likelihood ratio of allowed to blocked, per byte; 0 for an empty URL."""
-        grams, offsets = _grams(urls)
-        logs = []
-        for model in self.counts:
-            p = np.full(int(offsets[-1]), 1 / 256)
-            for k in range(ORDER + 1):
-                p = (model[2 * k][grams[2 * k]] + SMOOTHING * p) / (model[2 * k + 1][grams[2 * k + 1]] + SMOOTHING)
-            logs.append(np.log(p))
-        total = np.concatenate([[0.0], np.cumsum(logs[0] - logs[1])])
-        return (total[offsets[1:]] - total[offsets[:-1]]) / np.maximum(np.diff(offsets), 1)
-
-
-def train(labelled: DataFrame) -> CharacterModels:
-    """Models of ``labelled`` (url, blocked); all of its rows count, the size of the result doesn't grow with them."""
-    shape = (2, 2 * (ORDER + 1), SLOTS)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape, np.int64)
-        for batch in batches:
-            blocked = batch.column("blocked").to_numpy(zero_copy_only=False)
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
-                grams, offsets = _grams(part.column("url"))
-                of = np.repeat(blocked[at:at + 2000].astype(np.int64), np.diff(offsets))
-                for k, slots in enumerate(grams):
-                    total[:, k] += np.bincount(of * SLOTS + slots, minlength=2 * SLOTS).reshape(2, SLOTS)
-        slot = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(total.ravel()[slot])], ["slot", "n"])
-
-    found = labelled.select("url", "blocked").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(shape, np.float32)
-    counts.ravel()[found.column("slot").to_numpy()] = found.column("n").to_numpy()
-    return CharacterModels(counts)
-
-
-def scored(urls: DataFrame, models: CharacterModels) -> DataFrame:
-    """``urls`` with a last column ``score``."""
-    shared = urls.sparkSession.sparkContext.broadcast(models)  # of fixed size
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(shared.value.score(part.column("url")))],
-                                                 [*part.schema.names, "score"])
-
-    return urls.mapInArrow(score, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in urls.schema) + ", score double")
+        level = grams.groupBy(F.expr(f"right(gram, {k + 1})").alias("gram")).agg(
+            F.sum("allowed").alias("allowed"), F.sum("blocked").alias("blocked"))
+        level = level.select("*", *[F.sum(c).over(same_context).alias(f"all_{c}") for c in ("allowed", "blocked")])
+        if shorter is None:
+            level = level.select("*", F.lit(1 / 256).alias("p_allowed"), F.lit(1 / 256).alias("p_blocked"))
+        else:
+            level = level.withColumn("end", F.expr(f"right(gram, {k})")).join(shorter.withColumnRenamed("gram", "end"), "end")
+        shorter = level.select("gram", *[
+            ((F.col(c) + SMOOTHING * F.col(f"p_{c}")) / (F.col(f"all_{c}") + SMOOTHING)).alias(f"p_{c}") for c in ("allowed", "blocked")])
+    return stored(shorter.select("gram", (F.log("p_allowed") - F.log("p_blocked")).alias("ratio")), "url-models")
+
+
+def scored(urls: DataFrame, models: DataFrame) -> DataFrame:
+    """url, n, blocked, teaches and ``score``, the mean ratio of its characters, of different ``urls``."""
+    keys = ["url", "n", "blocked", "teaches"]
+    return urls.select(*keys, F.explode(_grams(F.col("url"))).alias("gram")).join(small_side(models), "gram").groupBy(*keys).agg(
+        F.avg("ratio").alias("score"))
 
 
 def limit_of(held_out: DataFrame) -> float:
-    """The score from which a URL is allowed: the one that gets most of either kind right in ``held_out`` (score, blocked)."""
+    """The score from which a URL is allowed: the one that gets most of either kind right in ``held_out`` (score, blocked, n)."""
     share = F.least(F.greatest(F.floor((F.col("score") + 10) * BINS / 20), F.lit(0)), F.lit(BINS - 1)).cast("int")
     counts = np.zeros((2, BINS))
-    for row in held_out.groupBy("blocked", share.alias("bin")).count().collect():  # 2 * BINS at most
+    for row in held_out.groupBy("blocked", share.alias("bin")).agg(F.sum("n").alias("count")).collect():  # 2 * BINS at most
         counts[int(row["blocked"]), row["bin"]] = row["count"]
     if not counts.sum(axis=1).all():
         return 0.0
@@ -144,19 +107,24 @@ def judge_urls(pages: DataFrame, rules: dict[tuple[str, str], str] = RULES) -> D
     empty url scores 0; it is allowed if the limit is 0 or less.  Without any blocked
     or any allowed URL among the ruled ones, the limit is 0.
     """
-    host, path = host_of(F.col("url")), path_of(F.col("url"))
     blocked = F.lit(None).cast("boolean")
-    rule = rule_for(F.col("host"), F.col("path"), rules)
     for (suffix, start), verdict in rules.items():
         blocked = F.when(F.col("rule") == suffix + start, F.lit(verdict == "block")).otherwise(blocked)
-    ruled = pages.select("page_id", "url", host.alias("host"), path.alias("path")).withColumn("rule", rule).withColumn("blocked", blocked)
+
+    def ruled(urls: DataFrame) -> DataFrame:
+        parts = urls.select("*", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
+        return parts.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules)).withColumn("blocked", blocked)
+
     held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
-    known = ruled.where("blocked IS NOT NULL").select("url", "blocked")
-    models = train(known.where(~held_out))
-    limit = limit_of(scored(known.where(held_out), models))
-    return scored(ruled, models).select(
+    urls = stored(
+        ruled(pages.where("url <> ''").groupBy("url").agg(F.count("*").alias("n")))
+        .select("url", "n", "blocked", (F.col("blocked").isNotNull() & ~held_out).alias("teaches")), "urls")
+    scores = stored(scored(urls, character_models(urls)), "url-scores")
+    limit = limit_of(scores.where("blocked IS NOT NULL AND NOT teaches"))
+    score = F.coalesce("score", F.lit(0.0))
+    return ruled(pages.select("page_id", "url")).join(scores.select("url", "score"), "url", "left").select(
         "page_id", "host", "path", "rule",
-        F.when(F.coalesce("blocked", F.col("score") < limit), "block").otherwise("allow").alias("verdict"), "score")
+        F.when(F.coalesce("blocked", score < limit), "block").otherwise("allow").alias("verdict"), score.alias("score"))
 
 
 def run_judge_urls(spark: SparkSession, data_dir: str) -> DataFrame:

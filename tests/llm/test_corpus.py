@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -292,6 +293,32 @@ def test_url_rules_and_model(spark):
     assert (got[605].verdict, got[606].verdict) == ("block", "allow")
 
 
+def test_url_scores_use_exact_counts(spark):
+    rng = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz0123456789"
+    urls = ["http://a." + ("com/" if i % 2 else "net/fr/") + "".join(rng.choice(letters) for _ in range(40)) for i in range(4000)]
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    held_out = {r.page_id for r in table.where(F.pmod(F.xxhash64("url"), F.lit(url_filter.HELD_OUT)) == 0).collect()}
+    counts = {False: Counter(), True: Counter()}
+    for i, url in enumerate(urls):
+        for at in range(len(url) if i not in held_out else 0):
+            for k in range(url_filter.ORDER + 1):
+                before = url[max(0, at - k):at]
+                counts[i % 2 == 0].update([(k, before, url[at]), (k, before)])
+
+    def chance(of, url, at):
+        p = 1 / 256
+        for k in range(url_filter.ORDER + 1):
+            before = url[max(0, at - k):at]
+            p = (of[k, before, url[at]] + url_filter.SMOOTHING * p) / (of[k, before] + url_filter.SMOOTHING)
+        return p
+
+    got = {r.page_id: r.score for r in url_filter.judge_urls(table).collect()}
+    for i in range(0, 4000, 97):
+        ratios = [math.log(chance(counts[False], urls[i], at) / chance(counts[True], urls[i], at)) for at in range(len(urls[i]))]
+        assert got[i] == pytest.approx(sum(ratios) / len(ratios), abs=1e-9)
+
+
 # Pages with layouts that the model hasn't been taught.
 HELD_OUT = """<body><nav><a href=x>Home</a></nav><div class="cookie notice">Cookies are used on this site, as everywhere.</div><article><h1>T &amp; U</h1>
 <p>First  part<br>goes <b>on</b> here.</p><script>var t="</p><p>no";</script><!-- <p>no</p> --><p>Second part, &eacute;.</article>
