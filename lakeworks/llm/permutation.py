@@ -20,6 +20,7 @@ ROUNDS = 6
 _CLASSES = [
     "0123456789",
     "aeiou", "bcdfghjklmnpqrstvwxyz", "áéíóúàèìòùâêîôûäëïöü", "çñß",
+    "āăąēėęěīįōőūůűųåãõæøý", "ćčďđğģķļľłńņňřśşšţťźżž",
     "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ",
     "αεηιουω", "βγδζθκλμνξπρστφχψ",
 ]

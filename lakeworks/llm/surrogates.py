@@ -20,29 +20,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, MapType, StringType, StructType
 
+from lakeworks.llm.given_names import GIVEN_NAMES
 from lakeworks.llm.permutation import HEX, Keyed, another, disguise
 from lakeworks.llm.tables import read_table
 
 KEY = "corpus-surrogates"  # set a secret one for data that leaves the house
 
-# Common given names by gender and script.
-GIVEN_NAMES = {
-    ("female", "latin"): ("Anna", "Maria", "Emma", "Laura", "Julia", "Sarah", "Sophie", "Claire", "Elena", "Lucia", "Carmen",
-                          "Ingrid", "Helen", "Alice", "Mary", "Linda", "Susan", "Karen", "Emily", "Jane"),
-    ("male", "latin"): ("John", "James", "Robert", "Michael", "William", "David", "Thomas", "Peter", "Paul", "Daniel", "Carlos",
-                        "Pablo", "Pierre", "Jean", "Hans", "Klaus", "Stefan", "Luis", "Henry", "George"),
-    ("female", "cyrillic"): ("Анна", "Мария", "Елена", "Ольга", "Наталья", "Ирина", "Татьяна", "Светлана"),
-    ("male", "cyrillic"): ("Иван", "Сергей", "Алексей", "Дмитрий", "Андрей", "Николай", "Михаил", "Павел"),
-    ("female", "greek"): ("Μαρία", "Ελένη", "Κατερίνα", "Σοφία", "Άννα", "Γεωργία"),
-    ("male", "greek"): ("Γιώργος", "Δημήτρης", "Νίκος", "Κώστας", "Παύλος", "Ανδρέας"),
-}
 _GROUP = {name: names for names in GIVEN_NAMES.values() for name in names}
 # Forms of address before a surname.
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Господин", "Госпожа")
 
 SECRET_BLOCK = 64  # characters of a secret disguised together; keeps the cost linear in its length
 
-_CAPITAL = r"[A-ZÀ-ÖØ-ÞА-ЯΑ-Ω][a-zß-öø-ÿа-яά-ώ]+"
+_LETTERS = [chr(c) for c in (*range(0x41, 0x530), *range(0x1E00, 0x2000))]  # Latin, Greek and Cyrillic ones
+_UPPER, _LOWER = ("".join(filter(case, _LETTERS)) for case in (str.isupper, str.islower))
+# A capitalised word, also with an apostrophe or capitals inside: O'Brien, McDonald.
+_CAPITAL = rf"(?:[{_UPPER}]['’])?[{_UPPER}][{_LOWER}]+(?:['’]?[{_UPPER}][{_LOWER}]+)*"
+# Small words inside surnames.
+_PARTICLES = r"(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|el|al|bin|ibn|ter|zu) ){0,3}"
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8}",
     "secret": r"(?i:\b(?:api[_-]?key|access[_-]?key|token|secret|password|passwd)\b\s{0,3}[:=]\s{0,3}[\"']?)(?P<secret_value>[\w+/=.~-]{8,}+)",
@@ -53,11 +48,23 @@ PATTERNS = {
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
 }
 _MARKED = re.compile("|".join(f"(?P<{kind}>{p.replace(chr(92) + '1', '(?P=gap)').replace('([ -]?)', '(?P<gap>[ -]?)')})" for kind, p in PATTERNS.items()))
+
+
+def _any_of(names: list[str]) -> str:
+    """A pattern for any of ``names``, the longest first, that reads common beginnings once."""
+    by_first: dict[str, list[str]] = {}
+    for name in names:
+        by_first.setdefault(name[:1], []).append(name[1:])
+    end = by_first.pop("", None)
+    rest = "|".join(re.escape(first) + _any_of(ends) for first, ends in by_first.items())
+    return (f"(?:{rest})" + ("?" if end else "")) if rest else ""
+
+
+_GIVEN = _any_of(list(_GROUP))
 _NAMED = re.compile(
-    rf"\b(?:(?P<given>{'|'.join(_GROUP)})(?P<last>(?: {_CAPITAL}){{1,2}})\b"
-    rf"|(?:{'|'.join(TITLES)})\.? (?P<known>{'|'.join(_GROUP)}\b)?(?P<surname> ?{_CAPITAL}(?:[ -]{_CAPITAL})?)\b)")
+    rf"\b(?:(?P<given>{_GIVEN})(?P<last>(?:[ -]{_GIVEN}(?= ))?(?: [{_UPPER}]\.){{0,2}}(?: {_PARTICLES}{_CAPITAL}(?:-{_CAPITAL})?){{1,2}})\b"
+    rf"|(?:{'|'.join(TITLES)})\.? (?P<known>{_GIVEN}\b)?(?P<surname> ?{_PARTICLES}{_CAPITAL}(?:[ -]{_CAPITAL})?)\b)")
 _CAPITALISED = re.compile(rf"\b{_CAPITAL}\b")
-_NAME_HINTS = (*_GROUP, *TITLES)
 _SECRET_HINTS = ("key", "token", "secret", "passw")
 _NUMBER_HINT = re.compile(r"[@\d]")
 
@@ -131,7 +138,7 @@ def _rename(m: re.Match, key: bytes) -> str:
     if given:
         new["given" if m["given"] else "known"] = another(given, _GROUP[given], key, "given")
     new["last" if m["last"] else "surname"] = "".join(
-        surrogate("family", part, key) if part.strip(" -") else part for part in re.split(r"([ -])", family))
+        surrogate("family", part, key) if part.strip(" -") and not part.islower() else part for part in re.split(r"([ -])", family))
     out, at = [], m.start()
     for group in sorted(new, key=m.start):
         out += [m.string[at:m.start(group)], new[group]]
@@ -144,7 +151,7 @@ def _replace_names(text: str, key: bytes) -> tuple[str, int]:
     names = list(_NAMED.finditer(text))
     if not names:
         return text, 0
-    families = {part for m in names for part in re.split(r"[ -]", m["last"] or m["surname"]) if part}
+    families = {part for m in names for part in re.split(r"[ -]", m["last"] or m["surname"]) if part and not part.islower()}
     families -= {word.capitalize() for word in re.findall(r"\b[^\W\d_]+\b", text) if word.islower()}  # ordinary words
     n = len(names)
 
@@ -179,10 +186,9 @@ def replace_text(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     lower = text.lower()
     if _NUMBER_HINT.search(text) or any(hint in lower for hint in _SECRET_HINTS):
         text = _MARKED.sub(marked, text)
-    if any(hint in text for hint in _NAME_HINTS):
-        text, n = _replace_names(text, key)
-        if n:
-            found["name"] = n
+    text, n = _replace_names(text, key)
+    if n:
+        found["name"] = n
     return text, found
 
 

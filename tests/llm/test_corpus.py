@@ -187,6 +187,24 @@ def test_long_secrets_are_replaced_to_their_end():
     assert surrogates.replace_text(f"token={other} end", b"k")[0] != new
 
 
+# Made-up people; the last ones have given names that aren't listed.
+PEOPLE = """Jennifer Miller|Ahmed Khan|John McDonald|John O'Brien|Siobhan O’Neill|Łukasz Wiśniewski|Jiří Dvořák
+Priya Raghunathan|Kwame Mensah|Hiroshi Tanabe|Anna-Maria Weber|Peter F. Hartmann|Maria de la Cruz|Emily Smith-Jones|Zeynep Yıldız
+Екатерина Соколова|Артём Кузнецов|Γιάννης Παπαδάκης|Chiara D'Angelo|Robert DeVito|Björn Åkesson|Fatima al Rashidi|Noah Fitzgerald
+Ludwig van Houten|Xanthippe Lorne|Thorgal Brandt|Quillon Reeve""".replace("\n", "|").split("|")
+
+
+def test_recall_of_names():
+    missed = []
+    for person in PEOPLE:
+        new, found = surrogates.replace_text(f"Yesterday {person} signed the paper.", b"k")
+        if found != {"name": 1} or person.split()[-1] in new or person.split()[0] in new:
+            missed.append(person)
+    assert missed == PEOPLE[-4:]
+    for clean in ("The New York Times wrote about it.", "Annapolis Harbour and Johnson Street are closed.", "Die Neue Zeitung schrieb es."):
+        assert surrogates.replace_text(clean, b"k") == (clean, {})
+
+
 def test_surname_alone_follows_the_full_name():
     # Made-up sentences.
     new, found = surrogates.replace_text("Anna Weber met John May. Later Weber left, as one may. May stayed. Weberian.", b"k")
