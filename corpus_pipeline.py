@@ -37,7 +37,7 @@ def replace_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack the remaining documents into sequences."""
-    return packing.pack(docs)
+    return packing.pack(docs, deduplicated=True)
 
 
 STAGES = [

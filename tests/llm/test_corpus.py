@@ -231,6 +231,14 @@ def test_packing_round_trip_and_constraints(docs):
     assert {i: "".join(t for _, t in sorted(p)) for i, p in parts.items()} == {i: t for i, t, _, _ in made_up() if t and t.strip()}
 
 
+def test_near_copies_are_packed_apart(spark):
+    rng = random.Random(9)
+    text = " ".join(sentence(rng, 12) for _ in range(8))
+    rows = [(i, f"{text} changed{i}", f"site{i}", "") for i in range(4)]
+    packed = packing.pack(spark.createDataFrame(rows, DOCS).coalesce(1), 1000).collect()
+    assert sorted(len(r.pieces) for r in packed) == [1, 1, 1, 1]
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     bins = packing.Bins(10)
     for piece, (size, source, cluster) in enumerate([(7, 1, 1), (6, 2, 2), (3, 1, 4), (3, 4, 1)]):
