@@ -161,11 +161,12 @@ def remove_repeated(documents: DataFrame) -> DataFrame:
     pieces = stored(texts.mapInArrow(cut, "k1 long, k2 long, start long, n long, bytes_before long, anchor long, hash long"), "pieces")
     again = (pieces.groupBy("anchor").agg(F.count("*").alias("c"), F.min("hash").alias("least"), F.max("hash").alias("most"))
              .where("c > 1").select("anchor", (F.col("least") != F.col("most")).alias("mixed")))
-    again = stored(pieces.join(again, "anchor"), "repeated-anchors")
+    # Stored first: a frequent anchor's pieces can then be dealt out to several tasks of the join.
+    again = stored(pieces.join(stored(again, "anchor-counts"), "anchor"), "repeated-anchors")
 
     different = stored(again.where("mixed").groupBy("anchor", "hash").agg(
         F.count("*").alias("times"), F.min(F.struct(*keys, "start", "n", "bytes_before")).alias("p")).select("anchor", "hash", "times", "p.*"), "different-pieces")
-    crowded = different.groupBy("anchor").count().where(F.col("count") > GROUP).select("anchor", F.lit(True).alias("crowded"))
+    crowded = stored(different.groupBy("anchor").count().where(F.col("count") > GROUP).select("anchor", F.lit(True).alias("crowded")), "crowded-anchors")
     wanted = different.join(crowded, "anchor", "left").groupBy(*keys).agg(
         F.collect_list(F.struct("start", "n", "bytes_before", "anchor", "hash", "times", "crowded")).alias("wanted"))  # of one text
 
