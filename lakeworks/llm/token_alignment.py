@@ -101,7 +101,9 @@ class Aligner:
     def __init__(self, byte_level: bytes, pieces: bytes):
         self.first, self.second = ByteLevel(byte_level), Pieces(pieces)
         self._sizes = [np.array([len(t) for t in v.bytes]) for v in (self.first, self.second)]
-        self.labels = [[str(i) for i in range(len(v.bytes))] for v in (self.first, self.second)]
+        self._labels = [f"{i}{after}" for i in range(len(self.first.bytes)) for after in ",|"]
+        self._second_labels = len(self._labels)
+        self._labels += [f"{i}{after}" for i in range(len(self.second.bytes)) for after in ",;"]
         ids = {t: i for i, t in enumerate(self.second.bytes) if t and self.second.single[i]}
         ids |= {t: i for i, t in enumerate(self.second.bytes) if t and not self.second.single[i]}
         self.same = np.array([ids.get(t, -1) for t in self.first.bytes])  # B's id for the bytes of each A id
@@ -115,21 +117,24 @@ class Aligner:
         if b"".join(map(self.first.bytes.__getitem__, a)) != data or b"".join(map(self.second.bytes.__getitem__, b)) != data:
             return NOTHING
         a, b = np.array(a), np.array(b)
-        a_ends, b_ends = np.cumsum(self._sizes[0][a]), np.cumsum(self._sizes[1][b])
-        ends = np.union1d(a_ends, b_ends)  # every link ends where one of its tokens does
-        at, bt = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
-        both = a_ends[at] == b_ends[bt]
-        return Alignment(a, b, at[both] + 1, bt[both] + 1, np.stack([at, bt]))
+        cuts = np.zeros(len(data) + 1, np.uint8)  # at each byte: whether a token of either side ends there
+        cuts[np.cumsum(self._sizes[0][a])] = 1
+        cuts[np.cumsum(self._sizes[1][b])] |= 2
+        cuts = cuts[np.flatnonzero(cuts)]  # every link ends where one of its tokens does
+        a_upto, b_upto = np.cumsum(cuts & 1, dtype=np.int64), np.cumsum(cuts >> 1, dtype=np.int64)
+        both = cuts == 3
+        return Alignment(a, b, a_upto[both], b_upto[both], np.stack([a_upto - (cuts & 1), b_upto - (cuts >> 1)]))
 
     def groups(self, found: Alignment) -> str:
         """``a1,a2|b1;a3|b2,b3``: the ids of each group."""
-        a = [self.labels[0][i] for i in found.a.tolist()]
-        b = [self.labels[1][i] for i in found.b.tolist()]
-        out, i, k = [], 0, 0
-        for j, m in zip(found.a_upto.tolist(), found.b_upto.tolist()):
-            out.append(f"{a[i] if j == i + 1 else ','.join(a[i:j])}|{b[k] if m == k + 1 else ','.join(b[k:m])}")
-            i, k = j, m
-        return ";".join(out)
+        a_before, b_before = np.append(0, found.a_upto), np.append(0, found.b_upto)
+        labels = np.empty(len(found.a) + len(found.b), np.int64)
+        a, b = 2 * found.a, 2 * found.b + self._second_labels
+        a[found.a_upto - 1] += 1  # the last of its group
+        b[found.b_upto - 1] += 1
+        labels[np.arange(len(a)) + np.repeat(b_before[:-1], np.diff(a_before))] = a
+        labels[np.arange(len(b)) + np.repeat(found.a_upto, np.diff(b_before))] = b
+        return "".join(map(self._labels.__getitem__, labels.tolist()))[:-1]
 
 
 @lru_cache(1)
