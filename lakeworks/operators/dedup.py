@@ -11,15 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str | list[str], version: str) -> DataFrame:
-    """One row per key: the row with the largest version; copies collapse to one.
+def latest_per_key(df: DataFrame, key: str | list[str], *version: str) -> DataFrame:
+    """One row per key: the row with the largest version (one column or more); copies collapse to one.
 
     Planned as ``row_number() = 1`` over a window on the key.  Spark inserts a
     partial window-group limit before the shuffle, so each task sends at most
     one row per key; the key itself is spread evenly by hashing.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(F.col(version).desc_nulls_last())
+    w = Window.partitionBy(*keys).orderBy(*[F.col(v).desc_nulls_last() for v in version])
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 

@@ -13,23 +13,24 @@ per landing path:
   code (or no answer) is ``FAIL`` and lands nothing.
 
 These rules need only running flags over the requests of one path, so they
-are computed with window functions over request metadata (frames that grow
-row by row or cover the whole path, each linear in the path's requests);
-bodies are joined
-only for the file each path finally holds, and are written by executor tasks
-(temporary name, then rename).  A file name longer than file systems allow
-is stored under a shortened, hash-suffixed name; the manifest keeps the
-requested path.  The network is a table of responses: either one row per URL
-(``url, status_code, body``), or one row per request that was fetched
-(``request_id, status_code, body``), as :func:`fetch_needed` makes it.
-:func:`ingest_over_http` works from the requests alone.
+are computed with window functions over request metadata and the responses'
+codes, sizes and checksums.  Bodies are read only for the file each path finally
+holds, and go to a :class:`~lakeworks.sources.landing.LandingStore`, which keeps
+them by their exact path.
+
+Responses come from a table with one row per URL (:func:`ingest`), or from the
+network (:func:`ingest_over_http`).  Every answer from the network is logged before
+anything else happens to it: a task or a run that is started again goes on with
+the answers it already has.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -39,19 +40,17 @@ from lakeworks.functions.dates import ntz_literal, parse_timestamp
 from lakeworks.functions.text import escapes_root, landing_path
 from lakeworks.session import shared_root
 from lakeworks.sources import storage
+from lakeworks.sources.landing import LandingStore
 
 SOURCE_TYPE = "http-file"
 MANIFEST_COLUMNS = ["request_id", "run_ts", "source_type", "source_id", "input_url", "out_path", "rows", "bytes",
                     "checksum", "status", "note"]
 MANIFEST_SCHEMA = ("request_id bigint, run_ts timestamp_ntz, source_type string, source_id string, input_url string, "
                    "out_path string, rows bigint, bytes bigint, checksum string, status string, note string, run_id string")
-LANDED_SCHEMA = "out_path string, bytes bigint"
-RESPONSE_SCHEMA = "request_id bigint, status_code int, body binary"
+FETCHED_SCHEMA = "request_id bigint, status_code int, body_bytes bigint, sha256 string"
 FETCH_TIMEOUT_SECONDS = 30
-# Folder below the landing root recording, per run, the files it wrote.
-RUNS_DIR = "_runs"
-# Folder below the landing root with each run's responses as they came.
-RESPONSES_DIR = "_responses"
+# Folder below the landing root with each run's answers from the network, one file per GET.
+FETCHED_DIR = "_fetched"
 
 
 class IngestFailed(RuntimeError):
@@ -71,23 +70,22 @@ def with_targets(requests: DataFrame) -> DataFrame:
     )
 
 
-def _response_key(responses: DataFrame) -> str:
-    return "request_id" if "request_id" in responses.columns else "url"
-
-
 def response_facts(responses: DataFrame) -> DataFrame:
-    """Per response: status code, body size and SHA-256 (64 lower-case hex digits), computed once per body."""
+    """Per URL: status code, body size and SHA-256 (64 lower-case hex digits), computed once per body."""
     return responses.select(
-        _response_key(responses), "status_code", F.octet_length("body").cast("bigint").alias("body_bytes"), F.sha2("body", 256).alias("sha256")
+        "url", "status_code", F.octet_length("body").cast("bigint").alias("body_bytes"), F.sha2("body", 256).alias("sha256")
     )
 
 
-def decide(requests: DataFrame, responses: DataFrame, landed: DataFrame) -> DataFrame:
-    """Outcome of every request (status, bytes, checksum, note) and whether it is its path's final OK."""
-    facts = response_facts(responses)
+def decide(requests: DataFrame, facts: DataFrame, landed: DataFrame) -> DataFrame:
+    """Outcome of every request (status, bytes, checksum, note) and whether it is its path's final OK.
+
+    ``facts`` has status_code, body_bytes and sha256 per url, or per request_id where each request got its own answer.
+    """
+    key = "request_id" if "request_id" in facts.columns else "url"
     existing = landed.select("out_path", F.col("bytes").alias("landed_bytes"), F.lit(True).alias("pre_exists"))
     reqs = with_targets(requests)
-    joined = reqs.join(facts, _response_key(responses), "left").join(existing, "out_path", "left")
+    joined = reqs.join(facts, key, "left").join(existing, "out_path", "left")
     w = Window.partitionBy("out_path").orderBy("requested_at", "request_id")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("out_path")
@@ -134,29 +132,6 @@ def manifest_rows(decisions: DataFrame, run_ts: dt.datetime) -> DataFrame:
     )
 
 
-def _lander(root: str):
-    def land(batches):
-        for pdf in batches:
-            written = []
-            for path, body in zip(pdf["out_path"], pdf["body"]):
-                storage.write_bytes_atomic(storage.join(root, storage.stored_path(path)), bytes(body))
-                written.append(len(body))
-            yield pd.DataFrame({"out_path": pdf["out_path"], "bytes": pd.Series(written, dtype="int64")})
-
-    return land
-
-
-def land_files(decisions: DataFrame, responses: DataFrame, root: str) -> DataFrame:
-    """Write the final body of every path that got an OK; returns (out_path, bytes) of written files.
-
-    Only responses that a path ends up with are joined; tasks write their own bodies.
-    """
-    key = _response_key(responses)
-    finals = decisions.where("final_ok").select("out_path", key)
-    bodies = responses.select(key, "body").join(finals, key).select("out_path", "body")
-    return bodies.mapInPandas(_lander(root), LANDED_SCHEMA)
-
-
 def read_manifest(spark: SparkSession, manifest: str, run_id: str) -> DataFrame:
     """The manifest rows of one run; only that run's files are read."""
     rows = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest)
@@ -166,32 +141,41 @@ def read_manifest(spark: SparkSession, manifest: str, run_id: str) -> DataFrame:
 class IngestRun:
     """What one ingestion run did: its manifest rows and the files it landed."""
 
-    def __init__(self, rows: DataFrame, landed: DataFrame):
+    def __init__(self, rows: DataFrame, landed: DataFrame, fetched: DataFrame | None = None):
         self.rows = rows
         self.landed = landed
+        self.fetched = fetched
 
 
 def ingest(spark: SparkSession, requests: DataFrame, responses: DataFrame, landed: DataFrame, root: str,
            manifest: str, run_ts, raise_on_failure: bool = True, run_id: str | None = None) -> IngestRun:
     """Run one ingestion: land files under ``root``, append manifest rows to ``manifest``.
 
-    ``landed`` lists the files already present (out_path, bytes).  The
-    decisions are checkpointed once (to the shared checkpoint folder), so
-    landing and the manifest see the same outcomes and no URL is read twice.
-    With failures and ``raise_on_failure``, raises :class:`IngestFailed`
-    after the manifest is written.
+    ``responses`` stands for the network (url, status_code, body); ``landed`` lists
+    the files already present (out_path, bytes).  The decisions are checkpointed
+    once (to the shared checkpoint folder), so landing and the manifest see the
+    same outcomes.  With failures and ``raise_on_failure``, raises
+    :class:`IngestFailed` after the manifest is written.
     """
+    def bodies(files: DataFrame) -> DataFrame:
+        return responses.select("url", "body").join(files.select("url", "sha256"), "url")
+
+    return _land_and_log(spark, requests, response_facts(responses), bodies, landed, root, manifest, run_ts, raise_on_failure,
+                         run_id or f"run-{uuid.uuid4().hex}")
+
+
+def _land_and_log(spark: SparkSession, requests: DataFrame, facts: DataFrame, bodies: Callable[[DataFrame], DataFrame], landed: DataFrame,
+                  root: str, manifest: str, run_ts, raise_on_failure: bool, run_id: str) -> IngestRun:
     ts = parse_timestamp(run_ts)
     shared_root(spark)
-    run_id = run_id or f"run-{uuid.uuid4().hex}"
-    decisions = decide(requests, responses, landed).checkpoint(eager=True)
-    land_files(decisions, responses, root).write.mode("overwrite").parquet(storage.join(root, RUNS_DIR, run_id))
+    decisions = decide(requests, facts, landed).checkpoint(eager=True)
+    files = decisions.where("final_ok").select("out_path", "bytes", F.col("checksum").alias("sha256"), "request_id", "url")
+    LandingStore(root).add(files, bodies, run_id, ts)
     manifest_rows(decisions, ts).withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(manifest)
     rows = read_manifest(spark, manifest, run_id)
-    files = decisions.where("final_ok").select("out_path", "bytes", F.col("checksum").alias("sha256"))
     if raise_on_failure and rows.where(F.col("status") == "FAIL").limit(1).count():
         raise IngestFailed("some requests failed; see the manifest", rows)
-    return IngestRun(rows, files)
+    return IngestRun(rows, files.select("out_path", "bytes", "sha256"))
 
 
 def landed_after(landed: DataFrame, run: IngestRun) -> DataFrame:
@@ -201,46 +185,81 @@ def landed_after(landed: DataFrame, run: IngestRun) -> DataFrame:
     return old.unionByName(run.landed)
 
 
-def fetch_needed(requests: DataFrame, landed: DataFrame, fetch: Callable[[str], tuple[int, bytes]] | None = None) -> DataFrame:
-    """Responses (request_id, status_code, body) of the requests that have to be fetched, got on the executors.
+def fetch_needed(requests: DataFrame, landed: DataFrame, log: str, fetch: Callable[[str], tuple[int, bytes]] | None = None) -> DataFrame:
+    """Fetch what has to be fetched, on the executors; one row of status code, size and checksum per GET.
 
     The requests of a landing path act one after another: one is fetched if it is
     forced or if its file is neither landed nor fetched successfully before it.
-    ``fetch(url) -> (status_code, body)`` is called once for each of them; by default
-    it is an HTTP GET with a 30 s timeout.  A URL that can't be reached gets a row
-    without a status code.  Evaluate the result once only: write it down.
+    ``fetch(url) -> (status_code, body)`` is by default an HTTP GET with a 30 s
+    timeout; a URL that can't be reached gets no status code.  Each answer is
+    written to the folder ``log`` first, and a request that has one there is not
+    fetched again: evaluating the result twice, or after a lost executor, repeats
+    no GET but one that was still under way.  No task holds more than one body.
     """
     get = fetch or _http_get
 
-    def run(path: pd.DataFrame) -> pd.DataFrame:
-        exists, got = bool(path["landed"].iloc[0]), []
-        for r in path.sort_values(["requested_at", "request_id"]).itertuples():
-            if exists and not r.force:
-                continue
-            try:
-                code, body = get(r.url)
-            except Exception:  # unreachable, timed out or refused
-                code, body = None, None
-            exists = exists or code == 200
-            got.append((r.request_id, code, body))
-        return pd.DataFrame(got, columns=["request_id", "status_code", "body"]).astype({"status_code": "Int32"})
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        path, exists = None, False
+        for batch in batches:
+            got = []
+            for r in batch.itertuples():
+                if r.out_path != path:
+                    path, exists = r.out_path, r.landed
+                if exists and not r.force:
+                    continue
+                answer = _fetched(log, r.request_id) or _fetch(log, r.request_id, r.url, get)
+                exists = exists or answer["status_code"] == 200
+                got.append((r.request_id, answer["status_code"], answer["body_bytes"], answer["sha256"]))
+            yield pd.DataFrame(got, columns=["request_id", "status_code", "body_bytes", "sha256"]).astype(
+                {"status_code": "Int32", "body_bytes": "Int64"})
 
     there = landed.select("out_path", F.lit(True).alias("landed")).distinct()
     todo = with_targets(requests).where(~F.col("bad_path")).join(there, "out_path", "left").withColumn("landed", F.coalesce("landed", F.lit(False)))
-    return todo.select("out_path", "request_id", "requested_at", "url", "force", "landed").groupBy("out_path").applyInPandas(run, RESPONSE_SCHEMA)
+    in_turn = todo.repartition("out_path").sortWithinPartitions("out_path", "requested_at", "request_id")
+    return in_turn.select("out_path", "request_id", "url", "force", "landed").mapInPandas(run, FETCHED_SCHEMA)
+
+
+def _fetched(log: str, request_id: int) -> dict | None:
+    return storage.read_json(storage.join(log, f"{request_id}.json"))
+
+
+def _fetch(log: str, request_id: int, url: str, get: Callable[[str], tuple[int, bytes]]) -> dict:
+    try:
+        code, body = get(url)
+    except Exception:  # unreachable, timed out or refused
+        code, body = None, None
+    answer = {"status_code": code, "body_bytes": None, "sha256": None}
+    if code == 200:
+        answer |= {"body_bytes": len(body), "sha256": hashlib.sha256(body).hexdigest()}
+        storage.write_bytes_atomic(storage.join(log, f"{request_id}.body"), body)
+    storage.write_json(storage.join(log, f"{request_id}.json"), answer)  # last: it says that the answer is complete
+    return answer
 
 
 def ingest_over_http(spark: SparkSession, requests: DataFrame, landed: DataFrame, root: str, manifest: str, run_ts,
-                     fetch: Callable[[str], tuple[int, bytes]] | None = None, raise_on_failure: bool = True) -> IngestRun:
+                     fetch: Callable[[str], tuple[int, bytes]] | None = None, raise_on_failure: bool = True,
+                     run_id: str | None = None) -> IngestRun:
     """Ingest from the requests alone: decide what to skip, fetch the rest once, land and log what came.
 
-    The responses are stored below the landing root first, so files and manifest
-    come from the same bytes even if a URL returns something else each time.
+    Files and manifest come from the logged answers, so they agree even if a URL
+    returns something else each time.  Pass the ``run_id`` of a run that was stopped
+    before its manifest rows to finish it with the answers it has.  The run's
+    ``fetched`` has one row per GET.
     """
-    run_id = f"run-{uuid.uuid4().hex}"
-    store = storage.join(root, RESPONSES_DIR, run_id)
-    fetch_needed(requests, landed, fetch).write.parquet(store)
-    return ingest(spark, requests, spark.read.parquet(store), landed, root, manifest, run_ts, raise_on_failure, run_id)
+    run_id = run_id or f"run-{uuid.uuid4().hex}"
+    log = storage.join(root, FETCHED_DIR, run_id)
+    facts = fetch_needed(requests, landed, log, fetch).checkpoint(eager=True)
+
+    def bodies(files: DataFrame) -> DataFrame:
+        def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for r in batch.itertuples():
+                    yield pd.DataFrame({"sha256": [r.sha256], "body": [storage.read_bytes(storage.join(log, f"{r.request_id}.body"))]})
+
+        return files.select("request_id", "sha256").mapInPandas(read, "sha256 string, body binary")
+
+    run = _land_and_log(spark, requests, facts, bodies, landed, root, manifest, run_ts, raise_on_failure, run_id)
+    return IngestRun(run.rows, run.landed, facts)
 
 
 def _http_get(url: str) -> tuple[int, bytes]:
@@ -252,5 +271,3 @@ def _http_get(url: str) -> tuple[int, bytes]:
             return resp.status, resp.read()
     except urllib.error.HTTPError as err:
         return err.code, b""
-
-

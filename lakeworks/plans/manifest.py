@@ -13,8 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeworks.plans.ingest import IngestRun, ingest, landed_after, with_targets
+from lakeworks.plans.landed_csv import load_landed_files
 from lakeworks.session import fresh_folder
 from lakeworks.sources import storage
+from lakeworks.sources.landing import LandingStore
 from lakeworks.sources.tables import read_table
 
 # Rank of a status when manifest rows tie on run_ts: OK first, then SKIP, then FAIL.
@@ -137,6 +139,12 @@ def run_ingest_landed_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return landed_after(landed, first)
 
 
+def run_bronze_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all requested files, then load their CSV records into one typed table."""
+    root = _first_run(spark, data_dir)[1]
+    return load_landed_files(spark, LandingStore(root), storage.join(root, "bronze"), storage.join(root, "quarantine"))
+
+
 def run_url_target_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_target_collisions(read_table(spark, data_dir, "ingest_requests"))
 

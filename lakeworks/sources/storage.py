@@ -10,7 +10,6 @@ tasks.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import uuid
 
@@ -25,30 +24,7 @@ def _split(uri: str) -> tuple[pafs.FileSystem, str]:
         return pafs.LocalFileSystem(), path
     if "://" not in uri:
         return pafs.LocalFileSystem(), uri
-    return pafs.FileSystem.from_uri(uri)
-
-
-# Longest file name most file systems accept, in bytes.
-MAX_NAME_BYTES = 255
-
-
-def stored_name(name: str) -> str:
-    """The on-disk name for a file name: unchanged unless it is too long for the file system.
-
-    Over-long names keep a readable prefix and end in ``~`` plus 16 hex digits
-    of their SHA-256, so distinct names stay distinct.
-    """
-    raw = name.encode("utf-8")
-    if len(raw) <= MAX_NAME_BYTES:
-        return name
-    digest = hashlib.sha256(raw).hexdigest()[:16]
-    prefix = raw[:200].decode("utf-8", errors="ignore")
-    return f"{prefix}~{digest}"
-
-
-def stored_path(path: str) -> str:
-    """``path`` with every segment mapped through :func:`stored_name`."""
-    return "/".join(stored_name(p) for p in path.split("/"))
+    return pafs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1) if uri.startswith("s3a://") else uri)
 
 
 def join(root: str, *parts: str) -> str:

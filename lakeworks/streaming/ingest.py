@@ -3,9 +3,8 @@
 Each micro-batch of requests is ingested as one run (see
 :mod:`lakeworks.plans.ingest`): its files are landed and its manifest rows
 appended.  A batch sees the landing area as the earlier batches left it:
-the files listed at the start plus every file a previous batch wrote (each
-run records what it wrote under ``_runs/batch-<id>``).  A replayed batch
-whose manifest rows already exist is skipped; one that stopped before that is
+the files listed at the start plus every file that the landing store has from
+previous batches.  A replayed batch whose manifest rows already exist is skipped; one that stopped before that is
 done again from the start, as if it had landed nothing.
 """
 
@@ -15,12 +14,11 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeworks.operators.dedup import latest_per_key
-from lakeworks.plans.ingest import LANDED_SCHEMA, RUNS_DIR, ingest, read_manifest
+from lakeworks.plans.ingest import ingest, read_manifest
 from lakeworks.sources import storage
+from lakeworks.sources.landing import LandingStore
 
 
 def _run_name(batch_id: int) -> str:
@@ -29,13 +27,7 @@ def _run_name(batch_id: int) -> str:
 
 def landing_area(spark: SparkSession, initial: DataFrame, root: str, batch_id: int) -> DataFrame:
     """Files present before a batch: the initial listing, replaced by the latest write of each path by earlier batches."""
-    runs = storage.join(root, RUNS_DIR)
-    names = [n for n in storage.list_names(runs) if n.startswith("batch-") and n < _run_name(batch_id)]
-    if not names:
-        return initial.select("out_path", "bytes")
-    written = (spark.read.schema(LANDED_SCHEMA).parquet(*[storage.join(runs, n) for n in names])
-               .withColumn("_run", F.regexp_extract(F.col("_metadata.file_path"), r"/(batch-\d+)/", 1)))
-    latest = latest_per_key(written, "out_path", "_run").select("out_path", "bytes")
+    latest = LandingStore(root).paths(spark, before_run=_run_name(batch_id)).select("out_path", "bytes")
     return initial.join(latest.select("out_path"), "out_path", "left_anti").select("out_path", "bytes").unionByName(latest)
 
 

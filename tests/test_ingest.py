@@ -1,13 +1,13 @@
 import datetime as dt
 import hashlib
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeworks.plans import manifest as M
 from lakeworks.plans.ingest import IngestFailed, ingest, ingest_over_http, landed_after
-from lakeworks.sources import storage
+from lakeworks.plans.landed_csv import load_landed_files
+from lakeworks.sources.landing import LandingStore
 from lakeworks.sources.tables import read_table
 
 from conftest import assert_same_rows, data_dir
@@ -64,9 +64,11 @@ def test_matches_one_at_a_time_simulation_on_the_tables(spark, tmp_path):
     landed = read_table(spark, folder, "landed_files").select("out_path", "bytes")
     run, root, files = run_and_compare(spark, tmp_path, requests, responses, landed)
     # Every file the run landed holds the last OK body, unchanged.
-    for r in run.landed.collect():
-        data = storage.read_bytes(storage.join(root, storage.stored_path(r.out_path)))
-        assert (len(data), hashlib.sha256(data).hexdigest()) == files[r.out_path] == (r.bytes, r.sha256)
+    landed = {r.out_path: (r.bytes, r.sha256) for r in run.landed.collect()}
+    stored = {r.out_path: bytes(r.body) for r in LandingStore(root).read(spark).collect()}
+    assert stored.keys() == landed.keys()
+    for path, data in stored.items():
+        assert (len(data), hashlib.sha256(data).hexdigest()) == files[path] == landed[path]
 
 
 def test_edge_cases(spark, tmp_path):
@@ -112,9 +114,10 @@ def test_edge_cases(spark, tmp_path):
     got = {r.request_id: r.status for r in run.rows.collect()}
     assert got == {1: "FAIL", 2: "OK", 3: "OK", 4: "FAIL", 5: "FAIL", 6: "OK", 7: "SKIP", 8: "SKIP", 9: "OK",
                    10: "OK", 11: "SKIP"}
-    assert storage.read_bytes(os.path.join(root, "raw/files/s1/2025-08-01/file.csv")) == b'c,"x, y"\n'
-    assert storage.read_bytes(os.path.join(root, "raw/files/s1/2025-08-01/download.bin")) == b"index"
-    assert storage.read_bytes(os.path.join(root, "raw/files/s1/2025-08-01/q.csv?v=1&x=2")) == b""
+    stored = {r.out_path: bytes(r.body) for r in LandingStore(root).read(spark).collect()}
+    assert stored["raw/files/s1/2025-08-01/file.csv"] == b'c,"x, y"\n'
+    assert stored["raw/files/s1/2025-08-01/download.bin"] == b"index"
+    assert stored["raw/files/s1/2025-08-01/q.csv?v=1&x=2"] == b""
     # A run with failures writes its manifest rows, then raises.
     with pytest.raises(IngestFailed) as failure:
         ingest(spark, requests, responses, landed_after(landed, run).select("out_path", "bytes"), root,
@@ -137,7 +140,7 @@ def test_path_leaving_the_root_is_rejected(spark, tmp_path):
     run = ingest(spark, requests, responses, landed, str(tmp_path / "lake"), str(tmp_path / "manifest"), RUN_TS,
                  raise_on_failure=False)
     assert {r.status for r in run.rows.collect()} == {"FAIL"}
-    assert not os.path.exists(tmp_path / "lake" / "raw")
+    assert LandingStore(str(tmp_path / "lake")).paths(spark).count() == 0
 
 
 def test_rerun_skips_what_the_first_run_landed(spark):
@@ -150,11 +153,81 @@ def test_rerun_skips_what_the_first_run_landed(spark):
     assert_same_rows(M.run_ingest_rerun(spark, folder), M.INGEST_RERUN_SQL, folder)
 
 
-def test_long_names_are_stored_under_a_short_name():
-    name = "x" * 400 + ".csv"
-    short = storage.stored_name(name)
-    assert len(short.encode()) <= storage.MAX_NAME_BYTES and short != storage.stored_name("y" * 400 + ".csv")
-    assert storage.stored_name("plain.csv") == "plain.csv"
+def files_of(spark, rows):
+    """Made-up files as a store gets them: (out_path, body)."""
+    files = spark.createDataFrame([(p, len(b), hashlib.sha256(b).hexdigest(), b) for p, b in rows],
+                                  "out_path string, bytes bigint, sha256 string, body binary")
+    return files, lambda new: new.select("sha256", "body")
+
+
+def test_store_keeps_long_names_equal_contents_and_the_latest_run(spark, tmp_path):
+    store = LandingStore(str(tmp_path / "store"))
+    long = "raw/files/s/2025-08-01/" + "x" * 700
+    store.add(*files_of(spark, [(long + "a", b"1"), (long + "b", b"1"), ("raw/files/s/2025-08-01/F", b"2"), ("raw/files/s/2025-08-01/f", b"")]),
+              "run-1", RUN_TS)
+    store.add(*files_of(spark, [(long + "a", b"2"), ("new", b"1")]), "run-2", RUN_TS + dt.timedelta(hours=1))
+    want = {long + "a": b"2", long + "b": b"1", "raw/files/s/2025-08-01/F": b"2", "raw/files/s/2025-08-01/f": b"", "new": b"1"}
+    for _ in range(2):  # a run that is done again changes nothing
+        assert {r.out_path: bytes(r.body) for r in store.read(spark).collect()} == want
+        assert spark.read.parquet(str(tmp_path / "store" / "bodies")).count() == 3
+        store.add(*files_of(spark, [(long + "a", b"2"), ("new", b"1")]), "run-2", RUN_TS + dt.timedelta(hours=1))
+    asked = spark.createDataFrame([(long + "b",), ("never landed",)], "out_path string")
+    assert [(r.out_path, bytes(r.body)) for r in store.read(spark, asked).collect()] == [(long + "b", b"1")]
+    assert store.paths(spark, before_run="run-2").count() == 4
+
+
+def test_csv_records_of_landed_files(spark, tmp_path):
+    """Made-up files with quotes, line breaks, byte-order marks, wrong headers and broken records."""
+    head = b"sku,store,qty,unit_price,note\n"
+    path = lambda name: f"raw/files/s/2025-08-01/{name}"
+    bodies = {
+        "good.csv": b"\xef\xbb\xbf" + head + b'A1,3,2,1.5," a ""b"", c\nd "\r\nNA,,, ,\nA1,3,2,1.5,\n',
+        "faults": head + b'A,1,2\nB,1.5,2,3,x\nC,1,99999999999999999999,3,x\nD,1,2,NaN,x\n\n"E"x,1,2,3,y\nF,1,-2,1e2,NA\n"G,1,2,3,x\n',
+        "no-end.txt": head + b"Z,1,2,3,last",
+        "only-header": head, "empty": b"", "other": b"a,b\n1,2\n", "upper": head.upper(), "latin": head + b"\xe9,1,2,3,x\n",
+    }
+    store = LandingStore(str(tmp_path / "store"))
+    store.add(*files_of(spark, [(path(n), b) for n, b in bodies.items()]), "run-1", RUN_TS)
+    for _ in range(2):
+        got = load_landed_files(spark, store, str(tmp_path / "table"), str(tmp_path / "quarantine"))
+        assert got.columns == ["source_id", "run_date", "out_path", "record", "sku", "store", "qty", "unit_price", "note"]
+        assert sorted(tuple(r)[2:] for r in got.collect()) == sorted([
+            (path("good.csv"), 1, "A1", 3, 2, 1.5, ' a "b", c\nd '), (path("good.csv"), 3, "A1", 3, 2, 1.5, None),
+            (path("faults"), 7, "F", 1, -2, 100.0, "NA"), (path("no-end.txt"), 1, "Z", 1, 2, 3.0, "last")])
+        bad = {(r.out_path.rsplit("/", 1)[-1], r.record): r.reason for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()}
+        assert bad[("faults", 1)] == "3 fields, not 5" and bad[("faults", 5)] == "0 fields, not 5"
+        assert bad[("faults", 2)] == "store is no whole number" and bad[("faults", 3)] == "qty is no whole number"
+        assert bad[("faults", 4)] == bad[("good.csv", 2)] == "unit_price is no number"
+        assert bad[("faults", 6)].startswith("not CSV") and bad[("faults", 8)].startswith("not CSV")
+        assert (bad[("empty", None)], bad[("latin", None)]) == ("empty file", "not UTF-8")
+        assert bad[("other", None)] == bad[("upper", None)] == "another header" and len(bad) == 12
+
+
+def test_stopped_http_run_goes_on_with_the_answers_it_has(spark, tmp_path):
+    """A made-up server; the first run's worker dies at the fourth GET."""
+    calls = tmp_path / "calls"
+    calls.mkdir()
+
+    def fetch(url):
+        n = len(list(calls.iterdir()))
+        (calls / f"{n}").write_text(url)
+        if n == 3:
+            raise SystemExit("the machine is gone")
+        return 200, f"answer {n}".encode()
+
+    day, t = dt.date(2025, 9, 1), dt.datetime(2025, 9, 1)
+    requests = spark.createDataFrame([(i, "s", "http://x/a.csv", day, True, t + dt.timedelta(minutes=i)) for i in range(6)], REQUEST_TYPES)
+    landed = spark.createDataFrame([], "out_path string, bytes bigint")
+    run = lambda: ingest_over_http(spark, requests, landed, str(tmp_path / "lake"), str(tmp_path / "manifest"), RUN_TS, fetch, run_id="run-1")
+    with pytest.raises(Exception):
+        run()
+    done = run()
+    assert len(list(calls.iterdir())) == 7  # the GET under way is the only one repeated
+    assert done.fetched.count() == done.rows.count() == 6
+    [file] = LandingStore(str(tmp_path / "lake")).read(spark).collect()
+    assert bytes(file.body) == b"answer 6"
+    assert done.rows.where("request_id = 5").first().checksum == file.sha256
+    assert done.rows.where("request_id = 0").first().checksum == hashlib.sha256(b"answer 0").hexdigest()
 
 
 MANIFEST_REPORTS = {
@@ -220,6 +293,6 @@ def test_http_ingestion_fetches_only_what_it_needs_once(spark, tmp_path):
     rows = {r.request_id: r for r in run.rows.collect()}
     assert [rows[i].status for i in range(1, 8)] == ["SKIP", "OK", "SKIP", "OK", "FAIL", "OK", "FAIL"]
     assert sorted(p.read_text() for p in calls.iterdir()) == sorted(requests[i - 1][2] for i in (2, 4, 5, 6, 7))
+    stored = {r.out_path: bytes(r.body) for r in LandingStore(root).read(spark).collect()}
     for i in (4, 6):
-        with open(os.path.join(root, rows[i].out_path), "rb") as f:
-            assert hashlib.sha256(f.read()).hexdigest() == rows[i].checksum
+        assert hashlib.sha256(stored[rows[i].out_path]).hexdigest() == rows[i].checksum

@@ -121,7 +121,7 @@ def test_table_folder_jobs_match_batch(spark):
         spark.read.parquet(f"{folder}/ingest_requests.parquet").count()
 
 
-@pytest.mark.parametrize("step", ["land_files", "manifest_rows"])
+@pytest.mark.parametrize("step", ["LandingStore", "manifest_rows"])
 def test_ingest_stream_stopped_part_way_ends_like_an_unbroken_run(spark, tmp_path, monkeypatch, step):
     folder = data_dir("odd")
     requests = read_table(spark, folder, "ingest_requests")
