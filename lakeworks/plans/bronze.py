@@ -1,10 +1,9 @@
 """Bronze layer: raw daily CSV folders -> date-partitioned Parquet.
 
 Any number of days is loaded in one job.  The raw folders are parsed with the
-declared schema in fail-fast mode and written, partitioned by day, into a
-staging folder; a malformed row therefore fails the job before the bronze
-dataset is touched.  Each finished day folder is then moved into place,
-replacing only that day.  A day whose extract is empty gets an empty
+declared schema in fail-fast mode, and Spark replaces the partitions of the days
+written when the whole job has succeeded; a malformed row therefore fails it
+before the bronze dataset is touched.  A day whose extract is empty gets an empty
 partition (a schema-only file), so re-running it clears older rows.
 
 The partition of a row comes from the raw folder it was read from (the day
@@ -14,12 +13,12 @@ argument), never from the row's own values.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.functions.dates import parse_day, partition_dir
+from lakeworks.functions.dates import parse_day
+from lakeworks.operators.rewrite import overwrite_partitions
 from lakeworks.plans.lake import BRONZE_COLUMNS, CSV_READ_OPTIONS, RAW_ORDERS_SCHEMA, Lake
 from lakeworks.plans.partitions import PARTITION_COLUMNS, file_inventory, with_int_parts
 from lakeworks.sources import storage
@@ -43,29 +42,19 @@ def load_bronze_days(spark: SparkSession, lake: Lake, days) -> dict[dt.date, int
     if not wanted:
         return {}
     raw = read_raw_days(spark, lake, wanted)
-    staging = storage.join(lake.staging, f"bronze-{uuid.uuid4().hex[:12]}")
     parts = {
         "year": F.substring("_day", 1, 4),
         "month": F.substring("_day", 6, 2),
         "day": F.substring("_day", 9, 2),
     }
-    try:
-        (raw.withColumns(parts).drop("_day")
-         .hint("rebalance", *PARTITION_COLUMNS)
-         .write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(staging))
-        rows = dict.fromkeys(wanted, 0)
-        if any(n.startswith("year=") for n in storage.list_names(staging)):
-            staged = with_int_parts(spark.read.parquet(staging))
-            for r in staged.groupBy(*PARTITION_COLUMNS).count().collect():  # one row for each day
-                rows[dt.date(r.year, r.month, r.day)] = int(r["count"])
-        for d in wanted:
-            part = storage.join(staging, partition_dir(d))
-            if rows[d] == 0 or not storage.exists(part):
-                spark.createDataFrame([], RAW_ORDERS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(part)
-            storage.replace_dir(part, lake.bronze_day(d), storage.join(lake.replaced, "bronze"))
-    finally:
-        storage.remove_tree(staging)
-    return rows
+    before = {d: storage.list_names(lake.bronze_day(d)) for d in wanted}
+    overwrite_partitions(raw.withColumns(parts).drop("_day").hint("rebalance", *PARTITION_COLUMNS), lake.bronze_orders, PARTITION_COLUMNS)
+    for d in wanted:
+        if storage.list_names(lake.bronze_day(d)) == before[d]:  # its extract is empty
+            spark.createDataFrame([], RAW_ORDERS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(lake.bronze_day(d))
+    loaded = with_int_parts(spark.read.option("basePath", lake.bronze_orders).parquet(*[lake.bronze_day(d) for d in wanted]))
+    rows = dict.fromkeys(wanted, 0)
+    return rows | {dt.date(r.year, r.month, r.day): int(r["count"]) for r in loaded.groupBy(*PARTITION_COLUMNS).count().collect()}
 
 
 def loaded_days(lake: Lake) -> set[dt.date]:

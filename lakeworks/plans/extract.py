@@ -2,15 +2,17 @@
 
 Any number of days is extracted in a single pass: one scan of the orders
 (the day filter reaches the Parquet reader), one join with each dimension,
-and one write partitioned by day into a staging folder.  Each finished day
-folder is then moved into place, replacing only that day.  A day without
-orders still lands a file holding only the header.
+and one write partitioned by day into a staging folder.  A finished day that is
+new is moved into place; one that is there already is overwritten, so no older
+copy of its rows stays behind.  A day without orders still lands a file holding
+only the header.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from lakeworks.plans.lake import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, RAW_ORDERS
 from lakeworks.sources import storage
 
 DAY_COLUMN = "_day"
+PARALLEL_FOLDERS = 8
 
 
 def _day_filter(days: list[dt.date]):
@@ -65,6 +68,12 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.csv(path)
 
 
+def write_csvs(folders: dict[str, DataFrame]) -> None:
+    """Write small folders side by side, each replaced as a whole."""
+    with ThreadPoolExecutor(PARALLEL_FOLDERS) as pool:
+        list(pool.map(lambda path: write_csv(folders[path], path), folders))
+
+
 def land_raw_days(spark: SparkSession, extracted: DataFrame, lake: Lake, days) -> dict[dt.date, int]:
     """Write the extract of ``days`` as one CSV folder per day, replacing those days only.
 
@@ -77,11 +86,16 @@ def land_raw_days(spark: SparkSession, extracted: DataFrame, lake: Lake, days) -
         write_csv(keyed.hint("rebalance", DAY_COLUMN), staging, [DAY_COLUMN])
         metrics = _count_staged(spark, staging, wanted)
         rows = {d: metrics[d.isoformat()] for d in wanted}
+        replaced = {}
         for d in wanted:
             part = storage.join(staging, f"{DAY_COLUMN}={d.isoformat()}")
-            if rows[d] == 0 or not storage.exists(part):
-                write_csv(spark.createDataFrame([], RAW_ORDERS_SCHEMA).coalesce(1), part)
-            storage.replace_dir(part, lake.raw_day(d), storage.join(lake.replaced, "raw"))
+            if rows[d] and not storage.exists(lake.raw_day(d)):
+                storage.move_new(part, lake.raw_day(d))
+            elif rows[d]:
+                replaced[lake.raw_day(d)] = spark.read.schema(RAW_ORDERS_SCHEMA).options(**CSV_READ_OPTIONS).csv(part)
+            else:
+                replaced[lake.raw_day(d)] = spark.createDataFrame([], RAW_ORDERS_SCHEMA).coalesce(1)
+        write_csvs(replaced)
     finally:
         storage.remove_tree(staging)
     return rows
@@ -106,7 +120,10 @@ def extract_days(spark: SparkSession, orders: DataFrame, customers: DataFrame, p
     return land_raw_days(spark, extract_orders(orders, customers, products, wanted), lake, wanted)
 
 
-def read_raw_day(spark: SparkSession, lake: Lake, day) -> DataFrame:
-    return spark.read.schema(RAW_ORDERS_SCHEMA).options(**CSV_READ_OPTIONS).csv(lake.raw_day(day))
+def landed_days(lake: Lake) -> list[dt.date]:
+    """Days with a raw folder."""
+    return [parse_day(n) for n in storage.list_names(lake.raw_orders) if not n.startswith("_")]
 
 
+def read_raw_day(spark: SparkSession, lake: Lake, day) -> DataFrame:
+    return spark.read.schema(RAW_ORDERS_SCHEMA).options(**CSV_READ_OPTIONS).csv(lake.raw_day(day))

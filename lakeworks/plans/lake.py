@@ -5,7 +5,6 @@
 ``<root>/silver/<table>/``                          star schema tables
 ``<root>/_state/``                                  small job state files
 ``<root>/_staging/``                                work folders of running jobs
-``<root>/_replaced/``                               previous copies of re-loaded days
 
 Folders whose names start with '_' are skipped by Spark's file listing, so
 state and staging never show up in table scans.
@@ -86,11 +85,6 @@ class Lake:
     def staging(self) -> str:
         return storage.join(self.root, "_staging")
 
-    @property
-    def replaced(self) -> str:
-        """Where the previous copy of a re-loaded day is kept (never deleted by the jobs)."""
-        return storage.join(self.root, "_replaced")
-
     def raw_day(self, day) -> str:
         return storage.join(self.raw_orders, parse_day(day).isoformat())
 

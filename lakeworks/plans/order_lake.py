@@ -12,8 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeworks.functions.dates import days_between
-from lakeworks.plans.bronze import bronze_partition_counts, load_bronze_days, read_bronze_day
+from lakeworks.plans.bronze import bronze_partition_counts, load_bronze_days, read_bronze, read_bronze_day
 from lakeworks.plans.daily import PipelineFailed, Sources, backfill, run_daily
+from lakeworks.plans.erase import erase_customers
 from lakeworks.plans.extract import extract_days, read_raw_day
 from lakeworks.plans.lake import Lake
 from lakeworks.plans.silver import (
@@ -27,6 +28,8 @@ from lakeworks.sources.tables import SHOP_TABLES, read_shop
 RUN_DAY = dt.date(2025, 8, 1)
 SPAN_START = dt.date(2025, 6, 2)
 SPAN_END = dt.date(2025, 8, 31)
+# Customers who asked to be forgotten.
+ERASED_CUSTOMERS = (1000, 1001, 1017)
 # Database the shop tables are saved to when read through the catalog.
 SHOP_DATABASE = "shop"
 
@@ -102,6 +105,13 @@ def run_build_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_silver(spark, full_lake(spark, data_dir), "dim_customer")
 
 
+def run_erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze after a full lake has forgotten who a few customers are."""
+    lake = full_lake(spark, data_dir)
+    erase_customers(spark, lake, ERASED_CUSTOMERS)
+    return read_bronze(spark, lake)
+
+
 def run_build_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_silver(spark, full_lake(spark, data_dir), "dim_product")
 
@@ -168,6 +178,12 @@ SELECT *, CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS I
 FROM extract
 """
 
+ERASE_CUSTOMERS_SQL = f"""
+SELECT * REPLACE (CASE WHEN customer_id NOT IN {ERASED_CUSTOMERS} THEN customer_name END AS customer_name,
+                  CASE WHEN customer_id NOT IN {ERASED_CUSTOMERS} THEN customer_email END AS customer_email)
+FROM ({BRONZE_ORDERS_SQL})
+"""
+
 DIM_CUSTOMER_SQL = EXTRACT_SQL + """
 SELECT customer_id, min(customer_name) AS customer_name, min(customer_email) AS customer_email
 FROM extract GROUP BY customer_id

@@ -1,4 +1,4 @@
-"""Silver layer: a star schema rebuilt from all of bronze, and the day health gate.
+"""Silver layer: a star schema over all of bronze, and the day health gate.
 
 ``bronze_orders`` is a view over the whole bronze dataset.  The customer and
 product dimensions hold one row per key seen in an order, with the smallest
@@ -6,10 +6,15 @@ non-null value of each attribute (a repeatable pick; strings compare by code
 point).  The fact table copies every bronze row, partitioned by order day so
 a day's health check reads one folder.  Each table is written with an
 explicit path and registered in the catalog, replacing earlier versions.
+
+Only bronze days that changed since the last build are read.  What each day adds
+to a dimension is stored by day, and the dimensions are merged from that; the fact's
+partitions of changed days are replaced.  The result equals a build from nothing.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,9 +22,16 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import parse_day
 from lakeworks.operators.observe import observed
+from lakeworks.operators.rewrite import overwrite_partitions
+from lakeworks.plans.bronze import loaded_days
 from lakeworks.plans.lake import FACT_COLUMNS, FACT_SCHEMA, SILVER_TABLES, Lake
+from lakeworks.plans.partitions import with_int_parts
+from lakeworks.sources import storage
 
 BRONZE_VIEW = "bronze_orders"
+BRONZE_DAY = "bronze_day"
+# Folder below silver with what each bronze day adds to the dimensions.
+BY_DAY = "_by_day"
 
 
 class HealthCheckFailed(RuntimeError):
@@ -39,16 +51,18 @@ def create_bronze_view(spark: SparkSession, lake: Lake, name: str = BRONZE_VIEW)
     return spark.table(name)
 
 
-def dim_customer(bronze: DataFrame) -> DataFrame:
-    seen = bronze.select("customer_id", "customer_name", "customer_email").distinct()  # few rows are left to compare
-    return seen.groupBy("customer_id").agg(
-        F.min("customer_name").alias("customer_name"), F.min("customer_email").alias("customer_email")
-    )
+def _dimension(rows: DataFrame, key: str, attributes: tuple[str, str], *by: str) -> DataFrame:
+    seen = rows.select(*by, key, *attributes).distinct()  # few rows are left to compare
+    return seen.groupBy(*by, key).agg(*[F.min(a).alias(a) for a in attributes])
+
+
+def dim_customer(rows: DataFrame, *by: str) -> DataFrame:
+    """One row per customer with the smallest name and address; with ``by``, per value of those columns too."""
+    return _dimension(rows, "customer_id", ("customer_name", "customer_email"), *by)
 
 
-def dim_product(bronze: DataFrame) -> DataFrame:
-    seen = bronze.select("product_id", "product_name", "category").distinct()
-    return seen.groupBy("product_id").agg(F.min("product_name").alias("product_name"), F.min("category").alias("category"))
+def dim_product(rows: DataFrame, *by: str) -> DataFrame:
+    return _dimension(rows, "product_id", ("product_name", "category"), *by)
 
 
 def fact_orders(bronze: DataFrame) -> DataFrame:
@@ -93,21 +107,69 @@ def save_table(df: DataFrame, name: str, path: str, partition_by: list[str] | No
 
 
 def build_silver(spark: SparkSession, lake: Lake) -> dict[str, int]:
-    """Rebuild the view, both dimensions and the fact from all of bronze; returns each table's rows.
+    """Bring the view, both dimensions and the fact up to date with bronze; returns each table's rows.
 
-    The three tables are independent, so their jobs are submitted together
-    and share the cluster instead of running one after another.
+    Only bronze days whose files changed since the last build are read.  What was
+    built is noted last, so a build that was stopped is done again for the same days.
     """
     bronze = create_bronze_view(spark, lake)
-    jobs = {
-        "dim_customer": lambda: save_table(dim_customer(bronze), "dim_customer", lake.silver_table("dim_customer")),
-        "dim_product": lambda: save_table(dim_product(bronze), "dim_product", lake.silver_table("dim_product")),
-        "fact_orders": lambda: save_table(fact_orders(bronze).hint("rebalance", "order_date"), "fact_orders",
-                                          lake.silver_table("fact_orders"), ["order_date"]),
-    }
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+    note = storage.join(lake.state, "silver.json")
+    built = storage.read_json(note, default={"days": {}, "astray": False})
+    # Spark never writes a file name twice, so a replaced day has other names.
+    files = {d.isoformat(): [n for n in storage.list_names(lake.bronze_day(d)) if n.endswith(".parquet")] for d in loaded_days(lake)}
+    changed = [d for d in sorted(files.keys() | built["days"].keys()) if files.get(d) != built["days"].get(d)]
+    everything = not built["days"] or len(changed) >= len(files)
+    if everything:
+        rows = bronze
+    elif changed:
+        rows = with_int_parts(spark.read.option("basePath", lake.bronze_orders).parquet(*[lake.bronze_day(d) for d in changed if d in files] or [lake.bronze_orders]))
+        rows = rows.where(F.make_date("year", "month", "day").isin([parse_day(d) for d in changed]))
+    else:
+        rows = bronze.limit(0)
+    rows = rows.withColumn(BRONZE_DAY, F.make_date("year", "month", "day"))
+    found = rows.groupBy(BRONZE_DAY).agg(F.count_if(~F.col("order_date").eqNullSafe(F.col(BRONZE_DAY))).alias("astray")).collect()
+    emptied = sorted(set(changed) - {r[BRONZE_DAY].isoformat() for r in found})
+    # Rows dated otherwise than their bronze day share fact partitions with other days; such a fact is written whole.
+    astray = any(r.astray for r in found) or (built["astray"] and not everything)
+
+    def dimension(name: str, of: Callable[..., DataFrame]) -> int:
+        by_day = storage.join(lake.silver, BY_DAY, name)
+        shares = of(rows, BRONZE_DAY)
+        _put_days(shares, by_day, BRONZE_DAY, everything, emptied)
+        return save_table(of(spark.read.schema(shares.schema).parquet(by_day)), name, lake.silver_table(name))
+
+    def fact() -> int:
+        path = lake.silver_table("fact_orders")
+        if everything or astray:
+            return save_table(fact_orders(bronze).hint("rebalance", "order_date"), "fact_orders", path, ["order_date"])
+        _put_days(fact_orders(rows), path, "order_date", False, emptied)
+        register(spark, "fact_orders", path)
+        return read_fact(spark, lake).count()
+
+    jobs = {"dim_customer": lambda: dimension("dim_customer", dim_customer), "dim_product": lambda: dimension("dim_product", dim_product), "fact_orders": fact}
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:  # the tables are independent: together they fill the cluster
         futures = {name: pool.submit(job) for name, job in jobs.items()}
-        return {name: future.result() for name, future in futures.items()}
+        counts = {name: future.result() for name, future in futures.items()}
+    storage.write_json(note, {"days": files, "astray": astray})
+    return counts
+
+
+def _put_days(rows: DataFrame, path: str, by: str, everything: bool, emptied: list[str]) -> None:
+    """Replace the days of ``rows`` in the table kept by day at ``path`` (or all of it), and clear the ``emptied`` ones."""
+    dealt = rows.hint("rebalance", by)
+    if everything:
+        dealt.write.mode("overwrite").partitionBy(by).parquet(path)
+        return
+    overwrite_partitions(dealt, path, [by])
+    nothing = rows.sparkSession.createDataFrame([], rows.drop(by).schema).coalesce(1)
+    for day in emptied:
+        nothing.write.mode("overwrite").parquet(storage.join(path, f"{by}={day}"))
+
+
+def register(spark: SparkSession, name: str, path: str) -> None:
+    """Point catalog table ``name`` at the Parquet files in ``path``."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path, "parquet")
 
 
 def read_fact(spark: SparkSession, lake: Lake) -> DataFrame:

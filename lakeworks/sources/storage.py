@@ -57,25 +57,14 @@ def remove_tree(uri: str) -> None:
         fs.delete_dir(path)
 
 
-def replace_dir(src: str, dst: str, aside: str) -> str | None:
-    """Move the finished folder ``src`` to ``dst``; an existing ``dst`` is first moved below ``aside``.
-
-    Nothing is deleted: the previous content of ``dst`` (written by an
-    earlier run) is kept under ``aside`` with a unique name, which is
-    returned, so a replacement can be inspected or undone and old copies are
-    purged by whoever owns the storage.
-    """
+def move_new(src: str, dst: str) -> None:
+    """Move the finished folder ``src`` to ``dst``, which must not exist yet."""
     fs, src_path = _split(src)
     _, dst_path = _split(dst)
-    _, aside_path = _split(aside)
-    fs.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
-    old = None
     if fs.get_file_info(dst_path).type != pafs.FileType.NotFound:
-        fs.create_dir(aside_path, recursive=True)
-        old = f"{aside_path}/{dst_path.rsplit('/', 1)[-1]}-{uuid.uuid4().hex[:12]}"
-        fs.move(dst_path, old)
+        raise FileExistsError(dst)
+    fs.create_dir(dst_path.rsplit("/", 1)[0], recursive=True)
     fs.move(src_path, dst_path)
-    return old
 
 
 def write_bytes_atomic(uri: str, data: bytes) -> None:

@@ -103,8 +103,7 @@ def test_bronze_reload_replaces_only_that_day(spark, tmp_path):
         staged = str(tmp_path / f"staged-{keep}")
         raw.write.parquet(staged)
         expected = spark.read.parquet(staged).count()
-        write_csv(spark.read.parquet(staged).coalesce(1), str(tmp_path / f"csv-{keep}"))
-        storage.replace_dir(str(tmp_path / f"csv-{keep}"), lake.raw_day(DAY), str(tmp_path / "aside"))
+        write_csv(spark.read.parquet(staged).coalesce(1), lake.raw_day(DAY))
         load_bronze_days(spark, lake, [DAY])
         mid = read_bronze_day(spark, lake, DAY)
         assert mid.count() == expected

@@ -1,19 +1,20 @@
 import os
 
+import pytest
+
 from lakeworks.sources import storage
 
 
-def test_replace_dir_keeps_the_previous_copy(tmp_path):
-    dst, aside = tmp_path / "lake" / "day", tmp_path / "lake" / "_replaced"
-    for version in ("one", "two"):
-        src = tmp_path / f"staged-{version}"
-        src.mkdir()
-        (src / "part.csv").write_text(version)
-        storage.replace_dir(str(src), str(dst), str(aside))
-        assert not src.exists()
-    assert (dst / "part.csv").read_text() == "two"
-    kept = os.listdir(aside)
-    assert len(kept) == 1 and (aside / kept[0] / "part.csv").read_text() == "one"
+def test_move_new_never_replaces(tmp_path):
+    src, dst = tmp_path / "staged", tmp_path / "lake" / "day"
+    for folder in (src, tmp_path / "again"):
+        folder.mkdir()
+        (folder / "part.csv").write_text(folder.name)
+    storage.move_new(f"file:{src}", str(dst))
+    assert not src.exists() and (dst / "part.csv").read_text() == "staged"
+    with pytest.raises(FileExistsError):
+        storage.move_new(str(tmp_path / "again"), f"file://{dst}")
+    assert (dst / "part.csv").read_text() == "staged"
 
 
 def test_atomic_write_replaces_and_keeps_bytes(tmp_path):
