@@ -10,12 +10,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from lakeworks.sources import storage
 
 STATE = "_rewrite.json"
+PARALLEL_FOLDERS = 8
 
 
 def finish_rewrite(spark: SparkSession, folder: str, put: Callable[[DataFrame], None]) -> None:
@@ -42,3 +45,15 @@ def rewrite(rows: DataFrame, folder: str, put: Callable[[DataFrame], None]) -> N
 def overwrite_partitions(rows: DataFrame, dataset: str, by: Iterable[str]) -> None:
     """Replace exactly the partitions that ``rows`` have; all other folders stay untouched."""
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(dataset))
+
+
+def overwrite_folders(folders: dict[str, DataFrame], write: Callable[[DataFrame, str], None]) -> None:
+    """``write`` small folders side by side, each replaced as a whole."""
+    with ThreadPoolExecutor(PARALLEL_FOLDERS) as pool:
+        list(pool.map(lambda path: write(folders[path], path), folders))
+
+
+def clear_partitions(spark: SparkSession, schema: StructType, folders: Iterable[str]) -> None:
+    """Leave only an empty Parquet file in each of ``folders``."""
+    nothing = spark.createDataFrame([], schema).coalesce(1)
+    overwrite_folders(dict.fromkeys(folders, nothing), lambda df, path: df.write.mode("overwrite").parquet(path))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import parse_day
-from lakeworks.operators.rewrite import overwrite_partitions
+from lakeworks.operators.rewrite import clear_partitions, overwrite_partitions
 from lakeworks.plans.lake import BRONZE_COLUMNS, CSV_READ_OPTIONS, RAW_ORDERS_SCHEMA, Lake
 from lakeworks.plans.partitions import PARTITION_COLUMNS, file_inventory, with_int_parts
 from lakeworks.sources import storage
@@ -49,9 +49,8 @@ def load_bronze_days(spark: SparkSession, lake: Lake, days) -> dict[dt.date, int
     }
     before = {d: storage.list_names(lake.bronze_day(d)) for d in wanted}
     overwrite_partitions(raw.withColumns(parts).drop("_day").hint("rebalance", *PARTITION_COLUMNS), lake.bronze_orders, PARTITION_COLUMNS)
-    for d in wanted:
-        if storage.list_names(lake.bronze_day(d)) == before[d]:  # its extract is empty
-            spark.createDataFrame([], RAW_ORDERS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(lake.bronze_day(d))
+    empty = [lake.bronze_day(d) for d in wanted if storage.list_names(lake.bronze_day(d)) == before[d]]
+    clear_partitions(spark, RAW_ORDERS_SCHEMA, empty)
     loaded = with_int_parts(spark.read.option("basePath", lake.bronze_orders).parquet(*[lake.bronze_day(d) for d in wanted]))
     rows = dict.fromkeys(wanted, 0)
     return rows | {dt.date(r.year, r.month, r.day): int(r["count"]) for r in loaded.groupBy(*PARTITION_COLUMNS).count().collect()}

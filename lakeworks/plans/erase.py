@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import parse_day
-from lakeworks.operators.rewrite import finish_rewrite, overwrite_partitions, rewrite
+from lakeworks.operators.rewrite import finish_rewrite, overwrite_folders, overwrite_partitions, rewrite
 from lakeworks.plans.bronze import read_raw_days
-from lakeworks.plans.extract import DAY_COLUMN, landed_days, write_csvs
+from lakeworks.plans.extract import DAY_COLUMN, landed_days, write_csv
 from lakeworks.plans.lake import Lake
 from lakeworks.plans.partitions import PARTITION_COLUMNS
 from lakeworks.plans.silver import build_silver, read_silver
@@ -32,7 +32,7 @@ def erase_customers(spark: SparkSession, lake: Lake, customer_ids: Iterable[int]
 
     def put_raw(rows: DataFrame) -> None:
         days = [r[0] for r in rows.select(DAY_COLUMN).distinct().collect()]
-        write_csvs({lake.raw_day(d): rows.where(F.col(DAY_COLUMN) == d).drop(DAY_COLUMN).coalesce(1) for d in days})
+        overwrite_folders({lake.raw_day(d): rows.where(F.col(DAY_COLUMN) == d).drop(DAY_COLUMN).coalesce(1) for d in days}, write_csv)
 
     def put_bronze(rows: DataFrame) -> None:
         overwrite_partitions(rows.hint("rebalance", *PARTITION_COLUMNS), lake.bronze_orders, PARTITION_COLUMNS)

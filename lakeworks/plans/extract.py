@@ -12,17 +12,16 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import ntz_literal, on_day, parse_day
+from lakeworks.operators.rewrite import overwrite_folders
 from lakeworks.plans.lake import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, RAW_ORDERS_SCHEMA, Lake
 from lakeworks.sources import storage
 
 DAY_COLUMN = "_day"
-PARALLEL_FOLDERS = 8
 
 
 def _day_filter(days: list[dt.date]):
@@ -68,12 +67,6 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.csv(path)
 
 
-def write_csvs(folders: dict[str, DataFrame]) -> None:
-    """Write small folders side by side, each replaced as a whole."""
-    with ThreadPoolExecutor(PARALLEL_FOLDERS) as pool:
-        list(pool.map(lambda path: write_csv(folders[path], path), folders))
-
-
 def land_raw_days(spark: SparkSession, extracted: DataFrame, lake: Lake, days) -> dict[dt.date, int]:
     """Write the extract of ``days`` as one CSV folder per day, replacing those days only.
 
@@ -86,7 +79,7 @@ def land_raw_days(spark: SparkSession, extracted: DataFrame, lake: Lake, days) -
         write_csv(keyed.hint("rebalance", DAY_COLUMN), staging, [DAY_COLUMN])
         metrics = _count_staged(spark, staging, wanted)
         rows = {d: metrics[d.isoformat()] for d in wanted}
-        replaced = {}
+        replaced, nothing = {}, spark.createDataFrame([], RAW_ORDERS_SCHEMA).coalesce(1)
         for d in wanted:
             part = storage.join(staging, f"{DAY_COLUMN}={d.isoformat()}")
             if rows[d] and not storage.exists(lake.raw_day(d)):
@@ -94,8 +87,8 @@ def land_raw_days(spark: SparkSession, extracted: DataFrame, lake: Lake, days) -
             elif rows[d]:
                 replaced[lake.raw_day(d)] = spark.read.schema(RAW_ORDERS_SCHEMA).options(**CSV_READ_OPTIONS).csv(part)
             else:
-                replaced[lake.raw_day(d)] = spark.createDataFrame([], RAW_ORDERS_SCHEMA).coalesce(1)
-        write_csvs(replaced)
+                replaced[lake.raw_day(d)] = nothing
+        overwrite_folders(replaced, write_csv)
     finally:
         storage.remove_tree(staging)
     return rows

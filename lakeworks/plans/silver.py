@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lakeworks.functions.dates import parse_day
 from lakeworks.operators.observe import observed
-from lakeworks.operators.rewrite import overwrite_partitions
+from lakeworks.operators.rewrite import clear_partitions, overwrite_partitions
 from lakeworks.plans.bronze import loaded_days
 from lakeworks.plans.lake import FACT_COLUMNS, FACT_SCHEMA, SILVER_TABLES, Lake
 from lakeworks.plans.partitions import with_int_parts
@@ -161,9 +161,7 @@ def _put_days(rows: DataFrame, path: str, by: str, everything: bool, emptied: li
         dealt.write.mode("overwrite").partitionBy(by).parquet(path)
         return
     overwrite_partitions(dealt, path, [by])
-    nothing = rows.sparkSession.createDataFrame([], rows.drop(by).schema).coalesce(1)
-    for day in emptied:
-        nothing.write.mode("overwrite").parquet(storage.join(path, f"{by}={day}"))
+    clear_partitions(rows.sparkSession, rows.drop(by).schema, [storage.join(path, f"{by}={day}") for day in emptied])
 
 
 def register(spark: SparkSession, name: str, path: str) -> None:
