@@ -1,7 +1,7 @@
 """Removal of passages that other documents have already had.
 
 Texts are taken apart into sentences.  Every run of several consecutive sentences
-is hashed, the hashes are joined over the whole corpus, and of each run that
+(the shortest of at least two sentences and twelve words) is hashed, the hashes are joined over the whole corpus, and of each run that
 occurs more than once all but the first occurrence (by doc_id, then position) are
 cut out, sentence by sentence.
 """
@@ -12,59 +12,66 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.llm import words
-from lakeworks.llm.tables import read_table, small_side, stored
+from lakeworks.llm.tables import read_table, stored
 
-SENTENCES = 3  # of a run, at least ...
-RUN_WORDS = 20  # ... with so many words together
-LONG_RUN = 40  # words that fewer, long sentences make up for it with
+SENTENCES = 2  # of a run ...
+RUN_WORDS = 12  # ... with so many words together at least: shorter ones recur by chance
 
-_stops = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
+_stops = np.isin(np.arange(256), [ord(c) for c in ".!?"])
+# What may stand after a stop: white space, closing quotes and brackets (those beyond ASCII begin with these bytes).
+_after_stop = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E), *b"\"')]}*_", 0xC2, 0xE2])
+# Stops of other scripts, and ASCII of the same length for them.
+_other_stops = {"。": ".  ", "！": "!  ", "？": "?  ", "।": ".  ", "؟": "? ", "۔": ". "}
+# Words that a full stop belongs to.
+_abbreviations = np.unique(words.words_of(pa.array(["mr mrs ms dr prof st vs no nr bzw ca etc sr sra mme jr"])).hashes)
 
 
-def _sentences(w: words.Words) -> np.ndarray:
-    """Where sentences begin, as word numbers, rows included.
+def split(texts: pa.Array) -> tuple[words.Words, np.ndarray]:
+    """Words of the texts, and which of them begin a sentence, as numbers.
 
-    A sentence begins after a stop or line end, and at a capitalised word: text
-    taken from elsewhere often begins in the middle of a sentence.
+    A sentence begins with its text, after a line end, and after a stop that is
+    followed by a space or closing quote; not after an abbreviation or initial,
+    nor where the text goes on in small letters or digits.
     """
+    texts = texts.fill_null("")
+    for stop, plain in _other_stops.items():
+        texts = pc.replace_substring(texts, stop, plain)
+    w = words.words_of(texts)
     if not len(w.starts):
-        return np.zeros(0, np.int64)
-    stops = np.concatenate([[0], np.cumsum(_stops[w.data], dtype=np.int64)])
-    new = np.ones(len(w.starts), bool)
-    new[1:] = stops[w.starts[1:]] > stops[w.ends[:-1]]
-    first = w.data[w.starts]
-    second = w.data[np.minimum(w.starts + 1, len(w.data) - 1)]
-    new |= ((first >= 65) & (first <= 90)) | ((first == 0xC3) & (second >= 0x80) & (second <= 0x9E))
+        return w, np.zeros(0, np.int64)
+    count = lambda marks: np.append(0, np.cumsum(marks, dtype=np.int64))
+    follows = np.append(w.data[1:], 0x20)
+    between = lambda marks: marks[w.starts[1:]] > marks[w.ends[:-1]]
+    stop = between(count(_stops[w.data] & _after_stop[follows]))
+    first, letters = w.data[w.starts[1:]], np.diff(np.stack([w.starts, w.ends]), axis=0)[0][:-1]
+    goes_on = ((first >= 97) & (first <= 122)) | ((first >= 48) & (first <= 57))
+    abbreviated = (letters == 1) & (w.data[w.starts[:-1]] < 0x80) | np.isin(w.hashes[:-1], _abbreviations)
+    new = np.append(True, between(count(w.data == 0x0A)) | (stop & ~goes_on & ~abbreviated))
     new[w.rows[:-1][w.rows[:-1] < len(new)]] = True
-    return np.flatnonzero(new)
+    return w, np.flatnonzero(new)
 
 
-def _runs(w: words.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, first word, last word + 1 (both counted in the row) and hash of every shortest run from or up to a sentence."""
-    begins = _sentences(w)
-    row = np.searchsorted(w.rows, begins, "right") - 1
+def _runs(w: words.Words, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first word, last word + 1 (both counted in the row) and hash of the shortest runs from and up to each sentence."""
     edges = np.append(begins, len(w.hashes))
-    last = np.searchsorted(begins, w.rows[1:])  # the row's end, as a sentence number
-    first = np.searchsorted(begins, w.rows[:-1])
     at = np.arange(len(begins))
     upto = np.maximum(at + SENTENCES, np.searchsorted(edges, begins + RUN_WORDS))
-    upto = np.minimum(upto, np.searchsorted(edges, begins + LONG_RUN))
-    forth = upto <= last[row]
-    end = at + 1
-    since = np.minimum(end - SENTENCES, np.searchsorted(edges, edges[end] - RUN_WORDS, "right") - 1)
-    since = np.maximum(since, np.searchsorted(edges, edges[end] - LONG_RUN, "right") - 1)
-    back = since >= first[row]
-    pairs = np.unique(np.concatenate([at[forth], since[back]]) << 32 | np.concatenate([upto[forth], end[back]]))
-    begin, end = pairs >> 32, pairs & 0xFFFFFFFF
-    a, b = edges[begin], edges[end]
+    since = np.minimum(at + 1 - SENTENCES, np.searchsorted(edges, edges[1:] - RUN_WORDS, "right") - 1)
+    pairs = np.concatenate([np.stack([at, upto]), np.stack([since, at + 1])], axis=1)
+    pairs = pairs[:, (pairs[0] >= 0) & (pairs[1] < len(edges))]
+    codes = np.unique(pairs[0] << 32 | pairs[1])
+    a, b = edges[codes >> 32], edges[codes & 0xFFFFFFFF]
+    row = np.searchsorted(w.rows, a, "right") - 1
+    inside = b <= w.rows[row + 1]
+    a, b, row = a[inside], b[inside], row[inside]
     up, down = words.powers(len(w.hashes) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(w.hashes * up[:len(w.hashes)], dtype=np.uint64)])
+    sums = np.append(np.uint64(0), np.cumsum(w.hashes * up[:len(w.hashes)], dtype=np.uint64))
     hashes = words.mix((sums[b] - sums[a]) * down[a] + (b - a).astype(np.uint64))
-    row = row[begin]
     return row, a - w.rows[row], b - w.rows[row], hashes.view(np.int64)
 
 
@@ -82,7 +89,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                row, a, b, h = _runs(words.words_of(part.column("text")))
+                row, a, b, h = _runs(*split(part.column("text")))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").take(pa.array(row)), part.column("version").take(pa.array(row)),
                      pa.array(a.astype(np.int32)), pa.array(b.astype(np.int32)), pa.array(h)],
@@ -92,7 +99,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "version", "a")
     again = stored(runs.groupBy("h").agg(F.min(place).alias("first"), F.max(place).alias("last"))
                    .where("first <> last").select("h", "first"), "repeated-runs")
-    cuts = (runs.join(small_side(again), "h").where(place != F.col("first"))
+    cuts = (runs.join(again, "h").where(place != F.col("first"))
             .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set(F.struct("a", "b"))).alias("cuts")))  # of one text
     cuts = stored(cuts, "sentence-cuts")
 
@@ -102,23 +109,23 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             for text, spans in zip(batch.column("text"), batch.column("cuts")):
                 text, spans = text.as_py(), spans.as_py()
                 if spans:
-                    w = words.words_of(pa.array([text]))
-                    edges = np.append(w.starts, len(w.data))
+                    w, data = split(pa.array([text]))[0], text.encode()
+                    edges = np.append(w.starts, len(data))
                     gone = np.zeros(len(w.starts) + 1, np.int64)
                     for s in spans:
                         gone[s["a"]] += 1
                         gone[s["b"]] -= 1
                     gone = np.cumsum(gone)[:-1] > 0
-                    keep = np.ones(len(w.data), bool)
+                    keep = np.ones(len(data), bool)
                     for i in np.flatnonzero(gone):
                         keep[edges[i]:edges[i + 1]] = False
-                    text = w.data[keep].tobytes().decode()
+                    text = np.frombuffer(data, np.uint8)[keep].tobytes().decode()
                 texts.append(text)
                 removed.append(int(gone.sum()) if spans else 0)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
                                              ["doc_id", "text", "n_removed"])
 
-    return rows.join(small_side(cuts), ["doc_id", "version"], "left").select("doc_id", "text", "cuts").mapInArrow(
+    return rows.join(cuts, ["doc_id", "version"], "left").select("doc_id", "text", "cuts").mapInArrow(
         cut, f"doc_id {id_type}, text string, n_removed long")
 
 
