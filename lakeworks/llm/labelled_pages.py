@@ -30,4 +30,32 @@ PAGES = [
     """<html><head><title>Note</title></head><body><nav><ul><li><a href=a>one</a></li><li><a href=b>two</a></li></ul></nav><article data-main><h1>Note</h1><p>Closed on Monday.</p></article>
     <div class="notice">This site needs scripts to be switched on in your browser.</div><footer>&copy; Note. And a long closing line, with stops and commas, as footers have. It goes on.</footer></body></html>""",
     """<html><head><title>Plain</title></head><body data-main><p>This page has no frame at all, only its text, which runs over a line or two.</p><p>A second paragraph follows it.</p></body></html>""",
+    """<html><body><div><div><a href=a>Start</a> <a href=b>Sport</a></div><div data-main><div>The bakery on the corner closes after forty years of work.</div>
+    <div>Its owner wants to rest and to travel.</div><div>A café will move in, and it will keep the old oven.</div></div><div>&copy; 2019 Corner Paper</div></div></body></html>""",
+    """<html><body><div><div><a href=a>Home</a></div><div><a href=b>Towns</a></div></div><div data-main><div>Three storks have come back to the tower.</div><div>They were last seen in spring.</div>
+    </div><div>Copyright Tower Times</div></body></html>""",
+    """<html><body><div class="wrapper"><ul class="breadcrumbs"><li><a href=a>Home</a></li></ul><div class="story" data-main><h1>Snow on the pass</h1><p>The pass was closed on Tuesday morning.</p>
+    <div class="social share" data-other>Share this story</div><p>It opens again when the wind drops.</p><div class="related" data-other><p>Read more about the weather of the week.</p></div>
+    <ol class="commentlist" data-other><li><p>We were stuck there for six hours, and nobody told us why.</p></li><li><p>Same here.</p></li></ol></div></div></body></html>""",
+    """<html><body><main><article data-main><h1>Old maps</h1><p>The archive shows forty maps of the coast.</p><div class="sharing buttons" data-other>Share on all networks</div>
+    <ul><li>Open daily</li></ul><p>Entry is free.</p><div id="comments" data-other><h3>Two comments</h3><div class="comment-body"><p>The maps of the harbour are the best ones.</p></div></div></article></main></body></html>""",
 ]
+
+# Usual elements and class names of articles, and of what stands around and inside them.
+ARTICLES = [("section", "article-body"), ("div", "post-body"), ("section", "entry-content"), ("div", "text"), ("main", "page-content"), ("td", "body"),
+            ("div", "single-post"), ("section", "blog-entry"), ("article", "hentry"), ("div", "field-item")]
+AROUND = [("div", "top-bar menu"), ("section", "sidebar widget"), ("div", "header-inner"), ("div", "pagination pager"), ("section", "promo ads"),
+          ("div", "gdpr cookie-consent"), ("div", "breadcrumb"), ("section", "footer-links"), ("div", "login-box"), ("div", "alert notice")]
+INSIDE = [("div", "share-buttons"), ("section", "comments"), ("ul", "tags"), ("div", "related-posts"), ("div", "sponsored advert"),
+          ("div", "author-bio"), ("ol", "comment-list"), ("div", "newsletter-signup"), ("div", "social-icons"), ("section", "respond reply")]
+
+
+def _layout(i: int) -> str:
+    (tag, name), (a, around), (b, inside), (c, last) = ARTICLES[i], AROUND[i], INSIDE[i], AROUND[i - 3]
+    return (f"<html><head><title>Page {i}</title></head><body><{a} class='{around}'><p>Words that stand on every page.</p><a href=x>More</a></{a}>"
+            f"<{tag} class='{name}' data-main><h2>The story of number {i}</h2><p>It began on a cold morning in the old town.</p><table><tr><th>Year</th><td>{1900 + i}</td></tr></table>"
+            f"<{b} class='{inside}' data-other><p>This was nice to read, and there is more of it.</p></{b}><p>Nobody knows how it ended.</p></{tag}>"
+            f"<{c} class='{last}'><p>Write to us, or come by on weekdays.</p></{c}></body></html>")
+
+
+PAGES += [_layout(i) for i in range(len(ARTICLES))]

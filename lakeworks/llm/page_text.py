@@ -8,6 +8,7 @@ page together, as main text or not, and the best labelling is found by Viterbi.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -20,15 +21,18 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeworks.llm.labelled_pages import PAGES
 from lakeworks.llm.tables import read_table
 
+STEM = 6  # letters of a class or id that count, so that "comments" and "commentlist" are alike
 # Elements that begin and end a block of text.
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body button caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hr html label legend li main menu nav ol option p pre section select summary table tbody td tfoot th "
     "thead title tr ul".split())
 # Elements whose content is no text of the page.
+SELF_CLOSING = ("svg", "math")
 HIDDEN_TAGS = ("script", "style", "template", "noscript", "iframe", "textarea", "svg", "math", "object", "canvas")
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
+_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S)
+_OPEN_VALUE = re.compile(r"""=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*)|=\s*(["'])""")
 _HIDDEN_END = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in HIDDEN_TAGS}
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
@@ -54,6 +58,7 @@ class _Reader:
     linked: int = 0  # characters inside links
     in_link: bool = False
     blocks: list[Block] = field(default_factory=list)
+    tags: Counter = field(default_factory=Counter)  # how many of each are open
 
     def text(self, raw: str) -> None:
         if raw:
@@ -69,17 +74,19 @@ class _Reader:
 
     def open(self, tag: str, attributes: str) -> None:
         if self.stack[-1].tag == "p" or (tag == self.stack[-1].tag and tag in ("li", "td", "th", "tr", "dt", "dd", "option")):
-            self.stack.pop()
+            self.tags[self.stack.pop().tag] -= 1
         up = self.stack[-1]
-        names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w} if attributes else ()
+        names = {w[:STEM] for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower()) if w} if attributes else ()
         new = (f"in {tag}", *(f"named {w}" for w in sorted(names)))
+        self.tags[tag] += 1
         main = (up.main or "data-main" in attributes) and "data-other" not in attributes
         self.stack.append(_Open(tag, tuple(dict.fromkeys(up.features + new)), main))
 
     def close(self, tag: str) -> None:
-        for i in range(len(self.stack) - 1, 0, -1):
-            if self.stack[i].tag == tag:
-                del self.stack[i:]
+        while self.tags[tag]:
+            closed = self.stack.pop().tag
+            self.tags[closed] -= 1
+            if closed == tag:
                 break
 
 
@@ -89,20 +96,35 @@ def _text_features(text: str, linked: int) -> tuple[str, ...]:
         found.append("links")
     if text[-1] in ".!?:\"”":
         found.append("stop")
-    if "©" in text[:200] or "copyright" in text[:200].lower():
+    if "©" in text or "copyright" in text.lower():
         found.append("rights")
     return tuple(found)
 
 
+def _tag_end(page: str, m: re.Match, last: dict[str, int]) -> int:
+    """Where a tag ends: not at a ``>`` inside a quoted value."""
+    end, since = m.end(), m.start(3)
+    while quote := next((v for v in _OPEN_VALUE.finditer(page, since, end - 1) if v[1]), None):
+        since = page.find(quote[1], end) + 1 if last[quote[1]] >= end else 0
+        upto = page.find(">", since) + 1 if since and last[">"] >= since else 0
+        if not upto:  # the quote or the tag never ends
+            break
+        end = upto
+    return end
+
+
 def blocks_of(page: str) -> list[Block]:
     """All leaf blocks with text, in page order, white space folded and references decoded."""
     r, at = _Reader(), 0
-    while m := _TAG.search(page, at):
+    last = {c: page.rfind(c) for c in "\"'>"}  # nothing is looked for beyond its last place
+    while m := _TAG.search(page, at, last[">"] + 1):
         r.text(page[at:m.start()])
-        at = m.end()
+        at = m.end() if "=" not in (m[3] or "") else _tag_end(page, m, last)
         if not m[2]:
             continue
-        tag, closing = m[2].lower(), bool(m[1])
+        tag, closing, attributes = m[2].lower(), bool(m[1]), page[m.start(3):at - 1]
+        if tag in SELF_CLOSING and attributes.endswith("/"):
+            continue
         if tag in _HIDDEN_END and not closing:
             end = _HIDDEN_END[tag].search(page, at)
             at = end.end() if end else len(page)
@@ -111,7 +133,7 @@ def blocks_of(page: str) -> list[Block]:
             if closing:
                 r.close(tag)
             elif tag != "hr":
-                r.open(tag, m[3])
+                r.open(tag, attributes)
         elif tag == "br":
             r.parts.append(" ")
         elif tag == "a":
