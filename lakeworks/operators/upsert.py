@@ -1,17 +1,12 @@
-"""A keyed Parquet table updated by upserts (latest version per key wins).
-
-An upsert appends its changes as a new folder and then commits by rewriting a
-small state file that lists the table's folders; it never rewrites stored rows.
-Readers resolve the latest version of every key over the listed folders.  When
-``FANOUT`` folders of one level have piled up, they are merged into one of the
-next level, so a row is rewritten a logarithmic number of times and a reader
-opens few folders.  Merged folders stay in place for readers that already list
-them; whoever owns the storage purges what the state file no longer names.
-
-A stop before the commit leaves an unused folder and the previous state, and
-re-running the same changes gives the same table because latest-wins merging is
-idempotent.  The state file also carries caller marks (the last merged load time,
-the last streaming batch), so that a restart resumes where the last commit left.
+"""A keyed table that upserts append to.
+
+Each upsert writes the changed rows only, as a folder of its own, and commits by
+adding it to a list in a small state file; readers take the latest version of each
+key.  When the list gets long, one ordinary write of the current table replaces it.
+
+A stop before the commit leaves an unused folder and the previous state; merging the
+same changes again gives the same table.  The state file also carries callers' marks
+(what has been merged so far), so that a restart goes on from the last commit.
 """
 
 from __future__ import annotations
@@ -19,14 +14,15 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lakeworks.operators.dedup import latest_per_key
 from lakeworks.sources import storage
 
 STATE_FILE = "_table_state.json"
-FANOUT = 16  # folders of a level before they are merged
+FOLDERS = 256  # read together at most, before the current table is written anew
+BATCH = "upsert_batch"
 
 
 class KeyedTable:
@@ -41,7 +37,7 @@ class KeyedTable:
         return storage.join(self.root, STATE_FILE)
 
     def state(self) -> dict:
-        return storage.read_json(self.state_path, default=None) or {"commit": 0, "levels": [], "marks": {}, "schema": None}
+        return storage.read_json(self.state_path, default=None) or {"commit": 0, "folders": [], "marks": {}, "schema": None}
 
     def marks(self) -> dict:
         return self.state()["marks"]
@@ -49,32 +45,35 @@ class KeyedTable:
     def read(self) -> DataFrame | None:
         """The latest version of every key; None before the first upsert."""
         state = self.state()
-        folders = [f for level in state["levels"] for f in level]
-        return self._latest(folders, state["schema"]) if folders else None
+        return self._latest(state) if state["folders"] else None
 
     def upsert(self, changes: DataFrame, marks: dict | None = None) -> dict:
         """Merge ``changes`` (same columns as the table) and commit; returns the new state."""
+        return self._commit(self._write(latest_per_key(changes, self.key, self.version)), changes.schema, marks or {})
+
+    def upsert_in_turn(self, changes: DataFrame, batch: Column, marks: dict[str, dict]) -> None:
+        """Merge ``changes`` batch by batch, each with its own commit; one job writes them all.
+
+        ``batch`` names every row's batch; ``marks`` has the batches in turn, each with what to note at its commit.
+        """
+        folder = self._write(changes.withColumn(BATCH, batch).hint("rebalance", BATCH), BATCH)
+        for name, notes in marks.items():
+            self._commit(f"{folder}/{BATCH}={name}", changes.schema, notes)
+
+    def _commit(self, folder: str, schema: T.StructType, marks: dict) -> dict:
         state = self.state()
-        state["schema"] = changes.schema.json()
-        new, levels = self._write(latest_per_key(changes, self.key, self.version)), state["levels"]
-        for at in range(len(levels) + 1):
-            if at == len(levels):
-                levels.append([])
-            levels[at].append(new)
-            if len(levels[at]) < FANOUT:
-                break
-            new, levels[at] = self._write(self._latest(levels[at], state["schema"])), []
-        state["commit"] += 1
-        state["marks"] |= marks or {}
+        state |= {"folders": [*state["folders"], folder], "schema": schema.json(), "marks": state["marks"] | marks, "commit": state["commit"] + 1}
+        if len(state["folders"]) > FOLDERS:
+            state["folders"] = [self._write(self._latest(state))]
         storage.write_json(self.state_path, state)
         return state
 
-    def _latest(self, folders: list[str], schema: str) -> DataFrame:
-        stored = self.spark.read.schema(T.StructType.fromJson(json.loads(schema))).parquet(
-            *[storage.join(self.root, f) for f in folders])
+    def _latest(self, state: dict) -> DataFrame:
+        stored = self.spark.read.schema(T.StructType.fromJson(json.loads(state["schema"]))).parquet(
+            *[storage.join(self.root, f) for f in state["folders"]])
         return latest_per_key(stored, self.key, self.version)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, *by: str) -> str:
         folder = f"part-{uuid.uuid4().hex}"
-        rows.write.parquet(storage.join(self.root, folder))
+        rows.write.partitionBy(*by).parquet(storage.join(self.root, folder))
         return folder

@@ -5,19 +5,15 @@ are inserted, and a stored order is replaced only by a row with a later
 ``loaded_at``.  Latest-wins is commutative and idempotent, so re-applying a
 merged day, or merging days in another order, leaves the table unchanged.
 
-The table is a :class:`~lakeworks.operators.upsert.KeyedTable`: each merge
-writes only the day's own rows, and commits them together with the latest
-merged ``loaded_at``.
+The table is a :class:`~lakeworks.operators.upsert.KeyedTable`, which notes how
+many rows of each load day it has.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeworks.functions.dates import ntz_literal
 from lakeworks.operators.upsert import KeyedTable
 from lakeworks.plans.quality import ORDER_COLUMNS
 from lakeworks.session import fresh_folder
@@ -28,33 +24,25 @@ def current_orders_table(spark: SparkSession, table_root: str) -> KeyedTable:
     return KeyedTable(spark, table_root, ["order_id"], "loaded_at")
 
 
-def load_days(orders: DataFrame) -> list[tuple[dt.date, dt.datetime, int]]:
-    """Per calendar day of ``loaded_at``, ascending: the day, its latest ``loaded_at`` and the rows of that moment."""
-    moments = orders.groupBy("loaded_at").count()
-    last = F.max(F.struct("loaded_at", "count"))
-    rows = moments.groupBy(F.to_date("loaded_at").alias("day")).agg(last.alias("last")).orderBy("day").collect()  # one row a day
-    return [(r["day"], r["last"]["loaded_at"], r["last"]["count"]) for r in rows]
+def load_days(orders: DataFrame) -> dict[str, int]:
+    """Rows per calendar day of ``loaded_at``, days ascending."""
+    rows = orders.groupBy(F.to_date("loaded_at").alias("day")).count().orderBy("day").collect()  # one row a day
+    return {r["day"].isoformat(): r["count"] for r in rows}
 
 
 def merge_load_days(spark: SparkSession, orders: DataFrame, table_root: str) -> KeyedTable:
-    """Merge every row that reached the feed since the last merge into the table at ``table_root``.
+    """Merge every load day that has other rows in the feed than the table at ``table_root`` has seen.
 
-    Load days are merged one by one, in ascending order.  Each merge commits the
-    table together with the latest ``loaded_at`` it has seen.  The next run goes on
-    from that moment, itself included if it has other rows now: rows that arrive
-    later on a day already merged are merged too, and applying a row twice changes
-    nothing.
+    Load days are merged one by one, in ascending order, each committed with its
+    number of rows.  So rows that arrive later for any day are merged too, whichever
+    days came before, and applying a row twice changes nothing.
     """
     table = current_orders_table(spark, table_root)
-    marks = table.marks()
-    if last := marks.get("last_loaded_at"):
-        moment = ntz_literal(dt.datetime.fromisoformat(last))
-        more = orders.where(F.col("loaded_at") == moment).count() != marks["rows_at_last"]
-        orders = orders.where(F.col("loaded_at") >= moment if more else F.col("loaded_at") > moment)
-    for day, latest, rows in load_days(orders):
-        changes = orders.where(
-            (F.col("loaded_at") >= ntz_literal(dt.datetime.combine(day, dt.time()))) & (F.col("loaded_at") <= ntz_literal(latest)))
-        table.upsert(changes.select(*ORDER_COLUMNS), {"last_loaded_at": latest.isoformat(), "rows_at_last": rows})
+    seen = table.marks()
+    new = {day: rows for day, rows in load_days(orders).items() if seen.get(day) != rows}
+    if new:
+        day = F.date_format("loaded_at", "yyyy-MM-dd")
+        table.upsert_in_turn(orders.where(day.isin(list(new))).select(*ORDER_COLUMNS), day, {d: {d: rows} for d, rows in new.items()})
     return table
 
 

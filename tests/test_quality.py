@@ -3,10 +3,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from lakeworks.operators import upsert
 from lakeworks.plans import approx, changes, quality as q
 from lakeworks.sources.tables import read_table
 
-from conftest import assert_same_rows, data_dir, duck
+from conftest import assert_same_rows, data_dir, duck, rows_of
 
 CHECKS = {
     "validate_orders": q.VALIDATE_ORDERS_SQL,
@@ -144,8 +145,8 @@ def test_merge_in_any_order_and_replay_gives_latest(spark, tmp_path):
     assert again.state()["commit"] == state["commit"]
     # Merging the days newest first gives the same table.
     reverse = changes.current_orders_table(spark, str(tmp_path / "b"))
-    for day, _, _ in reversed(changes.load_days(orders)):
-        reverse.upsert(orders.where(F.to_date("loaded_at") == F.lit(day)).select(*q.ORDER_COLUMNS))
+    for day in reversed(changes.load_days(orders)):
+        reverse.upsert(orders.where(F.to_date("loaded_at") == F.lit(day).cast("date")).select(*q.ORDER_COLUMNS))
     assert_same_rows(reverse.read().select(*q.ORDER_COLUMNS), q.ORDER_LATEST_VERSION_SQL, folder)
 
 
@@ -158,3 +159,23 @@ def test_rows_arriving_later_on_a_merged_day_are_merged(spark, tmp_path):
     table = changes.merge_load_days(spark, day, root)
     assert morning.count() < day.count()
     assert table.read().count() == day.select("order_id").distinct().count()
+
+
+def test_days_merged_in_another_order_give_the_same_table(spark, tmp_path):
+    source = read_table(spark, data_dir("odd"), "shop_orders").where("to_date(loaded_at) BETWEEN DATE'2025-07-01' AND DATE'2025-07-02'")
+    root = str(tmp_path / "late")
+    changes.merge_load_days(spark, source.where("to_date(loaded_at) = DATE'2025-07-02'"), root)
+    table = changes.merge_load_days(spark, source, root)
+    straight = changes.merge_load_days(spark, source, str(tmp_path / "straight"))
+    assert source.where("to_date(loaded_at) = DATE'2025-07-01'").count()
+    assert rows_of(table.read().toPandas()) == rows_of(straight.read().toPandas())
+    assert table.read().count() == source.select("order_id").distinct().count()
+
+
+def test_long_list_of_upserts_is_written_anew(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "FOLDERS", 3)
+    table = upsert.KeyedTable(spark, str(tmp_path / "t"), ["k"], "v")
+    for i in range(8):
+        table.upsert(spark.createDataFrame([(i % 3, i), (9, -i)], "k long, v long"))
+        assert len(table.state()["folders"]) <= 3
+    assert sorted(map(tuple, table.read().collect())) == [(0, 6), (1, 7), (2, 5), (9, 0)]
