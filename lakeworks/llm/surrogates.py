@@ -12,6 +12,7 @@ whole corpus, two values never share one, and no table of values is kept or sent
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,7 +25,6 @@ from lakeworks.llm.given_names import GIVEN_NAMES
 from lakeworks.llm.permutation import HEX, Keyed, another, disguise
 from lakeworks.llm.tables import read_table
 
-KEY = "corpus-surrogates"  # set a secret one for data that leaves the house
 
 _GROUP = {name: names for names in GIVEN_NAMES.values() for name in names}
 # Forms of address before a surname.
@@ -192,13 +192,19 @@ def replace_text(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     return text, found
 
 
-def replace_private(documents: DataFrame, key: str = KEY, counts: str | None = None) -> DataFrame:
+def replace_private(documents: DataFrame, key: str | None = None, counts: str | None = None) -> DataFrame:
     """``documents`` with surrogates in ``text``, and in a new last column ``counts`` the finds by kind, if named.
 
+    Who has the ``key`` can trace surrogates back, so keep it secret.  Without one, a
+    random key is made for this call and forgotten: the same value then has the same
+    surrogate throughout the result, but not in another one.
+
     Every row is handled alone, so repeated rows give repeated results.  Null stays
-    null; texts without a find are returned unchanged.
+    null; texts without a find are returned unchanged.  A column that is named like
+    ``counts`` gives way to it.
     """
-    secret = key.encode()
+    secret = (secrets.token_hex(32) if key is None else key).encode()
+    documents = documents.drop(counts) if counts else documents
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -44,8 +44,15 @@ class BadArchive(ValueError):
     """An archive that doesn't keep to the format."""
 
 
+def _place(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path in it."""
+    if path.startswith("file:"):
+        path = "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1)) if "://" in path else (fs.LocalFileSystem(), path)
+
+
 def _open(path: str, mode: str) -> BinaryIO:
-    store, at = fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
+    store, at = _place(path)
     return store.open_output_stream(at, compression=None) if mode == "w" else store.open_input_stream(at, compression=None)
 
 
@@ -170,11 +177,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
                 n, more = write_archive(target, records)
             yield pa.RecordBatch.from_pydict({"path": [path], "n_records": [n]})
 
-    if "://" not in folder:  # a plain path of a local session
-        fs.LocalFileSystem().create_dir(folder)
-    else:
-        store, at = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://", 1))
-        store.create_dir(at)
+    store, at = _place(folder)
+    store.create_dir(at)
     return stored(pages.mapInArrow(write, "path string, n_records long"), "archives")
 
 
