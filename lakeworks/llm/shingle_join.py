@@ -9,8 +9,8 @@ reaches a threshold.  The steps:
 2. Of these shingles the rarest ones (again as many as linked sets must share one
    of) tie the rest into clusters: no link leaves its cluster.
 3. In a cluster, every set is compared with one leader, row by row.
-4. Sets that aren't like their leader search their cluster, in blocks of bounded
-   size: a T-occurrence search that merges the short inverted lists and probes the
+4. Sets that aren't like their leader search their cluster, in pairs of parts of
+   bounded size: a T-occurrence search that merges the short inverted lists and probes the
    long ones (DivideSkip).
 5. Links become classes.
 """
@@ -32,7 +32,7 @@ from lakeworks.llm.tables import read_table, small_side, stored
 
 SHINGLE = 4
 SIMILARITY = 85  # per cent
-BLOCK = 2_000  # sets in one searched block
+BLOCK = 2_000  # sets in one searched part of a cluster, on average
 SKIP = 0.03  # cost of a probe against that of a merged entry, for the number of long lists
 
 
@@ -186,6 +186,43 @@ def _linked(n: Column, m: Column, common: Column, similarity: int) -> Column:
     return 100 * common >= similarity * (n + m - common)
 
 
+def search_blocks(compared: DataFrame) -> DataFrame:
+    """The sets that don't link with their leader, beside those of their cluster that they ask.
+
+    A search is one (group, asking, asked).  Small clusters share a group, where all
+    sets are both.  A large cluster's asking sets and its sets are each cut into parts of
+    about ``BLOCK`` sets, and every part of the one meets every part of the other, so a
+    search holds about two such parts, however large the cluster.
+    """
+    ask = ~F.col("linked")
+    sizes = compared.where("members > 2").groupBy("cluster").agg(F.count_if(ask).alias("n_ask")).where("n_ask > 0")
+    sets = compared.join(sizes, "cluster").withColumn("leader", F.expr("IF(linked, leader, NULL)"))
+    small = F.col("members") <= BLOCK
+    n_groups = max(1, sets.where(small).count() // BLOCK)
+    none = F.lit(-1).cast("long")
+    together = sets.where(small).select(
+        F.pmod(F.hash("cluster"), F.lit(n_groups)).cast("long").alias("group"), none.alias("asking"), none.alias("asked"),
+        "set_id", "hashes", "leader", ask.alias("asks"), F.lit(True).alias("stored"))
+
+    def parts(n: Column) -> Column:
+        return F.ceil(n / BLOCK).cast("long")
+
+    def part(n: Column) -> Column:
+        return F.pmod(F.xxhash64("set_id"), parts(n))
+
+    def every(n: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), parts(n) - 1))
+
+    large, n_ask, members = sets.where(~small), F.col("n_ask"), F.col("members")
+    questions = large.where(ask).select(
+        F.col("cluster").alias("group"), part(n_ask).alias("asking"), every(members).alias("asked"),
+        "set_id", "hashes", "leader", F.lit(True).alias("asks"), F.lit(False).alias("stored"))
+    answers = large.select(
+        F.col("cluster").alias("group"), every(n_ask).alias("asking"), part(members).alias("asked"),
+        "set_id", "hashes", "leader", F.lit(False).alias("asks"), F.lit(True).alias("stored"))
+    return together.union(questions).union(answers)
+
+
 def links(documents: DataFrame, sets: DataFrame, similarity: int, k: int) -> DataFrame:
     """Pairs of set_id (a, b) that link; enough of them to join all that are linked by any path."""
     member = stored(clusters(sets, similarity), "clusters")
@@ -219,22 +256,7 @@ def links(documents: DataFrame, sets: DataFrame, similarity: int, k: int) -> Dat
         .select("cluster", "members", "set_id", "hashes", "leader", "linked"), "compared-sets")
     near = compared.where("linked AND set_id <> leader").select(F.col("set_id").alias("a"), F.col("leader").alias("b"))
 
-    # the others ask their whole cluster, if there is more than the leader to ask
-    blocks = F.ceil(F.col("members") / BLOCK)
-    asking = compared.where("NOT linked AND members > 2")
-    asked = compared.join(asking.select("cluster").distinct(), "cluster", "left_semi")
-    small = F.col("members") <= BLOCK
-    n_groups = max(1, asked.count() // BLOCK)  # small clusters share a block
-    group = F.when(small, F.pmod(F.hash("cluster"), F.lit(n_groups)).cast("long")).otherwise(F.col("cluster"))
-    asked = asked.select(
-        group.alias("group"), F.when(small, -1).otherwise(F.pmod(F.hash("set_id"), blocks)).cast("long").alias("block"),
-        "set_id", "hashes", F.expr("IF(linked, leader, NULL)").alias("leader"), F.expr("NOT linked AND members <= " + str(BLOCK)).alias("asks"),
-        F.lit(True).alias("stored"))
-    # of large clusters, the asking sets go to every block
-    sent = asking.where(~small).select(
-        group.alias("group"), F.explode(F.sequence(F.lit(0).cast("long"), blocks.cast("long") - 1)).alias("block"),
-        "set_id", "hashes", F.lit(None).cast("long").alias("leader"), F.lit(True).alias("asks"), F.lit(False).alias("stored"))
-    far = asked.unionByName(sent).groupBy("group", "block").applyInPandas(_search_block(similarity), "a long, b long")
+    far = search_blocks(compared).groupBy("group", "asking", "asked").applyInPandas(_search_block(similarity), "a long, b long")
     return near.union(far)
 
 

@@ -132,6 +132,25 @@ def test_block_search_keeps_sets_just_below_the_threshold_apart(spark, monkeypat
     assert {r.doc_id: r.component_id for r in got} == want
 
 
+def test_searched_parts_of_a_large_cluster_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK", 50)
+    rows = [(1, 1_000, i, [i], 0, i % 2 == 0) for i in range(1_000)]  # half of the sets aren't like their leader
+    rows += [(c, 10, 10 * c + i, [i], 10 * c, i < 5) for c in range(1_000, 1_020) for i in range(10)]
+    compared = spark.createDataFrame(
+        rows, "cluster long, members long, set_id long, hashes array<long>, leader long, linked boolean")
+    parts = shingle_join.search_blocks(compared).toPandas()
+    assert parts.groupby(["group", "asking", "asked"]).size().max() < 3 * 50
+    large = parts[parts["asking"] >= 0]
+    asked = defaultdict(list)
+    for _, part in large.groupby(["asking", "asked"]):
+        for i in part.loc[part["asks"], "set_id"]:
+            asked[i] += list(part.loc[part["stored"], "set_id"])
+    assert set(asked) == set(range(1, 1_000, 2))
+    assert all(sorted(x) == list(range(1_000)) for x in asked.values())  # each set is asked once
+    small = parts[parts["asking"] < 0]
+    assert sorted(small["set_id"]) == list(range(10_000, 10_200)) and small["asks"].sum() == 100
+
+
 def test_index_counts_only_terms_of_the_query():
     index = shingle_join.SetIndex([shingle_join.np.array([5])])
     assert list(index.search(shingle_join.np.array([3, 5]), 85, lambda i: False)) == []
