@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from lakeworks.operators.ordered import trailing_sum
 from lakeworks.operators.roles import Roles, detect_roles
 from lakeworks.plans import explore as e
 
@@ -76,8 +77,6 @@ def test_moving_sum_same_for_any_range_count(spark, ranges):
         sales = None if rng.random() < 0.1 else round(rng.uniform(-5, 50), 2)
         rows.append((i, day, sales))
     df = spark.createDataFrame(rows, "entry_id bigint, date date, sales double").repartition(5)
-    from lakeworks.operators.ordered import trailing_sum
-
     got = (trailing_sum(df, ["date", "entry_id"], F.col("sales").cast("decimal(38,10)"), "ma", 3, ranges=ranges)
            .select("entry_id", "date", "sales", F.col("ma").cast("double").alias("ma")).toPandas())
     pdf = pd.DataFrame(rows, columns=["entry_id", "date", "sales"])
@@ -92,3 +91,19 @@ def test_moving_sum_same_for_any_range_count(spark, ranges):
                        None if pd.isna(r.ma) else round(r.ma, 6)) for r in frame.itertuples())
 
     assert key(got) == key(pdf)
+
+
+@pytest.mark.parametrize("ranges", [1, 7, 60])
+def test_moving_sum_reaches_over_ranges_shorter_than_its_frame(spark, ranges):
+    values = [None if i % 11 in (3, 4) else i * i for i in range(50)]
+    df = spark.createDataFrame(list(enumerate(values)), "i int, v int")
+    got = trailing_sum(df, ["i"], F.col("v"), "total", 9, ranges=ranges).collect()
+    assert sorted(tuple(r) for r in got) == [
+        (i, v, sum(x or 0 for x in values[max(0, i - 8):i + 1])) for i, v in enumerate(values)]
+
+
+def test_moving_sum_of_one_row_of_nulls_and_of_nothing(spark):
+    df = spark.createDataFrame([(1, None), (2, 2.5), (3, None)], "i int, v double")
+    assert [r.s for r in trailing_sum(df, ["i"], F.col("v"), "s", 1, ranges=2).orderBy("i").collect()] == [None, 2.5, None]
+    assert [r.s for r in trailing_sum(df, ["i"], F.col("v"), "s", 2, ranges=2).orderBy("i").collect()] == [None, 2.5, 2.5]
+    assert trailing_sum(df.where("i > 9"), ["i"], F.col("v"), "s").count() == 0

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from lakeworks.operators.ordered import ordinals
+from lakeworks.operators.ordered import ordinals, trailing_sum
 from lakeworks.plans import explore, order_lake as L, orders
 from lakeworks.plans.extract import extract_orders
 from lakeworks.plans.silver import day_health, read_fact
@@ -50,6 +50,14 @@ def test_moving_sum_full_has_no_window_over_rows(spark):
     assert all("_part" in line for line in plan.splitlines() if "Window [" in line)
 
 
+def test_moving_sum_shuffles_no_row_after_the_range_shuffle(spark):
+    df = spark.read.parquet(f"{data_dir('sf0.01')}/store_daily.parquet")
+    plan = executed(trailing_sum(df, ["date", "entry_id"], F.col("units"), "ma", 3, ranges=4))
+    # below the join, the rows' side (the first) has no exchange before the broadcast side begins
+    rows_side = plan.split("BroadcastHashJoin", 1)[1].split("BroadcastExchange", 1)[0]
+    assert "MapInArrow" in plan and "ExistingRDD" in rows_side and "Exchange" not in rows_side
+
+
 def test_many_ranges_stay_cheap(spark):
     import time
 
