@@ -202,6 +202,31 @@ def customer_order_concentration(orders: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def products_bought_together(live: DataFrame) -> DataFrame:
+    """Pairs of products in one customer's orders of one day, and how much oftener they meet than by chance.
+
+    A basket is a set of products, so the range of products bounds it, not the number
+    of its orders.  Pairs are counted in each task before they are shuffled.  A
+    product paired with itself gives the number of its baskets.
+    """
+    baskets = live.groupBy("customer_id", "order_day").agg(F.collect_set("product_id").alias("products"))
+    total = baskets.select(F.count(F.lit(1))).scalar()
+    pairs = (
+        baskets.select("products", F.explode("products").alias("product_id"))
+        .select("product_id", F.explode("products").alias("other_product_id"))
+        .where("product_id <= other_product_id")
+        .groupBy("product_id", "other_product_id").agg(F.count(F.lit(1)).alias("baskets"))
+    )
+    own = pairs.where("product_id = other_product_id")
+    one = own.select("product_id", F.col("baskets").alias("product_baskets"))
+    other = own.select("other_product_id", F.col("baskets").alias("other_product_baskets"))
+    lift = F.col("baskets").cast("double") * total / (F.col("product_baskets").cast("double") * F.col("other_product_baskets"))
+    return (
+        pairs.where("product_id < other_product_id").join(one, "product_id").join(other, "other_product_id")
+        .select("product_id", "other_product_id", "baskets", "product_baskets", "other_product_baskets", lift.alias("lift"))
+    )
+
+
 def store_sales_totals(store_daily: DataFrame) -> DataFrame:
     """Per store: distinct entries and dates, total sales and revenue; re-sent copies count once.
 
@@ -283,6 +308,10 @@ def run_customer_order_concentration(spark: SparkSession, data_dir: str) -> Data
     return customer_order_concentration(read_table(spark, data_dir, "shop_orders"))
 
 
+def run_products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products_bought_together(_live(spark, data_dir)[0])
+
+
 def run_store_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_sales_totals(read_table(spark, data_dir, "store_daily"))
 
@@ -397,3 +426,15 @@ SELECT store_code, count(*) AS entries, count(DISTINCT date) AS days,
        CAST(sum(CAST(revenue AS DECIMAL(18,2))) AS DOUBLE) AS revenue
 FROM entries GROUP BY store_code
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = LIVE_ORDERS_SQL + """,
+basket AS (SELECT DISTINCT customer_id, order_day, product_id FROM live),
+per_product AS (SELECT product_id, count(*) AS n FROM basket GROUP BY product_id),
+pair AS (
+  SELECT a.product_id, b.product_id AS other_product_id, count(*) AS baskets
+  FROM basket a JOIN basket b USING (customer_id, order_day) WHERE a.product_id < b.product_id GROUP BY ALL)
+SELECT pair.product_id, other_product_id, baskets, p.n AS product_baskets, o.n AS other_product_baskets,
+       CAST(baskets AS DOUBLE) * (SELECT count(*) FROM (SELECT DISTINCT customer_id, order_day FROM basket))
+         / (CAST(p.n AS DOUBLE) * o.n) AS lift
+FROM pair JOIN per_product p ON p.product_id = pair.product_id JOIN per_product o ON o.product_id = other_product_id
+"""

@@ -16,6 +16,7 @@ REPORTS = {
     "new_customers_by_day": o.NEW_CUSTOMERS_BY_DAY_SQL,
     "price_deviation_orders": o.PRICE_DEVIATION_ORDERS_SQL,
     "customer_order_concentration": o.CUSTOMER_ORDER_CONCENTRATION_SQL,
+    "products_bought_together": o.PRODUCTS_BOUGHT_TOGETHER_SQL,
     "store_sales_totals": o.STORE_SALES_TOTALS_SQL,
 }
 
