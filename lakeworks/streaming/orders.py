@@ -12,9 +12,9 @@ and stop, which is how a scheduled job consumes the feed.
 * :func:`order_state` upserts each micro-batch into a
   current-orders table; the batch id is committed with the table, so a
   replayed batch is skipped.
-* :func:`daily_order_counts` keeps per (order day, order) row counts in the
-  state store and upserts the changed counts, so rows and distinct orders
-  per day stay exact however late rows arrive.
+* :func:`daily_order_counts` adds each micro-batch's row counts per (order
+  day, order) to a table, so rows and distinct orders per day stay exact
+  however late rows arrive, and no state grows in memory.
 * :func:`daily_revenue_watermarked` sums paid revenue per order day with a
   lateness bound; a day is emitted once, when the watermark passes it, and
   rows arriving after that are dropped.
@@ -100,22 +100,17 @@ def order_state_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def daily_order_counts(feed: DataFrame, table: KeyedTable, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Maintain exact row counts per (order_day, order_id) in ``table`` from the stream."""
-    pairs = (feed.where(F.col("order_date").isNotNull())
-             .groupBy(F.to_date("order_date").alias("order_day"), "order_id")
-             .agg(F.count(F.lit(1)).alias("rows")))
+    """Add every micro-batch's row counts per (order_day, order_id) to ``table``."""
+    dated = feed.where(F.col("order_date").isNotNull()).select(F.to_date("order_date").alias("order_day"), "order_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         last = table.marks().get("last_batch")
         if last is not None and batch_id <= int(last):
             return
-        changed = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
-        try:
-            table.upsert(changed, {"last_batch": batch_id})
-        finally:
-            changed.unpersist()
+        counts = batch.groupBy("order_day", "order_id").agg(F.count(F.lit(1)).alias("rows"))
+        table.upsert(counts.withColumn("batch_id", F.lit(batch_id).cast("bigint")), {"last_batch": batch_id})
 
-    query = (pairs.writeStream.outputMode("update").foreachBatch(apply)
+    query = (dated.writeStream.foreachBatch(apply)
              .option("checkpointLocation", checkpoint))
     query = query.trigger(availableNow=True).start() if once else query.start()
     if once:
@@ -124,12 +119,12 @@ def daily_order_counts(feed: DataFrame, table: KeyedTable, checkpoint: str, once
 
 
 def order_counts_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, root, ["order_day", "order_id"], "batch_id")
+    return KeyedTable(spark, root, ["order_day", "order_id", "batch_id"], "batch_id")
 
 
 def read_daily_order_counts(table: KeyedTable) -> DataFrame:
-    """Rows and distinct orders per order day from the maintained pair counts."""
-    pairs = table.read()
+    """Rows and distinct orders per order day from the counts of all micro-batches."""
+    pairs = table.read().groupBy("order_day", "order_id").agg(F.sum("rows").alias("rows"))
     return pairs.groupBy("order_day").agg(
         F.sum("rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_orders")
     )

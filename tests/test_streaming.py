@@ -147,3 +147,11 @@ def test_ingest_stream_stopped_part_way_ends_like_an_unbroken_run(spark, tmp_pat
     want, _ = simulate([r.asDict() for r in requests.collect()], [r.asDict() for r in responses.collect()],
                        {r.out_path: (r.bytes, None) for r in landed.collect()})
     assert got == want
+
+
+def test_order_counts_keep_no_state_in_memory(spark, tmp_path):
+    orders = read_table(spark, data_dir("odd"), "shop_orders")
+    feed = feed_dir(tmp_path)
+    move_in(split_feed(spark, orders, "loaded_at", str(tmp_path / "staged"), 1), feed)
+    query = so.daily_order_counts(so.order_feed(spark, feed, schema=orders.schema), so.order_counts_table(spark, str(tmp_path / "counts")), str(tmp_path / "cp"))
+    assert not any(p["stateOperators"] for p in query.recentProgress)
