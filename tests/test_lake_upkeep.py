@@ -191,3 +191,36 @@ def test_silver_with_rows_dated_otherwise_than_their_day(spark, tmp_path):
         build_silver(spark, lake)
         fact = read_silver(spark, lake, "fact_orders")
         assert rows_of(fact.toPandas()) == rows_of(read_bronze(spark, lake).select(fact.columns).toPandas())
+
+
+def test_days_are_written_as_they_lie(spark, tmp_path, monkeypatch):
+    """From raw files on, rows are not moved between tasks, and a day that is there already is written as CSV once."""
+    from lakeworks.plans import bronze, extract
+
+    plans, csv = [], []
+
+    def noting(module, name):
+        write = getattr(module, name)
+
+        def note(rows, *rest):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return write(rows, *rest)
+
+        monkeypatch.setattr(module, name, note)
+
+    noting(bronze, "overwrite_partitions")
+    noting(silver, "_put_days")
+    write_files = extract.write_csv
+    monkeypatch.setattr(extract, "write_csv", lambda df, path, *by: (csv.append(path), write_files(df, path, *by)))
+    orders, customers, products = read_shop(spark, data_dir("sf0.001"))
+    lake, days = Lake(str(tmp_path / "lake")), L.days_between(dt.date(2025, 7, 30), dt.date(2025, 8, 1))
+    first = extract_days(spark, orders, customers, products, lake, days[:2])
+    csv.clear()
+    assert extract_days(spark, orders, customers, products, lake, days[:2]) == first and all(first.values())
+    assert sorted(csv) == [lake.raw_day(d) for d in days[:2]]
+    extract_days(spark, orders, customers, products, lake, days)
+    load_bronze_days(spark, lake, days)
+    build_silver(spark, lake)
+    load_bronze_days(spark, lake, days[:1])
+    build_silver(spark, lake)
+    assert len(plans) == 2 + 2 + 3 and not any("Exchange" in p for p in plans)
