@@ -22,6 +22,9 @@ and stop, which is how a scheduled job consumes the feed.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -150,10 +153,29 @@ def daily_revenue_watermarked(feed: DataFrame, lateness: str = "2 days") -> Data
                     F.col("revenue").cast("double").alias("revenue")))
 
 
+@contextmanager
+def _few_state_parts(spark: SparkSession) -> Iterator[None]:
+    """A stream started inside keeps its state in one part for each core at most.
+
+    Every part is committed in every micro-batch, however few rows it has, so many
+    small ones cost more time than the rows.  A restarted stream keeps the number
+    in its checkpoint.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_finalised(result: DataFrame, path: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+    """Append the days of :func:`daily_revenue_watermarked` to the table at ``path``."""
     query = (result.writeStream.format("parquet").outputMode("append")
              .option("checkpointLocation", checkpoint).option("path", path))
-    query = query.trigger(availableNow=True).start() if once else query.start()
+    with _few_state_parts(result.sparkSession):
+        query = query.trigger(availableNow=True).start() if once else query.start()
     if once:
         _run(query)
     return query

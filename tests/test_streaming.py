@@ -155,3 +155,18 @@ def test_order_counts_keep_no_state_in_memory(spark, tmp_path):
     move_in(split_feed(spark, orders, "loaded_at", str(tmp_path / "staged"), 1), feed)
     query = so.daily_order_counts(so.order_feed(spark, feed, schema=orders.schema), so.order_counts_table(spark, str(tmp_path / "counts")), str(tmp_path / "cp"))
     assert not any(p["stateOperators"] for p in query.recentProgress)
+
+
+def test_watermarked_revenue_keeps_no_more_state_parts_than_cores(spark, tmp_path):
+    orders = read_table(spark, data_dir("sf0.001"), "shop_orders")
+    feed = feed_dir(tmp_path)
+    move_in(split_feed(spark, orders, "loaded_at", str(tmp_path / "staged"), 1), feed)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        query = so.write_finalised(so.daily_revenue_watermarked(so.order_feed(spark, feed, schema=orders.schema)), str(tmp_path / "daily"), str(tmp_path / "cp"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = {s["numShufflePartitions"] for p in query.recentProgress for s in p["stateOperators"]}
+    assert parts == {spark.sparkContext.defaultParallelism}
