@@ -2,7 +2,9 @@
 
 import datetime as dt
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -224,3 +226,15 @@ def test_days_are_written_as_they_lie(spark, tmp_path, monkeypatch):
     load_bronze_days(spark, lake, days[:1])
     build_silver(spark, lake)
     assert len(plans) == 2 + 2 + 3 and not any("Exchange" in p for p in plans)
+
+
+def test_tables_of_the_lake_are_compressed_well(spark, tmp_path):
+    lake, days = Lake(str(tmp_path / "lake")), [dt.date(2025, 7, 30), dt.date(2025, 7, 31)]
+    extract_days(spark, *read_shop(spark, data_dir("sf0.001")), lake, days)
+    for loaded in (days, days[:1]):  # built whole, then for a changed day
+        load_bronze_days(spark, lake, loaded)
+        build_silver(spark, lake)
+        files = [*Path(lake.bronze_orders).rglob("*.parquet"), *Path(lake.silver).rglob("*.parquet")]
+        footers = [pq.read_metadata(f) for f in files]
+        codecs = {m.row_group(i).column(0).compression for m in footers for i in range(m.num_row_groups)}
+        assert codecs == {"ZSTD"}
