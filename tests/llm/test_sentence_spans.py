@@ -56,3 +56,18 @@ def test_sentences_begin_only_after_stops():
     text = 'The old mayor of Boston said that the River Thames froze. "It did!" Dr. Smith, e.g. here, paid 3.50 to J. Doe. Then? 東京。それ\nNew line'
     w, begins = sentence_spans.split(pa.array([text, None, "Another text"]))
     assert [w.word(i) for i in begins] == ["The", "It", "Dr", "Then", "東京", "それ", "New", "Another"]
+
+
+def test_long_passages_need_no_whole_sentences(spark):
+    """Passages of 51 words made up for the test: without stops, from within a sentence to within the next, one word only."""
+    rng = random.Random(5)
+    some = lambda n: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(n))
+    passages = [some(51), f"{some(25)}. So {some(25)}", " ".join(["of"] * 51), f"{some(17)}. The {some(15)}. So {some(17)}"]
+    docs = [f"{some(30)} {p} {some(30)}" for p in passages for _ in range(2)] + [some(111), " ".join(["on"] * 200)]
+    found = sentence_spans.remove_repeats(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).orderBy("doc_id").collect()
+    removed = [r.n_removed for r in found]
+    assert removed[::2] == [0] * 5 and removed[9] == 0  # first occurrences, and what no other document has
+    assert all(36 <= n <= 51 for n in removed[1:7:2]) and removed[7] == 16  # the last has a whole sentence, which goes alone
+    for r, text in zip(found, docs):
+        assert len(r.text.split()) == len(text.split()) - r.n_removed
+        assert r.text.split()[:30] == text.split()[:30] and r.text.split()[-30:] == text.split()[-30:]
