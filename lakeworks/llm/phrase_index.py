@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeworks.llm import words
-from lakeworks.llm.tables import read_table, small_side, stored
+from lakeworks.llm.tables import read_table, small_side, stored, stored_by_batches
 
 WINDOW = 10  # words of a passage
 SHARD_BYTES = 4 << 20  # of text; one document is never split
@@ -53,7 +53,7 @@ def build_index(documents: DataFrame) -> DataFrame:
                     "positions": [order.astype(np.uint32).tobytes()],
                 })
 
-    return stored(documents.select("doc_id", "text").mapInArrow(index, _SHARD.format(id=id_type)), "phrase-index")
+    return stored_by_batches(documents.select("doc_id", "text").mapInArrow(index, _SHARD.format(id=id_type)), "phrase-index")
 
 
 class Passages:
